@@ -8,6 +8,7 @@ storage, so written tables and checkpoints survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
@@ -46,6 +48,11 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is the shared folder.
+        root = tempfile.mkdtemp(prefix="veritab-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs that write"

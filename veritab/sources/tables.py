@@ -142,3 +142,10 @@ def shop_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+SHOP_TABLES_LOAD_SQL = """
+SELECT 'buyers' AS table_name, COUNT(*) AS rows FROM buyers
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
+"""
