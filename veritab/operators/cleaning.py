@@ -114,33 +114,66 @@ RECIPES: dict[str, Recipe] = {
 }
 
 
+def _recipes_with(**rule) -> list[str]:
+    return [r.name for r in RECIPES.values()
+            if all(getattr(r, k) == v for k, v in rule.items())]
+
+
+def clean_by_recipe(df: DataFrame, recipe_col: str = "recipe") -> DataFrame:
+    """Clean rows whose recipe is named in a column, in one projection.
+
+    Each rule is a CASE on the recipe name, so rows of different recipes
+    flow through the same scan and filter; with a literal recipe Catalyst
+    folds the CASEs away.  Input rows must already be free of exact repeats.
+    """
+    recipe = F.col(recipe_col)
+    name = strip("customer_name")
+    drop_names = recipe.isin(_recipes_with(name_rule="drop"))
+    guest_names = recipe.isin(_recipes_with(name_rule="guest"))
+    price = numeral_value(strip(F.regexp_replace(F.col("price"), ",", "")))
+    floor = F.lit(None).cast("double")
+    for r in RECIPES.values():
+        if r.min_price is not None:
+            floor = F.when(recipe == r.name, F.lit(r.min_price)).otherwise(floor)
+    qty = whole_value(strip("quantity")).cast("bigint")
+    zero_qty = recipe.isin(_recipes_with(quantity_rule="zero"))
+    drop_qty = recipe.isin(_recipes_with(quantity_rule="drop"))
+    country = strip("country")
+    cased = (
+        F.when(recipe.isin(_recipes_with(country_case="upper")), F.upper(country))
+        .when(recipe.isin(_recipes_with(country_case="lower")), F.lower(country))
+        .otherwise(title_case(country))
+    )
+    keep = (
+        (~drop_names | (name.isNotNull() & (name != "")))
+        & (floor.isNull() | (price >= floor))
+        & (~drop_qty | qty.isNotNull())
+    )
+    return df.filter(keep).select(
+        "order_id", "batch_id",
+        F.when(guest_names, F.coalesce(F.nullif(name, F.lit("")), F.lit("GUEST")))
+        .otherwise(name).alias("customer_name"),
+        cased.alias("country"),
+        "product",
+        price.alias("price"),
+        F.when(zero_qty, F.coalesce(qty, F.lit(0).cast("bigint"))).otherwise(qty).alias("quantity"),
+        "order_date",
+        recipe.alias(recipe_col),
+    )
+
+
 def clean(df: DataFrame, recipe: Recipe | str, dedupe: bool = True) -> DataFrame:
     """Apply a recipe to raw orders (every non-id column text).
 
     ``dedupe=False`` skips the repeat removal for input that is already
     free of exact repeats.
     """
-    r = RECIPES[recipe] if isinstance(recipe, str) else recipe
+    name = recipe if isinstance(recipe, str) else recipe.name
     out = df.select(*CLEAN_COLUMNS)
     if dedupe:
         out = drop_exact_duplicates(out)
-    out = strip_text(out, "customer_name")
-    if r.name_rule == "drop":
-        out = drop_blank(out, "customer_name")
-    elif r.name_rule == "guest":
-        out = fill_blank(out, "customer_name", "GUEST")
-    out = parse_amount(out, "price")
-    if r.min_price is not None:
-        out = filter_min(out, "price", r.min_price)
-    if r.quantity_rule == "zero":
-        out = parse_int_or_default(out, "quantity", 0)
-    elif r.quantity_rule == "drop":
-        out = drop_invalid_int(out, "quantity")
-    else:
-        out = parse_int(out, "quantity")
-    case = {"title": title_case_col, "upper": upper_case, "lower": lower_case}[r.country_case]
-    out = case(out, "country")
-    return out.select(*CLEAN_COLUMNS)
+    tagged = out.withColumn("_recipe", F.lit(name))
+    return clean_by_recipe(tagged, "_recipe").select(*CLEAN_COLUMNS)
 
 
 def clean_all(df: DataFrame, recipes=tuple(RECIPES)) -> DataFrame:
