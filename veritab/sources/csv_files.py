@@ -49,13 +49,15 @@ def write_csv(df: DataFrame, path: str, empty_as_null: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             keep_empty_text: bool = False, mode: str = "FAILFAST") -> DataFrame:
+             keep_empty_text: bool = False, mode: str = "FAILFAST",
+             recursive: bool = False) -> DataFrame:
     """Read a headered CSV folder with a declared schema.
 
     Empty fields are null.  With ``keep_empty_text`` a quoted empty field
     (``""``) reads as empty text instead.  Leading and trailing white space
     is kept.  ``mode='FAILFAST'`` makes a line that does not fit the schema
-    an error rather than a silent null.
+    an error rather than a silent null.  ``recursive`` also reads files in
+    sub-folders (their names are not read as partition columns).
     """
     r = (spark.read.schema(schema).options(**_COMMON)
          .option("ignoreLeadingWhiteSpace", "false")
@@ -63,12 +65,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
          .option("mode", mode))
     if keep_empty_text:
         r = r.option("nullValue", _NEVER)
+    if recursive:
+        r = r.option("recursiveFileLookup", "true")
     return r.csv(path)
 
 
-def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_csv(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read dirty order CSV files: ids as bigint, every other column as text."""
-    return read_csv(spark, path, RAW_ORDER_SCHEMA)
+    return read_csv(spark, path, RAW_ORDER_SCHEMA, recursive=recursive)
 
 
 def write_orders_csv(df: DataFrame, path: str) -> None:
