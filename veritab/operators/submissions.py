@@ -62,20 +62,31 @@ def _null_tokens(fields: Column) -> Column:
 
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``header`` (array of names), ``lines`` (array of arrays of fields,
-    null tokens already null) and ``readable`` to each submission row."""
-    text = strip(payload)
-    recs = _records(text)
-    header = F.when(F.size(recs) > 0, _fields(F.element_at(recs, 1)))
-    lines = F.transform(F.slice(recs, 2, 1 << 30), lambda r: _null_tokens(_fields(r)))
-    out = df.withColumn("header", header).withColumn("lines", lines)
-    readable = (
-        F.col("header").isNotNull()
-        & F.forall("lines", lambda ln: F.size(ln) <= F.size(F.col("header")))
+    null tokens already null) and ``readable`` to each submission row.
+
+    The records are extracted once into their own column; header, lines and
+    the readability test then refer to that column, so the payload is
+    scanned by the regular expressions once per row.
+    """
+    recs = df.withColumn("_recs", _records(strip(payload)))
+    parts = recs.select(
+        "*",
+        F.when(F.size("_recs") > 0, _fields(F.element_at("_recs", 1))).alias("_header"),
+        F.transform(F.slice("_recs", 2, 1 << 30),
+                    lambda r: _null_tokens(_fields(r))).alias("_lines"),
+    )
+    readable = F.coalesce(
+        F.col("_header").isNotNull()
+        & F.forall("_lines", lambda ln: F.size(ln) <= F.size(F.col("_header"))),
+        F.lit(False))
+    checked = parts.withColumn("readable", readable)
+    return checked.select(
+        *[c for c in df.columns],
+        F.when(F.col("readable"), F.col("_header")).alias("header"),
+        F.when(F.col("readable"), F.col("_lines"))
+        .otherwise(F.array().cast("array<array<string>>")).alias("lines"),
+        "readable",
     )
-    return (out.withColumn("readable", F.coalesce(readable, F.lit(False)))
-            .withColumn("header", F.when(F.col("readable"), F.col("header")))
-            .withColumn("lines", F.when(F.col("readable"), F.col("lines"))
-                        .otherwise(F.array().cast("array<array<string>>"))))
 
 
 def _column_values(name: str) -> Column:
@@ -109,8 +120,12 @@ def submission_rows(parsed: DataFrame) -> DataFrame:
 def column_types(parsed: DataFrame) -> DataFrame:
     """Per header column of each readable submission: its position, name,
     null count and the type a reader with inference would give it."""
-    cols = parsed.filter("readable").select(
-        "submission_id", "lines", F.posexplode("header").alias("_pos", "column_name"))
+    # header is null for unreadable submissions.  The outer explode keeps
+    # Spark from inferring a filter on the header that it would push below
+    # the parse; its null rows are dropped after the explode instead.
+    cols = parsed.select(
+        "submission_id", "lines", F.posexplode_outer("header").alias("_pos", "column_name")
+    ).filter(F.col("_pos").isNotNull())
     vals = F.transform("lines", lambda ln: F.when(
         F.size(ln) > F.col("_pos"), F.element_at(ln, (F.col("_pos") + 1).cast("int"))))
     with_vals = cols.withColumn("_vals", vals).withColumn(
