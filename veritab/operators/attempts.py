@@ -48,8 +48,8 @@ def attempt_progress(log: DataFrame, limit: int | None = None,
     measured from the log when not given.  ``keep_raw`` adds the unclamped
     score (``raw_score``) and ``max_attempts`` of each kept attempt.
     """
+    k = largest_limit(log) if limit is None else limit
     events = log.select(*EVENT_COLUMNS).distinct()
-    k = largest_limit(events) if limit is None else limit
     by_seq = Window.partitionBy("session_id").orderBy("seq")
     head = (events.withColumn("attempt", F.row_number().over(by_seq))
             .filter(F.col("attempt") <= F.lit(k)))
