@@ -1,0 +1,96 @@
+"""Quality scores of a cleaned table against an expected one, on small
+hand-made tables with hand-worked scores."""
+
+from __future__ import annotations
+
+import pytest
+
+from veritab.operators import quality as q
+from veritab.sources.csv_files import read_csv_inferred, write_csv
+
+COLS = ("order_id long, customer_name string, country string, product string, "
+        "price double, quantity long, order_date string")
+
+# Made-up cleaned orders.
+CLEAN = [
+    (1, "Ann Lee", "New Halden", "Lamp", 120.5, 2, "2024-01-05"),
+    (2, "Bo Chen", "Uk", "Desk", 300.0, 1, "2024-02-11"),
+    (3, "Cy Diaz", "Guinea-Vesta", "Chair", 75.25, 4, "2024-03-09"),
+    (4, "Di Eze", "Kelmar", "Pen", 50.0, 3, "2024-04-01"),
+    (5, "Ed Fox", "Orinth", "Cup", 999.99, 5, "2024-05-30"),
+]
+
+
+@pytest.fixture(scope="module")
+def want(spark):
+    return spark.createDataFrame(CLEAN, COLS)
+
+
+def score(got, want):
+    return q.cleaning_score(got, want).collect()[0].score
+
+
+def test_perfect_and_empty(spark, want):
+    assert score(want, want) == 0.99
+    assert score(spark.createDataFrame([], COLS), want) == 0.01
+
+
+def test_upper_case_countries(spark, want):
+    rows = [r[:2] + (r[2].upper(),) + r[3:] for r in CLEAN]
+    assert score(spark.createDataFrame(rows, COLS), want) == 0.75
+
+
+def test_no_shared_column(spark, want):
+    got = spark.createDataFrame([(1, "a"), (2, "b")], "x long, y string")
+    r = q.cleaning_score(got, want).collect()[0]
+    assert (r.rows_points, r.nulls_points, r.types_points, r.casing_points) == (0.10, 0.25, 0, 0)
+    assert r.score == 0.35
+
+
+def test_text_columns_and_fractional_quantity(spark, want):
+    got = spark.createDataFrame(
+        [(1, "A", "Kelmar", "p", "1,200", "2.5", "d"), (2, "B", "kelmar", "p", "5", "3", "d")],
+        "order_id long, customer_name string, country string, product string, price string, "
+        "quantity string, order_date string")
+    t = q.type_score(got, want).collect()[0]
+    assert (t.price_points, t.quantity_points, t.points) == (0.0, 0.3, 0.075)
+    c = q.casing_score(got, want).collect()[0]
+    assert (c.style, c.share, c.points) == ("title", 0.5, 0.0)
+
+
+def test_row_gaps_of_two_and_three(spark, want):
+    two = spark.createDataFrame(CLEAN[:3], COLS)
+    three = spark.createDataFrame(CLEAN[:2], COLS)
+    assert q.row_count_score(two, want).collect()[0].points == 0.25
+    assert q.row_count_score(three, want).collect()[0].points == 0.10
+    more = spark.createDataFrame(CLEAN + CLEAN[:3], COLS)
+    assert q.row_count_score(more, want).collect()[0].points == 0.0
+
+
+def test_scores_per_key(spark, want):
+    got = spark.createDataFrame([(k,) + r for k in (1, 2) for r in CLEAN[: 5 - 2 * (k - 1)]],
+                                "k long, " + COLS)
+    exp = spark.createDataFrame([(k,) + r for k in (1, 2) for r in CLEAN], "k long, " + COLS)
+    out = {r.k: r.score for r in q.cleaning_score(got, exp, by=("k",)).collect()}
+    assert out == {1: 0.99, 2: 0.99}
+    rows = {r.k: r.points for r in q.row_count_score(got, exp, by=("k",)).collect()}
+    assert rows == {1: 0.25, 2: 0.25}
+
+
+def test_casing_shares_at_thresholds(spark):
+    want = spark.createDataFrame([("AB",)], "country string")
+    got = spark.createDataFrame([("AB",)] * 19 + [("ab",)], "country string")
+    assert q.casing_score(got, want).collect()[0].points == 0.25
+    got = spark.createDataFrame([("AB",)] * 7 + [("ab",)] * 3, "country string")
+    assert q.casing_score(got, want).collect()[0].points == 0.12
+
+
+def test_inferred_csv_read(spark, tmp_path):
+    # Made-up rows written and read back with inference.
+    df = spark.createDataFrame([(1, "2024-01-02", 2.5, "x"), (2, "2024-03-04", 3.0, None)],
+                               "a long, d string, p double, s string")
+    write_csv(df, str(tmp_path / "csv"))
+    back = read_csv_inferred(spark, str(tmp_path / "csv"))
+    types = dict((f.name, f.dataType.simpleString()) for f in back.schema.fields)
+    assert types == {"a": "int", "d": "string", "p": "double", "s": "string"}
+    assert sorted(r.d for r in back.collect()) == ["2024-01-02", "2024-03-04"]

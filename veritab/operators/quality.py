@@ -1,0 +1,182 @@
+"""Data-quality scores of a cleaned table against an expected one.
+
+These work on any two DataFrames (typed or text), using only summary
+measurements per side; cell values are never matched (result comparison
+does that).  With ``by`` keys, many candidates stacked in one table are
+scored in one job: each side is reduced to one row of measurements per
+key, and only those rows are joined.
+
+- row count: 0.25 when the counts differ by at most ``tolerance``; else
+  0.10 when ``got`` has fewer rows; else 0.
+- null count: null cells over the columns both sides have; 0.25 when
+  equal; else 0.10 when ``got`` has at most ``tolerance`` more (or fewer);
+  else 0.
+- types: 0.25 x (price part + quantity part).  Price part 0.5 when every
+  non-null price is a number.  Quantity part 0.5 when there is a non-null
+  quantity and all are whole numbers, 0.3 when all are numbers or none is
+  present, else 0.  A missing column gives 0.
+- casing: the style of ``want``'s countries (all upper, else all lower,
+  else title) and the share of ``got``'s countries already in it; 0.25 at
+  0.95 or more, 0.12 at 0.70 or more, else 0.  No countries on either
+  side gives 0.
+- cleaning score: the sum, limited to [0.01, 0.99]; 0.01 when either side
+  has no rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from veritab.functions.text import NUMERAL, title_case, trim_spaces
+
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+            T.DecimalType)
+
+
+def _text(df: DataFrame, name: str) -> Column:
+    f = df.schema[name]
+    c = F.col(f"`{name}`")
+    if isinstance(f.dataType, T.StringType):
+        return c
+    if isinstance(f.dataType, _NUMERIC):
+        return c.cast("double").cast("string")
+    return c.cast("string")
+
+
+def _is_number(v: Column) -> Column:
+    return trim_spaces(v).rlike(NUMERAL)
+
+
+def _is_whole(v: Column) -> Column:
+    d = trim_spaces(v).try_cast("double")
+    return _is_number(v) & (d == F.floor(d))
+
+
+# Measurements that exist only when a side has the column, with their types.
+_OPTIONAL = {"price_ok": "boolean", "qty_present": "bigint", "qty_whole": "boolean",
+             "qty_number": "boolean", "got_countries": "bigint", "got_upper": "bigint",
+             "got_lower": "bigint", "got_title": "bigint", "want_countries": "bigint",
+             "want_upper": "boolean", "want_lower": "boolean"}
+
+
+def _keyed(df: DataFrame, by) -> DataFrame:
+    return df if by else df.withColumn("_all", F.lit(1))
+
+
+def _keys(by):
+    return list(by) if by else ["_all"]
+
+
+def measurements(got: DataFrame, want: DataFrame, by=(), price: str = "price",
+                 quantity: str = "quantity", country: str = "country") -> DataFrame:
+    """One row per key with the measurements both sides need for scoring."""
+    keys = _keys(by)
+    shared = [c for c in want.columns if c in got.columns and c not in keys]
+    g, w = _keyed(got, by), _keyed(want, by)
+
+    g_aggs = [F.count(F.lit(1)).alias("got_rows")]
+    g_aggs.append(sum((F.count_if(F.col(f"`{c}`").isNull()) for c in shared),
+                      F.lit(0)).cast("bigint").alias("got_nulls"))
+    has_price, has_qty, has_country = price in got.columns, quantity in got.columns, \
+        country in got.columns
+    if has_price:
+        p = _text(got, price)
+        g_aggs.append(F.bool_and(F.when(p.isNotNull(), _is_number(p))).alias("price_ok"))
+    if has_qty:
+        q = _text(got, quantity)
+        g_aggs += [F.count(q).alias("qty_present"),
+                   F.bool_and(F.when(q.isNotNull(), _is_whole(q))).alias("qty_whole"),
+                   F.bool_and(F.when(q.isNotNull(), _is_number(q))).alias("qty_number")]
+    if has_country:
+        c = _text(got, country)
+        g_aggs += [F.count(c).alias("got_countries"),
+                   F.count_if(c == F.upper(c)).alias("got_upper"),
+                   F.count_if(c == F.lower(c)).alias("got_lower"),
+                   F.count_if(c == title_case(c)).alias("got_title")]
+    w_aggs = [F.count(F.lit(1)).alias("want_rows"),
+              sum((F.count_if(F.col(f"`{c}`").isNull()) for c in shared),
+                  F.lit(0)).cast("bigint").alias("want_nulls")]
+    if country in want.columns:
+        wc = _text(want, country)
+        w_aggs += [F.count(wc).alias("want_countries"),
+                   F.bool_and(F.when(wc.isNotNull(), wc == F.upper(wc))).alias("want_upper"),
+                   F.bool_and(F.when(wc.isNotNull(), wc == F.lower(wc))).alias("want_lower")]
+    gs = g.groupBy(*keys).agg(*g_aggs)
+    ws = w.groupBy(*keys).agg(*w_aggs)
+    out = gs.join(ws, keys, "full_outer")
+    for k in ("got_rows", "got_nulls", "want_rows", "want_nulls"):
+        out = out.withColumn(k, F.coalesce(F.col(k), F.lit(0)).cast("bigint"))
+    for name, dtype in _OPTIONAL.items():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast(dtype))
+    return out.withColumn("_has_price", F.lit(has_price)).withColumn("_has_qty", F.lit(has_qty))
+
+
+def score_columns(m: DataFrame, tolerance: int = 2) -> DataFrame:
+    """Points of each score from ``measurements``."""
+    diff = F.abs(F.col("got_rows") - F.col("want_rows"))
+    rows_p = F.when(diff <= tolerance, 0.25).when(F.col("got_rows") < F.col("want_rows"), 0.10) \
+        .otherwise(0.0)
+    nulls_p = F.when(F.col("got_nulls") == F.col("want_nulls"), 0.25) \
+        .when(F.col("got_nulls") <= F.col("want_nulls") + tolerance, 0.10).otherwise(0.0)
+    price_p = F.when(F.col("_has_price") & F.coalesce(F.col("price_ok"), F.lit(True)), 0.5) \
+        .otherwise(0.0)
+    qty_p = (F.when(~F.col("_has_qty"), 0.0)
+             .when((F.coalesce(F.col("qty_present"), F.lit(0)) > 0)
+                   & F.coalesce(F.col("qty_whole"), F.lit(True)), 0.5)
+             .when(F.coalesce(F.col("qty_number"), F.lit(True)), 0.3).otherwise(0.0))
+    style = (F.when(F.coalesce(F.col("want_countries"), F.lit(0)) == 0, F.lit(None))
+             .when(F.col("want_upper"), F.lit("upper"))
+             .when(F.col("want_lower"), F.lit("lower")).otherwise(F.lit("title")))
+    in_style = (F.when(F.col("style") == "upper", F.col("got_upper"))
+                .when(F.col("style") == "lower", F.col("got_lower"))
+                .otherwise(F.col("got_title")))
+    out = (m.withColumn("rows_points", rows_p)
+           .withColumn("nulls_points", nulls_p)
+           .withColumn("price_points", price_p)
+           .withColumn("quantity_points", qty_p)
+           .withColumn("types_points", 0.25 * (F.col("price_points") + F.col("quantity_points")))
+           .withColumn("style", F.when(F.coalesce(F.col("got_countries"), F.lit(0)) > 0, style))
+           .withColumn("share", F.when(F.col("style").isNotNull(),
+                                       in_style / F.col("got_countries")).cast("double"))
+           .withColumn("casing_points", F.when(F.col("share") >= 0.95, 0.25)
+                       .when(F.col("share") >= 0.70, 0.12).otherwise(0.0)))
+    total = (F.col("rows_points") + F.col("nulls_points") + F.col("types_points")
+             + F.col("casing_points"))
+    return out.withColumn("score", F.when((F.col("got_rows") == 0) | (F.col("want_rows") == 0),
+                                          0.01)
+                          .otherwise(F.greatest(F.lit(0.01), F.least(F.lit(0.99),
+                                                                     F.round(total, 4)))))
+
+
+def _scores(got, want, by, **kw) -> DataFrame:
+    tolerance = kw.pop("tolerance", 2)
+    return score_columns(measurements(got, want, by, **kw), tolerance)
+
+
+def row_count_score(got: DataFrame, want: DataFrame, by=(), tolerance: int = 2) -> DataFrame:
+    return _scores(got, want, by, tolerance=tolerance).select(
+        *list(by), "got_rows", "want_rows", F.col("rows_points").alias("points"))
+
+
+def null_count_score(got: DataFrame, want: DataFrame, by=(), tolerance: int = 2) -> DataFrame:
+    return _scores(got, want, by, tolerance=tolerance).select(
+        *list(by), "got_nulls", "want_nulls", F.col("nulls_points").alias("points"))
+
+
+def type_score(got: DataFrame, want: DataFrame, by=(), float_col: str = "price",
+               int_col: str = "quantity") -> DataFrame:
+    return _scores(got, want, by, price=float_col, quantity=int_col).select(
+        *list(by), "price_points", "quantity_points", F.col("types_points").alias("points"))
+
+
+def casing_score(got: DataFrame, want: DataFrame, by=(), col: str = "country") -> DataFrame:
+    return _scores(got, want, by, country=col).select(
+        *list(by), "style", "share", F.col("casing_points").alias("points"))
+
+
+def cleaning_score(got: DataFrame, want: DataFrame, by=(), tolerance: int = 2) -> DataFrame:
+    return _scores(got, want, by, tolerance=tolerance).select(
+        *list(by), "rows_points", "nulls_points", "types_points", "casing_points", "score")

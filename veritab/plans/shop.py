@@ -299,9 +299,13 @@ SELECT COUNT(DISTINCT customer_id) AS unique_buyers FROM shop_orders
 def orders_page(o: DataFrame, limit: int = 5, offset: int = 10) -> DataFrame:
     """One page of distinct orders by descending id, after skipping ``offset``.
 
-    Planned as a top-(offset + limit) per task, then the offset is skipped.
+    Copies of an order share its id, so the page is found on the id column
+    alone (deduplicated map-side, then a top-(offset + limit)); only the
+    page's ids, at most ``limit`` rows, are broadcast to pick the full rows.
     """
-    return o.distinct().orderBy(F.desc("order_id")).offset(offset).limit(limit)
+    ids = o.select("order_id").distinct().orderBy(F.desc("order_id")).offset(offset).limit(limit)
+    return (o.join(F.broadcast(ids), "order_id", "left_semi").distinct()
+            .orderBy(F.desc("order_id")))
 
 
 ORDERS_PAGE_SQL = f"""

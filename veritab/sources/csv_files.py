@@ -9,6 +9,7 @@ inside a field is written as two quotes) and write no index column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veritab.sources.tables import SCHEMAS
@@ -88,3 +89,25 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read cleaned orders written by ``write_clean_csv``."""
     return read_csv(spark, path, CLEAN_ORDER_SCHEMA, keep_empty_text=True)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV of unknown shape, inferring column types; a malformed line is
+    an error.  Inferred dates and timestamps are turned back into text, so
+    only numbers, booleans and text are inferred.
+
+    Inference reads the data an extra time; use a declared schema for large
+    inputs.
+    """
+    df = (spark.read.options(**_COMMON).option("inferSchema", "true")
+          .option("mode", "FAILFAST")
+          .option("ignoreLeadingWhiteSpace", "false")
+          .option("ignoreTrailingWhiteSpace", "false")
+          .csv(path))
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            c = c.cast("string")
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
