@@ -150,3 +150,37 @@ def merge_events(stored: DataFrame | None, batch: DataFrame,
                                                  keep_raw=True))
     untouched = stored.join(touched, "session_id", "left_anti")
     return untouched.unionByName(updated.select(*stored.columns))
+
+
+# The same results in plain SQL over a view named attempt_log.
+ATTEMPT_PROGRESS_SQL = """
+WITH e AS (SELECT DISTINCT session_id, seq, task_id, max_attempts, score FROM attempt_log),
+n AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY session_id ORDER BY seq) AS attempt,
+         LEAST(CAST(0.99 AS DOUBLE), GREATEST(CAST(0.01 AS DOUBLE),
+               COALESCE(score, CAST(0.01 AS DOUBLE)))) AS s
+  FROM e
+), p AS (
+  SELECT session_id, seq, task_id, attempt, s AS score,
+         MAX(s) OVER (PARTITION BY session_id ORDER BY seq
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best_so_far,
+         GREATEST(0, max_attempts - attempt) AS attempts_left,
+         (s >= 0.99 OR attempt >= max_attempts) AS done
+  FROM n
+), f AS (
+  SELECT *, MIN(CASE WHEN done THEN attempt END) OVER (PARTITION BY session_id) AS first_done
+  FROM p
+)
+SELECT session_id, seq, task_id, CAST(attempt AS BIGINT) AS attempt, score, best_so_far,
+       CAST(attempts_left AS BIGINT) AS attempts_left, done
+FROM f WHERE first_done IS NULL OR attempt <= first_done
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH progress AS ({ATTEMPT_PROGRESS_SQL})
+SELECT session_id, arg_min(task_id, attempt) AS task_id, COUNT(*) AS steps,
+       arg_max(score, attempt) AS last_score, MAX(score) AS best_score,
+       list(score ORDER BY attempt) AS scores, arg_max(done, attempt) AS done,
+       MAX(score) > 0.01 AS success
+FROM progress GROUP BY session_id
+"""

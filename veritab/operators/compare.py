@@ -155,3 +155,22 @@ def tables_equal(got: DataFrame, want: DataFrame) -> bool:
         return False
     r = compare_stats([Side(0, want, got)]).collect()
     return (not r) or bool(r[0]["rows_equal"])
+
+
+def _normalize_sql_cell(col: str) -> str:
+    trimmed = f"trim({col}, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')"
+    num = f"TRY_CAST({trimmed} AS DOUBLE)"
+    return (f"CASE WHEN regexp_full_match({trimmed}, "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN "
+            f"CASE WHEN {num} = floor({num}) THEN CAST(CAST({num} AS DECIMAL(38,0)) AS VARCHAR) "
+            f"ELSE CAST({num} AS VARCHAR) END ELSE {col} END")
+
+
+# The raw orders in comparable form, in plain SQL (numerals in text columns
+# become canonical numbers; the data's numerals are plain decimals).
+NORMALIZE_RAW_ORDERS_SQL = (
+    "SELECT order_id, batch_id, "
+    + ", ".join(f"{_normalize_sql_cell(c)} AS {c}" for c in
+                ("customer_name", "country", "product", "price", "quantity", "order_date"))
+    + " FROM raw_orders"
+)

@@ -57,3 +57,13 @@ def orders_csv_write_job(spark, data_dir):
     path = fresh_path(spark, "raw_orders_csv")
     write_orders_csv(read_table(spark, data_dir, "raw_orders"), path)
     return read_orders_csv(spark, path)
+
+
+# The raw orders as the CSV round trip returns them (empty text reads as null).
+ORDERS_CSV_ROUND_TRIP_SQL = """
+SELECT order_id, batch_id, NULLIF(customer_name, '') AS customer_name,
+       NULLIF(country, '') AS country, NULLIF(product, '') AS product,
+       NULLIF(price, '') AS price, NULLIF(quantity, '') AS quantity,
+       NULLIF(order_date, '') AS order_date
+FROM raw_orders
+"""

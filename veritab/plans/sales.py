@@ -381,3 +381,10 @@ def sale_records_partitioned_write_job(spark, data_dir):
     path = stable_path(spark, "sale_records_by_year")
     write_partitioned_by_year(_sales(spark, data_dir), path)
     return read_partitioned_by_year(spark, path)
+
+
+SALE_RECORDS_PARTITIONED_WRITE_SQL = """
+SELECT sale_id, region, salesperson, product_category, revenue, units_sold, sale_month,
+       sale_year
+FROM sale_records
+"""
