@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from veritab.operators import attempts, compare
-from veritab.plans import cleaning, query_pairs, sales, sessions
+from veritab.operators import attempts, code_blocks, compare
+from veritab.plans import checks, cleaning, query_pairs, sales, sessions
 from veritab.streaming import jobs as streams
 from conftest import duck_rows, rows_of
 
@@ -21,6 +21,13 @@ CASES = [
     ("sale_records_partitioned_write", sales.sale_records_partitioned_write_job,
      sales.SALE_RECORDS_PARTITIONED_WRITE_SQL),
     ("normalize_result", query_pairs.normalize_result_job, compare.NORMALIZE_RAW_ORDERS_SQL),
+    ("response_code_blocks", checks.response_code_blocks_job, code_blocks.RESPONSE_PAYLOADS_SQL),
+    ("response_code_blocks_stream", streams.response_code_blocks_stream_job,
+     code_blocks.RESPONSE_PAYLOADS_SQL),
+] + [
+    (f"clean_orders_{r}", getattr(cleaning, f"clean_orders_{r}_job"), cleaning.clean_sql(r))
+    for r in ("standard", "guest_upper", "min_price_lower", "zero_quantity",
+              "valid_quantity_upper")
 ]
 
 
@@ -29,5 +36,5 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     got = rows_of(job(spark, d))
-    assert got == duck_rows(d, sql, ["attempt_log", "raw_orders", "sale_records"])
+    assert got == duck_rows(d, sql, ["attempt_log", "raw_orders", "sale_records", "responses"])
     assert got

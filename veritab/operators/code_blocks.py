@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veritab.functions.text import strip
+from veritab.functions.text import WHITESPACE_CHARS, strip
 
 FENCE = "```"
 _TAG = r"^(?i:sql|csv|json)"
@@ -40,3 +40,23 @@ def response_payloads(responses: DataFrame) -> DataFrame:
     """One row per response: response_id, session_id, seq and payload."""
     return responses.select("response_id", "session_id", "seq",
                             code_block("response").alias("payload"))
+
+
+def _trim_sql(x: str) -> str:
+    return f"trim({x}, '{WHITESPACE_CHARS}')"
+
+
+# The payload of every response in plain SQL (DuckDB) over a view named
+# responses.
+RESPONSE_PAYLOADS_SQL = f"""
+SELECT response_id, session_id, seq,
+  COALESCE(
+    list_filter(
+      list_transform(
+        list_filter(string_split(response, '```'), lambda x, i: i % 2 = 0),
+        lambda b: {_trim_sql("regexp_replace(" + _trim_sql("b") + ", '^(?i)(sql|csv|json)', '')")}),
+      lambda b: b <> '')[1],
+    NULLIF({_trim_sql("response")}, ''))
+  AS payload
+FROM responses
+"""

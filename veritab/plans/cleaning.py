@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veritab.operators.cleaning import clean
+from veritab.functions.text import WHITESPACE_CHARS
+from veritab.operators.cleaning import RECIPES, clean
 from veritab.session import fresh_path
 from veritab.sources.csv_files import (
     read_clean_csv,
@@ -67,3 +68,52 @@ SELECT order_id, batch_id, NULLIF(customer_name, '') AS customer_name,
        NULLIF(order_date, '') AS order_date
 FROM raw_orders
 """
+
+
+def _strip_sql(x: str) -> str:
+    return f"trim({x}, '{WHITESPACE_CHARS}')"
+
+
+_NUMERAL_SQL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def clean_sql(recipe: str) -> str:
+    """A recipe's cleaning of the raw orders stated in plain SQL (DuckDB)."""
+    r = RECIPES[recipe]
+    name = _strip_sql("customer_name")
+    price_text = _strip_sql("replace(price, ',', '')")
+    price = (f"CASE WHEN regexp_full_match({price_text}, {_NUMERAL_SQL}) "
+             f"THEN TRY_CAST({price_text} AS DOUBLE) END")
+    q = _strip_sql("quantity")
+    qd = f"TRY_CAST({q} AS DOUBLE)"
+    qty = (f"CASE WHEN regexp_full_match({q}, '[+-]?[0-9]+') THEN TRY_CAST({q} AS BIGINT) "
+           f"WHEN regexp_full_match({q}, {_NUMERAL_SQL}) AND {qd} = floor({qd}) "
+           f"THEN CAST({qd} AS BIGINT) END")
+    c = _strip_sql("country")
+    country = {
+        "upper": f"upper({c})",
+        "lower": f"lower({c})",
+        "title": (f"array_to_string(list_transform(regexp_extract_all({c}, "
+                  f"'(\\p{{L}}+|\\P{{L}}+)'), lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') "
+                  f"THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')"),
+    }[r.country_case]
+    name_out = f"COALESCE(NULLIF({name}, ''), 'GUEST')" if r.name_rule == "guest" else name
+    qty_out = f"COALESCE({qty}, 0)" if r.quantity_rule == "zero" else qty
+    where = ["TRUE"]
+    if r.name_rule == "drop":
+        where.append(f"{name} IS NOT NULL AND {name} <> ''")
+    if r.min_price is not None:
+        where.append(f"{price} >= {r.min_price}")
+    if r.quantity_rule == "drop":
+        where.append(f"{qty} IS NOT NULL")
+    return (f"SELECT order_id, batch_id, {name_out} AS customer_name, "
+            f"CASE WHEN country IS NULL THEN NULL ELSE {country} END AS country, product, "
+            f"{price} AS price, CAST({qty_out} AS BIGINT) AS quantity, order_date "
+            f"FROM (SELECT DISTINCT * FROM raw_orders) r WHERE {' AND '.join(where)}")
+
+
+CLEAN_STANDARD_SQL = clean_sql("standard")
+CLEAN_GUEST_UPPER_SQL = clean_sql("guest_upper")
+CLEAN_MIN_PRICE_LOWER_SQL = clean_sql("min_price_lower")
+CLEAN_ZERO_QUANTITY_SQL = clean_sql("zero_quantity")
+CLEAN_VALID_QUANTITY_UPPER_SQL = clean_sql("valid_quantity_upper")
