@@ -76,12 +76,19 @@ def attempt_progress(log: DataFrame, limit: int | None = None,
     )
 
 
-def session_summary_from_progress(progress: DataFrame) -> DataFrame:
+def session_summary_from_progress(progress: DataFrame, keep_events: bool = False) -> DataFrame:
     """One row per session from its kept attempts.
 
     The score list is built from at most ``max_attempts`` rows per session.
+    With ``keep_events`` (progress from ``attempt_progress(..., keep_raw=True)``)
+    the same aggregate also collects ``kept``: the raw kept attempts (seq,
+    task_id, max_attempts, score), enough to merge later events.
     """
     ordered = F.sort_array(F.collect_list(F.struct("attempt", "score")))
+    extra = []
+    if keep_events:
+        extra = [F.collect_list(F.struct(
+            "seq", "task_id", "max_attempts", F.col("raw_score").alias("score"))).alias("kept")]
     return (
         progress.groupBy("session_id")
         .agg(
@@ -91,11 +98,13 @@ def session_summary_from_progress(progress: DataFrame) -> DataFrame:
             F.max("score").alias("best_score"),
             ordered.alias("_ordered"),
             F.max_by("done", "attempt").alias("done"),
+            *extra,
         )
         .select(
             "session_id", "task_id", "steps", "last_score", "best_score",
             F.col("_ordered.score").alias("scores"), "done",
             (F.col("best_score") > 0.01).alias("success"),
+            *(["kept"] if keep_events else []),
         )
     )
 
@@ -119,15 +128,8 @@ def task_outcomes(summary: DataFrame) -> DataFrame:
 
 
 def summary_with_kept(progress: DataFrame) -> DataFrame:
-    """Session summaries that also carry ``kept``: the raw kept attempts
-    (seq, task_id, max_attempts, score), enough to merge later events.
-
-    ``progress`` must come from ``attempt_progress(..., keep_raw=True)``.
-    """
-    kept = F.collect_list(F.struct(
-        "seq", "task_id", "max_attempts", F.col("raw_score").alias("score")))
-    summary = session_summary_from_progress(progress)
-    return summary.join(progress.groupBy("session_id").agg(kept.alias("kept")), "session_id")
+    """Session summaries that also carry their raw kept attempts (``kept``)."""
+    return session_summary_from_progress(progress, keep_events=True)
 
 
 def merge_events(stored: DataFrame | None, batch: DataFrame,
