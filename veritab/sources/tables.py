@@ -116,6 +116,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def load_table(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
+    """Conform rows to a declared schema and expose them to SQL as ``name``."""
+    out = conform(df, schema)
+    out.createOrReplaceTempView(name)
+    return out
+
+
 def load_tables(spark: SparkSession, data_dir: str, names=SHOP_TABLES) -> dict[str, DataFrame]:
     """Conform each table and expose it to SQL under its own name."""
     out = {}
