@@ -53,13 +53,23 @@ def read_sessions(spark: SparkSession, table: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{table}/version={version}").select(*SUMMARY_COLUMNS)
 
 
+def cut_by_month(log: DataFrame, path: str) -> None:
+    """Store the events partitioned by calendar month of ``ts`` (one scan),
+    so each monthly batch is read from its own partition."""
+    (log.withColumn("month", F.month("ts"))
+     .repartition("month")
+     .write.mode("overwrite").partitionBy("month").parquet(path))
+
+
 def session_summary_merge_job(spark, data_dir):
     """Cut the attempt log into calendar months and merge them in order into
     a sessions table; return the table after the last month."""
     log = _log(spark, data_dir)
     limit = largest_limit(log)
-    table = fresh_path(spark, "sessions")
-    month = F.month("ts")
+    run = fresh_path(spark, "sessions")
+    batches, table = f"{run}/batches", f"{run}/table"
+    cut_by_month(log, batches)
+    months = spark.read.parquet(batches)
     for m in range(1, 13):
-        merge_batch(spark, log.filter(month == m), table, m, limit)
+        merge_batch(spark, months.filter(F.col("month") == m).drop("month"), table, m, limit)
     return read_sessions(spark, table, 12)
