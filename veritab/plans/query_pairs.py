@@ -85,9 +85,20 @@ def _stats(sides: list[Side]) -> dict[int, dict]:
     return {r["key"]: r.asDict() for r in compare_stats(sides).collect()}
 
 
-def grade_pairs(spark: SparkSession, pairs: list[tuple]) -> DataFrame:
+def grade_pairs(spark: SparkSession, pairs: list[tuple], chunk: int = 32) -> DataFrame:
     """Grade (pair_id, fault, candidate_sql, expected_sql) rows over the tables
-    already registered for SQL.  One output row per pair (PAIR_SCHEMA)."""
+    already registered for SQL.  One output row per pair (PAIR_SCHEMA).
+
+    Pairs are compared ``chunk`` at a time, so a large suite never becomes
+    one enormous plan.
+    """
+    rows = []
+    for start in range(0, len(pairs), chunk):
+        rows.extend(_grade_chunk(spark, pairs[start:start + chunk]))
+    return spark.createDataFrame(rows, PAIR_SCHEMA)
+
+
+def _grade_chunk(spark: SparkSession, pairs: list[tuple]) -> list[tuple]:
     sides: list[Side] = []
     meta: dict[int, dict] = {}
     for pair_id, fault, candidate, expected in pairs:
@@ -138,7 +149,7 @@ def grade_pairs(spark: SparkSession, pairs: list[tuple]) -> DataFrame:
             strict_score(exists, rel, got_rows, want_rows, equal),
             graded_score(exists, rel, extra, equal, match, overlap),
         ))
-    return spark.createDataFrame(rows, PAIR_SCHEMA)
+    return rows
 
 
 def graded_suite(spark: SparkSession, data_dir: str) -> DataFrame:
