@@ -117,3 +117,34 @@ CLEAN_GUEST_UPPER_SQL = clean_sql("guest_upper")
 CLEAN_MIN_PRICE_LOWER_SQL = clean_sql("min_price_lower")
 CLEAN_ZERO_QUANTITY_SQL = clean_sql("zero_quantity")
 CLEAN_VALID_QUANTITY_UPPER_SQL = clean_sql("valid_quantity_upper")
+
+
+def cleaning_report_sql() -> str:
+    """What the cleaning rules find per raw batch, in plain SQL (DuckDB)."""
+    name = _strip_sql("customer_name")
+    price_text = _strip_sql("replace(price, ',', '')")
+    q = _strip_sql("quantity")
+    qd = f"TRY_CAST({q} AS DOUBLE)"
+    good_qty = (f"(regexp_full_match({q}, '[+-]?[0-9]+') AND TRY_CAST({q} AS BIGINT) IS NOT NULL"
+                f" OR regexp_full_match({q}, {_NUMERAL_SQL}) AND {qd} = floor({qd}))")
+    country = _strip_sql("country")
+    return f"""
+WITH d AS (
+  SELECT order_id, batch_id, customer_name, country, product, price, quantity, order_date,
+         COUNT(*) AS n
+  FROM raw_orders GROUP BY ALL
+)
+SELECT batch_id, CAST(SUM(n) AS BIGINT) AS raw_rows, CAST(SUM(n - 1) AS BIGINT) AS repeated_rows,
+  COUNT(*) FILTER (WHERE {name} IS NULL OR {name} = '') AS blank_names,
+  COUNT(*) FILTER (WHERE NOT COALESCE(regexp_full_match({price_text}, {_NUMERAL_SQL}), FALSE))
+    AS bad_prices,
+  COUNT(*) FILTER (WHERE NOT COALESCE({good_qty}, FALSE)) AS bad_quantities,
+  COUNT(*) FILTER (WHERE {country} IS NULL OR {country} = '') AS missing_countries,
+  COUNT(*) FILTER (WHERE order_date IS NULL
+                   OR NOT regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+    AS odd_dates
+FROM d GROUP BY batch_id
+"""
+
+
+CLEANING_REPORT_SQL = cleaning_report_sql()
