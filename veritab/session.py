@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     Adaptive execution re-plans joins at runtime (broadcasting a side only
     once its measured size is under the threshold), coalesces small shuffle
-    partitions and splits skewed join partitions.
+    partitions and splits skewed join partitions.  Stream state lives in
+    RocksDB, off the JVM heap, so per-session state can grow with the number
+    of sessions.
     """
     return (
         SparkSession.builder.master(master)
@@ -36,6 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
