@@ -51,3 +51,10 @@ def test_load_table_conforms_and_registers(spark, tiny):
     assert out.schema == SCHEMAS["shop_orders"] or [f.dataType for f in out.schema] == \
         [f.dataType for f in SCHEMAS["shop_orders"]]
     assert spark.table("orders_view").count() == raw.count()
+
+
+def test_catalog_lists_runnable_jobs(spark, tiny):
+    from veritab.plans.catalog import all_jobs
+    jobs = all_jobs()
+    assert len(jobs) >= 70 and all(not n.startswith("_") for n in jobs)
+    assert jobs["yearly_totals"](spark, tiny).count() > 0
