@@ -164,3 +164,10 @@ def test_shop_tables_load(spark, sf):
     got = rows_of(tables.shop_tables_load(spark, sf))
     assert got == duck_rows(sf, tables.SHOP_TABLES_LOAD_SQL, tables.SHOP_TABLES)
     assert spark.table("shop_orders").schema["unit_price"].dataType.simpleString() == "decimal(18,2)"
+
+
+def test_large_whole_values_are_plain_digits(spark):
+    from veritab.functions.text import canonical_number_text
+    df = spark.createDataFrame([("1e22",), ("12345678901234567890",), ("2e-3",)], "s string")
+    got = [r[0] for r in df.select(canonical_number_text("s")).collect()]
+    assert got == ["10000000000000000000000", "12345678901234567890", "0.002"]

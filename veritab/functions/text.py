@@ -66,7 +66,7 @@ def whole_value(c) -> Column:
     d = numeral_value(c)
     return (
         F.when(c.rlike(INTEGER_NUMERAL), c.try_cast("bigint"))
-        .when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
+        .when((d % 1 == 0) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
     )
 
 
@@ -74,7 +74,7 @@ def is_whole_numeral(c) -> Column:
     """True when the text is a numeral with a whole value ('3', '3.0')."""
     c = _c(c)
     d = numeral_value(c)
-    return c.rlike(NUMERAL) & (d == F.floor(d))
+    return c.rlike(NUMERAL) & (d % 1 == 0)
 
 
 def canonical_number_text(c) -> Column:
@@ -92,7 +92,7 @@ def canonical_number_text(c) -> Column:
     )
     return F.when(
         c.rlike(NUMERAL),
-        F.when((d == F.floor(d)) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))),
+        F.when(d % 1 == 0,
                F.coalesce(whole_text, d.cast("string")))
         .otherwise(d.cast("string")),
     )
@@ -109,7 +109,7 @@ def number_text(c, data_type) -> Column:
         return F.when(whole, F.floor(c).cast("decimal(38,0)").cast("string")).otherwise(
             c.cast("double").cast("string"))
     d = c.cast("double")
-    whole = (d == F.floor(d)) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    whole = d % 1 == 0
     return F.when(whole, F.coalesce(d.try_cast("decimal(38,0)").cast("string"),
                                     d.cast("string"))).otherwise(d.cast("string"))
 

@@ -51,7 +51,7 @@ def _is_number(v: Column) -> Column:
 
 def _is_whole(v: Column) -> Column:
     d = trim_spaces(v).try_cast("double")
-    return _is_number(v) & (d == F.floor(d))
+    return _is_number(v) & (d % 1 == 0)
 
 
 # Measurements that exist only when a side has the column, with their types.

@@ -171,7 +171,7 @@ def _is_number(v: Column) -> Column:
 
 def _is_whole_number(v: Column) -> Column:
     d = trim_spaces(v).try_cast("double")
-    return _is_number(v) & (d == F.floor(d))
+    return _is_number(v) & (d % 1 == 0)
 
 
 def grade_parsed(parsed: DataFrame, want: DataFrame) -> DataFrame:
