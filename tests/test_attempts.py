@@ -104,12 +104,35 @@ def test_merge_by_month_equals_whole_log(spark, log, tmp_path):
     limit = largest_limit(df)
     table = str(tmp_path / "sessions")
     months = [df.filter(f"month(ts) = {m}") for m in range(1, 13)]
+    want = py_summary(py_progress(rows))
     for m, batch in enumerate(months, start=1):
         merge_batch(spark, batch, table, m, limit)
-    # merging the last month once more changes nothing
-    merge_batch(spark, months[-1], table, 13, limit)
-    want = py_summary(py_progress(rows))
-    for v in (12, 13):
-        got = {r.session_id: tuple(r) for r in read_sessions(spark, table, v).collect()}
-        assert got == want
-    assert read_sessions(spark, table, 12).columns == list(SUMMARY_COLUMNS)
+    got = {r.session_id: tuple(r) for r in read_sessions(spark, table).collect()}
+    assert got == want
+    # merging a month once more, even after later months, changes nothing
+    merge_batch(spark, months[-1], table, 12, limit)
+    merge_batch(spark, months[5], table, 6, limit)
+    got = {r.session_id: tuple(r) for r in read_sessions(spark, table).collect()}
+    assert got == want
+    assert read_sessions(spark, table).columns == list(SUMMARY_COLUMNS)
+
+
+def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    import os
+    from veritab.plans.sessions import merge_batch
+    # Made-up events: sessions 1-3 start in batch 1, session 4 in batch 2, and
+    # batch 3 only continues session 4.
+    schema = "session_id long, seq long, task_id string, max_attempts long, score double"
+    b1 = spark.createDataFrame([(1, 1, "t", 5, 0.1), (2, 1, "t", 5, 0.2), (3, 1, "t", 5, 0.3)],
+                               schema)
+    b2 = spark.createDataFrame([(4, 1, "t", 5, 0.4)], schema)
+    b3 = spark.createDataFrame([(4, 2, "t", 5, 0.5)], schema)
+    table = str(tmp_path / "s")
+    merge_batch(spark, b1, table, 1, 5)
+    merge_batch(spark, b2, table, 2, 5)
+    before = sorted(os.listdir(f"{table}/first_batch=1"))
+    merge_batch(spark, b3, table, 3, 5)
+    assert sorted(os.listdir(f"{table}/first_batch=1")) == before
+    assert not os.path.exists(f"{table}/first_batch=3")
+    rows = {r.session_id: r for r in spark.read.parquet(table).collect()}
+    assert rows[4].steps == 2 and rows[4].first_batch == 2 and rows[1].steps == 1

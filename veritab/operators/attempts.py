@@ -133,13 +133,13 @@ def summary_with_kept(progress: DataFrame) -> DataFrame:
 
 
 def merge_events(stored: DataFrame | None, batch: DataFrame,
-                 limit: int | None = None) -> DataFrame:
+                 limit: int | None = None, only_touched: bool = False) -> DataFrame:
     """A sessions table after merging a batch of attempt events into it.
 
     Only sessions with events in the batch are recomputed, from their
     stored kept attempts plus the new events; other stored rows are carried
-    over unchanged.  Merging the same batch again gives the same table,
-    since repeated events count once.
+    over unchanged (or left out with ``only_touched``).  Merging the same
+    batch again gives the same table, since repeated events count once.
     """
     events = batch.select(*EVENT_COLUMNS)
     if stored is None:
@@ -150,6 +150,8 @@ def merge_events(stored: DataFrame | None, batch: DataFrame,
              .select("session_id", "e.seq", "e.task_id", "e.max_attempts", "e.score"))
     updated = summary_with_kept(attempt_progress(prior.unionByName(events), limit,
                                                  keep_raw=True))
+    if only_touched:
+        return updated
     untouched = stored.join(touched, "session_id", "left_anti")
     return untouched.unionByName(updated.select(*stored.columns))
 

@@ -3,10 +3,12 @@ sessions table."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.operators.attempts import (
+    EVENT_COLUMNS,
     SUMMARY_COLUMNS,
     attempt_progress,
     largest_limit,
@@ -34,23 +36,54 @@ def task_outcomes_job(spark, data_dir):
     return task_outcomes(session_summary(_log(spark, data_dir)))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, version: int,
-                limit: int) -> None:
-    """Merge one batch of events into version ``version - 1`` of the sessions
-    table at ``table`` and store the result as version ``version``.
-
-    Each version is a complete parquet table written to the shared folder,
-    so a merge reads only written data (the lineage is cut at every
-    version) and a failed merge leaves the previous version intact.
-    """
-    stored = (spark.read.parquet(f"{table}/version={version - 1}")
-              if version > 1 else None)
-    merged = merge_events(stored, batch, limit)
-    merged.write.mode("overwrite").parquet(f"{table}/version={version}")
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def read_sessions(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{table}/version={version}").select(*SUMMARY_COLUMNS)
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_no: int,
+                limit: int) -> None:
+    """Merge one batch of attempt events into the sessions table at ``table``.
+
+    The table is partitioned by ``first_batch``, the batch in which a
+    session first appeared.  Only sessions with events in the batch are
+    recomputed, from their stored kept attempts plus the new events, and
+    only the partitions holding them (for sessions that live in one or two
+    batches: this batch and the one before) are rewritten, with Spark's
+    dynamic partition overwrite.  The new contents of those partitions are
+    written to a staging folder first, so the table is never read and
+    overwritten by the same job; re-running a batch recomputes the same rows.
+    """
+    events = batch.select(*EVENT_COLUMNS)
+    stored = _read_if_present(spark, table)
+    if stored is None:
+        first = merge_events(None, events, limit).withColumn("first_batch", F.lit(batch_no))
+        first.write.mode("overwrite").partitionBy("first_batch").parquet(table)
+        return
+    touched = events.select("session_id").distinct()
+    homes = stored.select("session_id", "first_batch").join(touched, "session_id", "left_semi")
+    # The partitions to rewrite: at most one row per batch merged so far.
+    affected = homes.select("first_batch").union(
+        spark.range(1).select(F.lit(batch_no).alias("first_batch"))).distinct()
+    in_affected = stored.join(F.broadcast(affected), "first_batch", "left_semi")
+    recomputed = (merge_events(stored.drop("first_batch").join(touched, "session_id",
+                                                                "left_semi"),
+                               events, limit, only_touched=True)
+                  .join(homes, "session_id", "left")
+                  .withColumn("first_batch", F.coalesce("first_batch", F.lit(batch_no))))
+    kept_rows = in_affected.join(touched, "session_id", "left_anti")
+    staging = f"{table}_staging"
+    (kept_rows.unionByName(recomputed.select(*kept_rows.columns))
+     .write.mode("overwrite").partitionBy("first_batch").parquet(staging))
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("first_batch").parquet(table))
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*SUMMARY_COLUMNS)
 
 
 def cut_by_month(log: DataFrame, path: str) -> None:
@@ -72,4 +105,4 @@ def session_summary_merge_job(spark, data_dir):
     months = spark.read.parquet(batches)
     for m in range(1, 13):
         merge_batch(spark, months.filter(F.col("month") == m).drop("month"), table, m, limit)
-    return read_sessions(spark, table, 12)
+    return read_sessions(spark, table)
