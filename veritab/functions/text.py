@@ -45,11 +45,6 @@ def trim_spaces(c) -> Column:
     return F.btrim(_c(c), F.lit(" "))
 
 
-def is_numeral(c) -> Column:
-    """True when the text is a plain decimal numeral (no trimming)."""
-    return _c(c).rlike(NUMERAL)
-
-
 def numeral_value(c) -> Column:
     """The double value of a plain decimal numeral, else null."""
     c = _c(c)
@@ -70,13 +65,6 @@ def whole_value(c) -> Column:
     )
 
 
-def is_whole_numeral(c) -> Column:
-    """True when the text is a numeral with a whole value ('3', '3.0')."""
-    c = _c(c)
-    d = numeral_value(c)
-    return c.rlike(NUMERAL) & (d % 1 == 0)
-
-
 def canonical_number_text(c) -> Column:
     """Canonical text of a numeral's value.
 
@@ -130,15 +118,3 @@ def title_case(c) -> Column:
         ).otherwise(r),
     )
     return F.when(_c(c).isNotNull(), F.array_join(fixed, ""))
-
-
-def is_upper_form(c) -> Column:
-    return _c(c) == F.upper(_c(c))
-
-
-def is_lower_form(c) -> Column:
-    return _c(c) == F.lower(_c(c))
-
-
-def is_title_form(c) -> Column:
-    return _c(c) == title_case(c)

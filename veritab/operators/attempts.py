@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 EVENT_COLUMNS = ("session_id", "seq", "task_id", "max_attempts", "score")
 
-PROGRESS_COLUMNS = ("session_id", "seq", "task_id", "attempt", "score", "best_so_far",
-                    "attempts_left", "done")
-
 SUMMARY_COLUMNS = ("session_id", "task_id", "steps", "last_score", "best_score", "scores",
                    "done", "success")
 

@@ -176,22 +176,6 @@ def clean(df: DataFrame, recipe: Recipe | str, dedupe: bool = True) -> DataFrame
     return clean_by_recipe(tagged, "_recipe").select(*CLEAN_COLUMNS)
 
 
-def clean_all(df: DataFrame, recipes=tuple(RECIPES)) -> DataFrame:
-    """Every recipe's output stacked, tagged with a ``recipe`` column.
-
-    The raw rows are deduplicated once and shared by all recipes.
-    """
-    base = drop_exact_duplicates(df.select(*CLEAN_COLUMNS))
-    parts = [
-        clean(base, name, dedupe=False).withColumn("recipe", F.lit(name))
-        for name in recipes
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Named recipe presets.
 
 def clean_standard(df: DataFrame) -> DataFrame:
