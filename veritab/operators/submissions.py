@@ -81,7 +81,7 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.lit(False))
     checked = parts.withColumn("readable", readable)
     return checked.select(
-        *[c for c in df.columns],
+        *df.columns,
         F.when(F.col("readable"), F.col("_header")).alias("header"),
         F.when(F.col("readable"), F.col("_lines"))
         .otherwise(F.array().cast("array<array<string>>")).alias("lines"),
