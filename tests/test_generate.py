@@ -42,10 +42,15 @@ def test_shop_keys_valid_and_statuses(spark):
     t = g.gen_shop(spark, 50, 20, 5000, seed=3)
     o = t["shop_orders"]
     assert o.count() == 5000
+    walk_in = o.filter("customer_id = 1").count() / o.count()
+    assert 0.06 < walk_in < 0.10
+    assert o.filter(F.col("unit_price").isNull()).count() == 0
     assert o.join(t["buyers"], "customer_id", "left_anti").count() == 0
     assert o.join(t["products"], "product_id", "left_anti").count() == 0
     share = o.filter("status = 'completed'").count() / 5000
     assert 0.55 < share < 0.65
+    b = t["buyers"].filter("customer_id = 1").first()
+    assert b.email is None and b.country is None
     a = g.gen_shop(spark, 50, 20, 500, seed=3, partitions=1)["shop_orders"]
     b = g.gen_shop(spark, 50, 20, 500, seed=3, partitions=7)["shop_orders"]
     assert _rows(a) == _rows(b)
@@ -55,8 +60,10 @@ def test_sales_ranges(spark):
     s = g.gen_sales(spark, 4000, seed=5)
     r = s.agg(F.min("units_sold"), F.max("units_sold"), F.min("sale_month"),
               F.max("sale_month"), F.countDistinct("sale_year"),
-              F.min(F.col("revenue") / F.col("units_sold")),
-              F.max(F.col("revenue") / F.col("units_sold"))).first()
-    assert (r[0], r[1], r[2], r[3], r[4]) == (1, 100, 1, 12, 2)
+              F.min(F.try_divide("revenue", "units_sold")),
+              F.max(F.try_divide("revenue", "units_sold"))).first()
+    assert (r[0], r[1], r[2], r[3], r[4]) == (0, 100, 1, 12, 2)
     assert r[5] >= 50 and r[6] <= 500
+    house = s.filter("salesperson = 'Counter Desk'").count() / 4000
+    assert 0.07 < house < 0.13
     assert s.select("sale_id").distinct().count() == 4000

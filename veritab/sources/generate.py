@@ -132,41 +132,60 @@ def gen_dirty_orders(spark: SparkSession, n: int, seed: int = 42,
 
 def gen_shop(spark: SparkSession, n_customers: int, n_products: int, n_orders: int,
              seed: int = 42, partitions: int | None = None) -> dict[str, DataFrame]:
-    """Buyers, products and orders with valid keys.
-
-    15% of countries are null; emails come from the first name; order
-    statuses are about 60/20/20 completed/pending/cancelled; an order's
-    unit price is its product's base price (a join on the product key).
+    """Buyers, products and orders with valid keys and the project's shares.
+
+    Every declared key, not-null rule and foreign key holds.  Buyer 1 is a
+    shared walk-in account without email or country that holds about 8% of
+    the orders; other buyers have 15% null countries and 5% null emails.
+    Products have 3% null categories and 1% null prices.  Order statuses are
+    about 60/20/20 completed/pending/cancelled with 0.5% dirty spellings; an
+    order's unit price is its product's price (about 1% discounted, a drawn
+    price when the product has none).
     """
     buyers = spark.range(0, n_customers, 1, partitions).select(
-        (F.col("id") + 101).alias("customer_id"),
-        F.concat_ws(" ", pick(seed, "first", FIRST_NAMES),
-                    pick(seed, "last", LAST_NAMES)).alias("customer_name"),
-        F.concat(F.lower(pick(seed, "first", FIRST_NAMES)), F.lit("."),
-                 (F.col("id") + 101).cast("string"), F.lit("@example.com")).alias("email"),
-        F.when(draw(seed, "country_null") < 0.15, F.lit(None))
+        (F.col("id") + 1).alias("customer_id"),
+        F.when(F.col("id") == 0, F.lit("Walk-in Customer"))
+        .otherwise(F.concat_ws(" ", pick(seed, "first", FIRST_NAMES),
+                               pick(seed, "last", LAST_NAMES))).alias("customer_name"),
+        F.when((F.col("id") == 0) | (draw(seed, "email_null") < 0.05), F.lit(None))
+        .otherwise(F.concat(F.lower(pick(seed, "first", FIRST_NAMES)), F.lit("."),
+                            (F.col("id") + 1).cast("string"), F.lit("@example.com")))
+        .alias("email"),
+        F.when((F.col("id") == 0) | (draw(seed, "country_null") < 0.15), F.lit(None))
         .otherwise(pick(seed, "country", COUNTRIES)).alias("country"),
     )
     products = spark.range(0, n_products, 1, partitions).select(
         (F.col("id") + 501).alias("product_id"),
         F.concat_ws(" ", pick(seed, "adj", ADJECTIVES), pick(seed, "noun", NOUNS),
                     (F.col("id") + 1).cast("string")).alias("product_name"),
-        pick(seed, "category", CATEGORIES).alias("category"),
-        (between(seed, "price", 2550, 34999) / 100).cast("decimal(18,2)").alias("base_price"),
+        F.when(draw(seed, "category_null") < 0.03, F.lit(None))
+        .otherwise(pick(seed, "category", CATEGORIES)).alias("category"),
+        F.when(draw(seed, "price_null") < 0.01, F.lit(None))
+        .otherwise((between(seed, "price", 2550, 34999) / 100).cast("decimal(18,2)"))
+        .alias("base_price"),
     )
     status_draw = draw(seed, "status")
+    status = (F.when(status_draw < 0.005, pick(seed, "dirty", ("Completed", "completed ",
+                                                               "COMPLETED", "Pending")))
+              .when(status_draw < 0.6, "completed").when(status_draw < 0.8, "pending")
+              .otherwise("cancelled"))
+    customer = F.when(draw(seed, "walk_in") < 0.08, F.lit(1)) \
+        .otherwise(between(seed, "customer", 2, max(n_customers, 2)))
     orders = spark.range(0, n_orders, 1, partitions).select(
         (F.col("id") + 1001).alias("order_id"),
-        (between(seed, "customer", 0, n_customers - 1) + 101).alias("customer_id"),
+        F.least(customer, F.lit(n_customers)).cast("bigint").alias("customer_id"),
         (between(seed, "product", 0, n_products - 1) + 501).alias("product_id"),
         between(seed, "quantity", 1, 5).alias("quantity"),
         F.date_add(F.lit("2022-01-01").cast("date"),
                    between(seed, "day", 0, 1095).cast("int")).alias("order_date"),
-        F.when(status_draw < 0.6, "completed").when(status_draw < 0.8, "pending")
-        .otherwise("cancelled").alias("status"),
-    ).join(products.select("product_id", F.col("base_price").alias("unit_price")), "product_id")
-    orders = orders.select("order_id", "customer_id", "product_id", "quantity", "unit_price",
-                           "order_date", "status")
+        status.alias("status"),
+        (draw(seed, "discount") < 0.01).alias("_discount"),
+        (between(seed, "fallback_price", 2550, 34999) / 100).alias("_fallback"),
+    ).join(products.select("product_id", "base_price"), "product_id")
+    price = F.coalesce(F.col("base_price"), F.col("_fallback"))
+    unit_price = F.when(F.col("_discount"), price * 0.9).otherwise(price).cast("decimal(18,2)")
+    orders = orders.select("order_id", "customer_id", "product_id", "quantity",
+                           unit_price.alias("unit_price"), "order_date", "status")
     return {"buyers": buyers, "products": products, "shop_orders": orders}
 
 
@@ -174,15 +193,20 @@ def gen_sales(spark: SparkSession, n: int, seed: int = 42, years=(2023, 2024),
               people: int = 8, partitions: int | None = None) -> DataFrame:
     """Sales facts over regions, salespeople, categories, months and years.
 
-    Revenue is units (1-100) times a rate (50-500), to the cent.
+    The house account 'Counter Desk' holds about 10% of the rows.  Revenue
+    is units (1-100, 0.5% zero) times a rate (50-500) to the cent, with 5%
+    of rates whole hundreds so equal totals are common.
     """
-    units = between(seed, "units", 1, 100)
-    rate = between(seed, "rate", 5000, 50000) / 100
+    units = F.when(draw(seed, "zero_units") < 0.005, F.lit(0).cast("bigint")) \
+        .otherwise(between(seed, "units", 1, 100))
+    rate = F.when(draw(seed, "round") < 0.05, between(seed, "hundreds", 1, 5) * 100) \
+        .otherwise(between(seed, "rate", 5000, 50000) / 100)
+    person = F.when(draw(seed, "house") < 0.10, F.lit("Counter Desk")) \
+        .otherwise(F.concat(F.lit("Seller "), between(seed, "person", 1, people).cast("string")))
     return spark.range(0, n, 1, partitions).select(
         (F.col("id") + 10001).alias("sale_id"),
         pick(seed, "region", REGIONS).alias("region"),
-        F.concat(F.lit("Seller "), between(seed, "person", 1, people).cast("string"))
-        .alias("salesperson"),
+        person.alias("salesperson"),
         pick(seed, "category", SALES_CATEGORIES).alias("product_category"),
         (units * rate).cast("decimal(18,2)").alias("revenue"),
         units.alias("units_sold"),
