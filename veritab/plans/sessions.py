@@ -52,9 +52,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_no: int
     recomputed, from their stored kept attempts plus the new events, and
     only the partitions holding them (for sessions that live in one or two
     batches: this batch and the one before) are rewritten, with Spark's
-    dynamic partition overwrite.  The new contents of those partitions are
-    written to a staging folder first, so the table is never read and
-    overwritten by the same job; re-running a batch recomputes the same rows.
+    dynamic partition overwrite: tasks read the old partitions and write the
+    new ones to a staging area, and only the job commit swaps them in.
+    Re-running a batch recomputes the same rows.
     """
     events = batch.select(*EVENT_COLUMNS)
     stored = _read_if_present(spark, table)
@@ -74,10 +74,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_no: int
                   .join(homes, "session_id", "left")
                   .withColumn("first_batch", F.coalesce("first_batch", F.lit(batch_no))))
     kept_rows = in_affected.join(touched, "session_id", "left_anti")
-    staging = f"{table}_staging"
     (kept_rows.unionByName(recomputed.select(*kept_rows.columns))
-     .write.mode("overwrite").partitionBy("first_batch").parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("first_batch").parquet(table))
 
