@@ -171,3 +171,16 @@ def test_large_whole_values_are_plain_digits(spark):
     df = spark.createDataFrame([("1e22",), ("12345678901234567890",), ("2e-3",)], "s string")
     got = [r[0] for r in df.select(canonical_number_text("s")).collect()]
     assert got == ["10000000000000000000000", "12345678901234567890", "0.002"]
+
+
+def test_dataframe_comparisons(spark):
+    want = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    extra = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "k long, v string, x int")
+    half = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert qp.projected_match(extra, want).first().match
+    assert qp.row_overlap(half, want).first().overlap == 0.5
+    d = qp.result_diagnostics(extra, want).first()
+    assert (d.got_rows, d.want_rows, d.extra_columns, d.missing_columns) == (2, 2, ["x"], [])
+    assert qp.score_strict(want, want).first().score == 0.99
+    assert qp.score_graded(extra, want).first().score == 0.87
+    assert qp.score_strict(None, want).first().score == 0.01

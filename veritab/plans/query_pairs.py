@@ -109,7 +109,17 @@ def _grade_chunk(spark: SparkSession, pairs: list[tuple]) -> list[tuple]:
             got, err = None, error_class(exc)
         sides.append(Side(pair_id, want, got))
         meta[pair_id] = {"fault": fault, "error_class": err}
+    return grade_sides(sides, meta)
 
+
+def grade_sides(sides: list[Side], meta: dict[int, dict] | None = None) -> list[tuple]:
+    """Grade comparisons of result DataFrames (one job for all of them).
+
+    ``meta`` carries a fault text and an error class per key.  A candidate
+    that fails while executing loses its result and gets the failure's
+    class; the others are graded as usual.  Rows follow PAIR_SCHEMA.
+    """
+    meta = meta or {s.key: {"fault": None, "error_class": None} for s in sides}
     try:
         stats = _stats(sides)
     except Exception:
@@ -152,6 +162,44 @@ def _grade_chunk(spark: SparkSession, pairs: list[tuple]) -> list[tuple]:
     return rows
 
 
+def compare_results(got: DataFrame | None, want: DataFrame) -> DataFrame:
+    """Everything known about a result against the expected one, as one row:
+    row counts, column lists, equality, distinct overlap, projected match
+    and both scores (PAIR_SCHEMA, key 0).  ``got=None`` stands for a query
+    that produced no result."""
+    spark = want.sparkSession
+    return spark.createDataFrame(grade_sides([Side(0, want, got)]), PAIR_SCHEMA)
+
+
+def row_overlap(got: DataFrame, want: DataFrame) -> DataFrame:
+    """Share of distinct expected rows found in ``got`` (null when the column
+    sets differ)."""
+    return compare_results(got, want).select("overlap")
+
+
+def projected_match(got: DataFrame, want: DataFrame) -> DataFrame:
+    """Whether ``got`` with its surplus columns dropped equals ``want``."""
+    return compare_results(got, want).select("extra_columns", "match")
+
+
+def result_diagnostics(got: DataFrame, want: DataFrame) -> DataFrame:
+    """Row counts and returned, missing and surplus column names."""
+    return compare_results(got, want).selectExpr(
+        "got_rows", "want_rows", "returned_columns", "missing_columns",
+        "extra_column_names AS extra_columns")
+
+
+def score_strict(got: DataFrame | None, want: DataFrame) -> DataFrame:
+    """0.99 equal, 0.5 same columns, else 0.01 (see ``strict_score``)."""
+    return compare_results(got, want).selectExpr("strict_score AS score")
+
+
+def score_graded(got: DataFrame | None, want: DataFrame) -> DataFrame:
+    """Partial credit for surplus columns and overlapping rows (see
+    ``graded_score``)."""
+    return compare_results(got, want).selectExpr("graded_score AS score")
+
+
 def graded_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the shop tables, read the suite and grade every pair."""
     load_tables(spark, data_dir, SHOP_TABLES)
