@@ -37,7 +37,7 @@ def main(argv=None) -> None:
         spark.conf.set(CHECKPOINT_DIR_KEY, a.work)
     df = jobs[a.job](spark, a.data_dir)
     if a.out:
-        w = df.write.mode("overwrite")
+        w = df.write  # refuses to replace an existing path
         (w.option("header", "true").csv(a.out) if a.format == "csv" else w.parquet(a.out))
     else:
         df.show(a.show, truncate=False)

@@ -302,15 +302,16 @@ FROM sale_records GROUP BY sale_year ORDER BY sale_year
 """
 
 
-def write_partitioned_by_year(s: DataFrame, path: str) -> None:
-    """Store the facts partitioned by ``sale_year``; a re-run replaces them.
+def write_partitioned_by_year(s: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store the facts partitioned by ``sale_year``.
 
-    Rows are clustered by year before the write so each task writes files
-    for few years, and ``maxRecordsPerFile`` bounds file size for a heavy
-    year.
+    With ``mode='overwrite'`` a re-run replaces the table instead of adding
+    a second copy.  Rows are clustered by year before the write so each
+    task writes files for few years, and ``maxRecordsPerFile`` bounds file
+    size for a heavy year.
     """
     (s.repartition("sale_year")
-     .write.mode("overwrite")
+     .write.mode(mode)
      .option("maxRecordsPerFile", 5_000_000)
      .partitionBy("sale_year")
      .parquet(path))
@@ -377,9 +378,10 @@ def yearly_totals_job(spark, data_dir):
 
 
 def sale_records_partitioned_write_job(spark, data_dir):
-    """Write the facts partitioned by year under the work root and read them back."""
+    """Write the facts partitioned by year to this job's own table under the
+    work root, replacing the previous run's rows, and read them back."""
     path = stable_path(spark, "sale_records_by_year")
-    write_partitioned_by_year(_sales(spark, data_dir), path)
+    write_partitioned_by_year(_sales(spark, data_dir), path, mode="overwrite")
     return read_partitioned_by_year(spark, path)
 
 

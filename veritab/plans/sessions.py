@@ -60,7 +60,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_no: int
     stored = _read_if_present(spark, table)
     if stored is None:
         first = merge_events(None, events, limit).withColumn("first_batch", F.lit(batch_no))
-        first.write.mode("overwrite").partitionBy("first_batch").parquet(table)
+        first.write.partitionBy("first_batch").parquet(table)
         return
     touched = events.select("session_id").distinct()
     homes = stored.select("session_id", "first_batch").join(touched, "session_id", "left_semi")
@@ -89,7 +89,7 @@ def cut_by_month(log: DataFrame, path: str) -> None:
     so each monthly batch is read from its own partition."""
     (log.withColumn("month", F.month("ts"))
      .repartition("month")
-     .write.mode("overwrite").partitionBy("month").parquet(path))
+     .write.partitionBy("month").parquet(path))
 
 
 def session_summary_merge_job(spark, data_dir):

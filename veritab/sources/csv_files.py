@@ -34,14 +34,16 @@ _NEVER = "\u0001"
 _COMMON = {"header": "true", "quote": '"', "escape": '"'}
 
 
-def write_csv(df: DataFrame, path: str, empty_as_null: bool = False) -> None:
-    """Write a headered CSV folder, replacing any earlier run at ``path``.
+def write_csv(df: DataFrame, path: str, empty_as_null: bool = False,
+              mode: str = "errorifexists") -> None:
+    """Write a headered CSV folder at ``path`` (an existing folder is an
+    error unless ``mode`` says otherwise).
 
     Nulls are written as empty fields.  Empty text is written as ``""`` so
     that it reads back as empty text, unless ``empty_as_null`` asks for it
     to be written (and read back) like a null.
     """
-    w = (df.write.mode("overwrite").options(**_COMMON)
+    w = (df.write.mode(mode).options(**_COMMON)
          .option("ignoreLeadingWhiteSpace", "false")
          .option("ignoreTrailingWhiteSpace", "false"))
     if empty_as_null:
