@@ -116,3 +116,14 @@ def test_orders_csv_write_round_trip(spark, sf):
     src = spark.read.parquet(f"{sf}/raw_orders.parquet")
     want = Counter(tuple(None if v == "" else v for v in r) for r in src.collect())
     assert Counter(tuple(r) for r in back.collect()) == want
+
+
+def test_csv_values_with_line_breaks_and_quotes(spark, tmp_path):
+    from veritab.sources.csv_files import read_csv, write_csv
+    # Made-up values with a line break, quotes, commas and edge spaces.
+    df = spark.createDataFrame([(1, 'two\nlines', ' "q", x\t'), (2, "", None)],
+                               "id long, a string, b string")
+    write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), df.schema, keep_empty_text=True,
+                    multi_line=True)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())

@@ -53,7 +53,7 @@ def write_csv(df: DataFrame, path: str, empty_as_null: bool = False,
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              keep_empty_text: bool = False, mode: str = "FAILFAST",
-             recursive: bool = False) -> DataFrame:
+             recursive: bool = False, multi_line: bool = False) -> DataFrame:
     """Read a headered CSV folder with a declared schema.
 
     Empty fields are null.  With ``keep_empty_text`` a quoted empty field
@@ -61,6 +61,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     is kept.  ``mode='FAILFAST'`` makes a line that does not fit the schema
     an error rather than a silent null.  ``recursive`` also reads files in
     sub-folders (their names are not read as partition columns).
+    ``multi_line`` allows quoted fields to hold line breaks; each file is then
+    read by one task, so use it for folders of many modest files.
     """
     r = (spark.read.schema(schema).options(**_COMMON)
          .option("ignoreLeadingWhiteSpace", "false")
@@ -70,6 +72,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
         r = r.option("nullValue", _NEVER)
     if recursive:
         r = r.option("recursiveFileLookup", "true")
+    if multi_line:
+        r = r.option("multiLine", "true")
     return r.csv(path)
 
 
