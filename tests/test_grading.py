@@ -180,3 +180,13 @@ def test_hand_made_payloads(spark):
     assert not out[(2, None)].readable and not out[(3, None)].readable
     assert out[(4, 1)].product == "two\nlines"
     assert out[(5, None)].readable
+
+
+def test_unknown_recipe_has_no_expected_rows(spark, sf):
+    from pyspark.sql import functions as F
+    from veritab.operators.submissions import grade_submissions
+    subs = spark.read.parquet(f"{sf}/csv_submissions.parquet").limit(3) \
+        .withColumn("recipe", F.lit("no_such_recipe"))
+    raw = spark.read.parquet(f"{sf}/raw_orders.parquet")
+    out = grade_submissions(subs, raw).collect()
+    assert all(r.want_rows == 0 and r.score == 0.01 for r in out)

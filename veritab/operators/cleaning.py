@@ -124,7 +124,8 @@ def clean_by_recipe(df: DataFrame, recipe_col: str = "recipe") -> DataFrame:
 
     Each rule is a CASE on the recipe name, so rows of different recipes
     flow through the same scan and filter; with a literal recipe Catalyst
-    folds the CASEs away.  Input rows must already be free of exact repeats.
+    folds the CASEs away.  Rows naming no known recipe are dropped.  Input
+    rows must already be free of exact repeats.
     """
     recipe = F.col(recipe_col)
     name = strip("customer_name")
@@ -145,7 +146,8 @@ def clean_by_recipe(df: DataFrame, recipe_col: str = "recipe") -> DataFrame:
         .otherwise(title_case(country))
     )
     keep = (
-        (~drop_names | (name.isNotNull() & (name != "")))
+        recipe.isin(*RECIPES)
+        & (~drop_names | (name.isNotNull() & (name != "")))
         & (floor.isNull() | (price >= floor))
         & (~drop_qty | qty.isNotNull())
     )
@@ -169,6 +171,8 @@ def clean(df: DataFrame, recipe: Recipe | str, dedupe: bool = True) -> DataFrame
     free of exact repeats.
     """
     name = recipe if isinstance(recipe, str) else recipe.name
+    if name not in RECIPES:
+        raise ValueError(f"unknown recipe {name!r}; known: {', '.join(RECIPES)}")
     out = df.select(*CLEAN_COLUMNS)
     if dedupe:
         out = drop_exact_duplicates(out)

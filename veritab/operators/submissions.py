@@ -26,7 +26,12 @@ from veritab.functions.text import (
     title_case,
     trim_spaces,
 )
-from veritab.operators.cleaning import CLEAN_COLUMNS, clean_by_recipe, drop_exact_duplicates
+from veritab.operators.cleaning import (
+    CLEAN_COLUMNS,
+    RECIPES,
+    clean_by_recipe,
+    drop_exact_duplicates,
+)
 
 ORDER_COLUMNS = ("order_id", "customer_name", "country", "product", "price", "quantity",
                  "order_date")
@@ -150,10 +155,13 @@ def expected_stats(raw: DataFrame, wanted: DataFrame) -> DataFrame:
     Raw rows are deduplicated, joined to the wanted (batch, recipe) pairs
     and cleaned by the recipe named in each row, in one pass.  Per pair:
     rows, null cells of each of the seven order columns, and country case
-    facts (non-null count, all upper, all lower).
+    facts (non-null count, all upper, all lower).  A recipe name that is not
+    one of the recipes has no expected rows.
     """
     base = drop_exact_duplicates(raw.select(*CLEAN_COLUMNS))
-    tagged = base.join(wanted.select("batch_id", "recipe").distinct(), "batch_id")
+    pairs = (wanted.select("batch_id", "recipe").distinct()
+             .filter(F.col("recipe").isin(*RECIPES)))
+    tagged = base.join(pairs, "batch_id")
     cleaned = clean_by_recipe(tagged, "recipe")
     c = F.col("country")
     return cleaned.groupBy("batch_id", "recipe").agg(
