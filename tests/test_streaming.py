@@ -46,10 +46,13 @@ def test_attempt_stream_equals_batch_after_restart(spark, log, tmp_path, summari
     pieces = _split(log, 5)
     # events of the first pieces are redelivered at the end
     _feed(pieces[:3], src)
-    run_progress(spark, folder_stream(spark, src, SCHEMAS["attempt_log"], 1), out, cp, summarise)
+    run_progress(spark, folder_stream(spark, src, SCHEMAS["attempt_log"], 1), out, cp, summarise,
+                 snapshot_every=2)
     _feed(pieces[3:] + pieces[:1], src)
     got = run_progress(spark, folder_stream(spark, src, SCHEMAS["attempt_log"], 1), out, cp,
-                       summarise)
+                       summarise, snapshot_every=2)
+    marks = spark.read.parquet(f"{out}/_snapshots").collect()
+    assert marks and all(r.epoch % 2 == 0 for r in marks)
     want = session_summary(log) if summarise else attempt_progress(log)
     assert _rows(got) == _rows(want)
 

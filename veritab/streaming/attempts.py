@@ -126,17 +126,18 @@ def start_progress(events: DataFrame, table: EpochTable, checkpoint: str,
             .start())
 
 
-def progress_table(path: str) -> EpochTable:
-    return EpochTable(path, PROGRESS_SCHEMA)
+def progress_table(path: str, snapshot_every: int = 50) -> EpochTable:
+    return EpochTable(path, PROGRESS_SCHEMA, key="session_id", snapshot_every=snapshot_every)
 
 
-def summary_table(path: str) -> EpochTable:
-    return EpochTable(path, SUMMARY_SCHEMA)
+def summary_table(path: str, snapshot_every: int = 50) -> EpochTable:
+    return EpochTable(path, SUMMARY_SCHEMA, key="session_id", snapshot_every=snapshot_every)
 
 
 def run_progress(spark: SparkSession, events: DataFrame, out: str, checkpoint: str,
-                 summarise: bool = False) -> DataFrame:
+                 summarise: bool = False, snapshot_every: int = 50) -> DataFrame:
     """Process every available event, then return the current table."""
-    table = summary_table(out) if summarise else progress_table(out)
+    table = (summary_table(out, snapshot_every) if summarise
+             else progress_table(out, snapshot_every))
     run_available(start_progress(events, table, checkpoint, summarise))
-    return table.latest(spark, "session_id")
+    return table.latest(spark)
