@@ -68,10 +68,12 @@ def test_payload_stream_equals_batch_after_restart(spark, sf, tmp_path):
     assert _rows(got) == _rows(response_payloads(responses))
 
 
-def test_grade_stream_equals_batch_after_restart(spark, sf, tmp_path):
-    subs = spark.read.parquet(f"{sf}/csv_submissions.parquet").select(
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_grade_stream_equals_batch_after_restart(spark, data_root, folder, tmp_path):
+    d = f"{data_root}/{folder}"
+    subs = spark.read.parquet(f"{d}/csv_submissions.parquet").select(
         *SCHEMAS["csv_submissions"].fieldNames())
-    raw = spark.read.parquet(f"{sf}/raw_orders.parquet")
+    raw = spark.read.parquet(f"{d}/raw_orders.parquet")
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     pieces = _split(subs, 3)
     _feed(pieces[:1], src)
