@@ -152,16 +152,20 @@ def column_types(parsed: DataFrame) -> DataFrame:
 def expected_stats(raw: DataFrame, wanted: DataFrame) -> DataFrame:
     """Summary of the expected cleaning of each wanted (batch_id, recipe).
 
-    Raw rows are deduplicated, joined to the wanted (batch, recipe) pairs
-    and cleaned by the recipe named in each row, in one pass.  Per pair:
+    Raw rows of the wanted batches are deduplicated, joined to the wanted
+    (batch, recipe) pairs and cleaned by the recipe named in each row, in
+    one pass.  Per pair:
     rows, null cells of each of the seven order columns, and country case
     facts (non-null count, all upper, all lower).  A recipe name that is not
     one of the recipes has no expected rows.
     """
-    base = drop_exact_duplicates(raw.select(*CLEAN_COLUMNS))
     pairs = (wanted.select("batch_id", "recipe").distinct()
              .filter(F.col("recipe").isin(*RECIPES)))
-    tagged = base.join(pairs, "batch_id")
+    # Keep only submitted batches before removing repeats, so the repeat
+    # removal shuffles only the rows that will be graded.
+    submitted = raw.select(*CLEAN_COLUMNS).join(pairs.select("batch_id").distinct(),
+                                                "batch_id", "left_semi")
+    tagged = drop_exact_duplicates(submitted).join(pairs, "batch_id")
     cleaned = clean_by_recipe(tagged, "recipe")
     c = F.col("country")
     return cleaned.groupBy("batch_id", "recipe").agg(
