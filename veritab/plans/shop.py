@@ -156,11 +156,14 @@ def active_orders_in_country(o: DataFrame, b: DataFrame, country: str = "Kelmar"
                              statuses=("completed", "pending")) -> DataFrame:
     """Completed or pending orders of buyers in one country, with buyer details.
 
-    Both filters reach their scans before the join; the buyer side is only
-    the buyers of that country.
+    Both filters reach their scans.  Orders are narrowed to that country's
+    buyer ids before their repeats are removed, so the repeat removal only
+    shuffles the country's orders.
     """
-    orders = o.filter(F.col("status").isin(*statuses)).distinct()
     buyers = b.filter(F.col("country") == country).distinct()
+    orders = (o.filter(F.col("status").isin(*statuses))
+              .join(buyers.select("customer_id").distinct(), "customer_id", "left_semi")
+              .distinct())
     return orders.join(buyers, "customer_id").select(
         "order_id", "customer_id", "product_id", "quantity", "unit_price", "order_date",
         "status", "customer_name", "email", "country")
