@@ -33,27 +33,27 @@ def _clean_job(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
     return clean_to_csv(spark, raw, recipe, fresh_path(spark, f"clean_{recipe}"))
 
 
-def clean_orders_standard_job(spark, data_dir):
+def clean_orders_standard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_job(spark, data_dir, "standard")
 
 
-def clean_orders_guest_upper_job(spark, data_dir):
+def clean_orders_guest_upper_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_job(spark, data_dir, "guest_upper")
 
 
-def clean_orders_min_price_lower_job(spark, data_dir):
+def clean_orders_min_price_lower_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_job(spark, data_dir, "min_price_lower")
 
 
-def clean_orders_zero_quantity_job(spark, data_dir):
+def clean_orders_zero_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_job(spark, data_dir, "zero_quantity")
 
 
-def clean_orders_valid_quantity_upper_job(spark, data_dir):
+def clean_orders_valid_quantity_upper_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_job(spark, data_dir, "valid_quantity_upper")
 
 
-def orders_csv_write_job(spark, data_dir):
+def orders_csv_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw orders as a CSV folder and read the folder back."""
     path = fresh_path(spark, "raw_orders_csv")
     write_orders_csv(read_table(spark, data_dir, "raw_orders"), path)

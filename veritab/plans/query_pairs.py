@@ -208,28 +208,28 @@ def graded_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_pairs(spark, pairs)
 
 
-def query_pair_report_job(spark, data_dir):
+def query_pair_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_suite(spark, data_dir).selectExpr(
         "pair_id", "fault", "strict_score AS score", "got_rows", "want_rows", "error_class")
 
 
-def query_pair_graded_scores_job(spark, data_dir):
+def query_pair_graded_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_suite(spark, data_dir).selectExpr("pair_id", "graded_score AS score")
 
 
-def tables_equal_job(spark, data_dir):
+def tables_equal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_suite(spark, data_dir).select("pair_id", "equal")
 
 
-def row_overlap_job(spark, data_dir):
+def row_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_suite(spark, data_dir).select("pair_id", "overlap")
 
 
-def projected_match_job(spark, data_dir):
+def projected_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_suite(spark, data_dir).select("pair_id", "extra_columns", "match")
 
 
-def result_diagnostics_job(spark, data_dir):
+def result_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded_suite(spark, data_dir).selectExpr(
         "pair_id", "got_rows", "want_rows", "returned_columns", "missing_columns",
         "extra_column_names AS extra_columns")
@@ -256,6 +256,6 @@ FROM r ORDER BY row_no LIMIT 50
 """
 
 
-def normalize_result_job(spark, data_dir):
+def normalize_result_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders in comparable form (tidy names, canonical numerals)."""
     return normalize_result(read_table(spark, data_dir, "raw_orders"))

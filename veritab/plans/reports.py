@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.functions.text import numeral_value, strip, whole_value
@@ -70,15 +70,15 @@ def attempt_funnel(progress: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_report_job(spark, data_dir):
+def cleaning_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_report(read_table(spark, data_dir, "raw_orders"))
 
 
-def recipe_grade_summary_job(spark, data_dir):
+def recipe_grade_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = read_table(spark, data_dir, "csv_submissions")
     raw = read_table(spark, data_dir, "raw_orders")
     return recipe_grade_summary(grade_submissions(subs, raw))
 
 
-def attempt_funnel_job(spark, data_dir):
+def attempt_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempt_funnel(attempt_progress(read_table(spark, data_dir, "attempt_log")))

@@ -329,55 +329,55 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_records")
 
 
-def region_totals_job(spark, data_dir):
+def region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_totals(_sales(spark, data_dir))
 
 
-def monthly_totals_job(spark, data_dir):
+def monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(_sales(spark, data_dir))
 
 
-def top_salespeople_job(spark, data_dir):
+def top_salespeople_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_salespeople(_sales(spark, data_dir))
 
 
-def revenue_per_unit_job(spark, data_dir):
+def revenue_per_unit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_per_unit(_sales(spark, data_dir))
 
 
-def top_salesperson_by_region_job(spark, data_dir):
+def top_salesperson_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_salesperson_by_region(_sales(spark, data_dir))
 
 
-def running_revenue_job(spark, data_dir):
+def running_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_revenue(_sales(spark, data_dir))
 
 
-def bottom_months_job(spark, data_dir):
+def bottom_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bottom_months(_sales(spark, data_dir))
 
 
-def categories_above_average_job(spark, data_dir):
+def categories_above_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories_above_average(_sales(spark, data_dir))
 
 
-def revenue_year_pivot_job(spark, data_dir):
+def revenue_year_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_year_pivot(_sales(spark, data_dir))
 
 
-def revenue_category_pivot_job(spark, data_dir):
+def revenue_category_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_category_pivot(_sales(spark, data_dir))
 
 
-def large_sales_job(spark, data_dir):
+def large_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return large_sales(_sales(spark, data_dir))
 
 
-def yearly_totals_job(spark, data_dir):
+def yearly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_totals(_sales(spark, data_dir))
 
 
-def sale_records_partitioned_write_job(spark, data_dir):
+def sale_records_partitioned_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts partitioned by year to this job's own table under the
     work root, replacing the previous run's rows, and read them back."""
     path = stable_path(spark, "sale_records_by_year")

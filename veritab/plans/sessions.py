@@ -24,15 +24,15 @@ def _log(spark, data_dir):
     return read_table(spark, data_dir, "attempt_log")
 
 
-def attempt_progress_job(spark, data_dir):
+def attempt_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempt_progress(_log(spark, data_dir))
 
 
-def session_summary_job(spark, data_dir):
+def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_summary(_log(spark, data_dir))
 
 
-def task_outcomes_job(spark, data_dir):
+def task_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_outcomes(session_summary(_log(spark, data_dir)))
 
 
@@ -92,7 +92,7 @@ def cut_by_month(log: DataFrame, path: str) -> None:
      .write.partitionBy("month").parquet(path))
 
 
-def session_summary_merge_job(spark, data_dir):
+def session_summary_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the attempt log into calendar months and merge them in order into
     a sessions table; return the table after the last month."""
     log = _log(spark, data_dir)

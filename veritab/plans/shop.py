@@ -17,7 +17,7 @@ like the tables; the tests run them on DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.sources.tables import read_table
@@ -399,73 +399,73 @@ def _p(spark, d):
     return read_table(spark, d, "products")
 
 
-def revenue_by_customer_job(spark, data_dir):
+def revenue_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_customer(_o(spark, data_dir), _b(spark, data_dir))
 
 
-def order_count_by_customer_job(spark, data_dir):
+def order_count_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_count_by_customer(_o(spark, data_dir), _b(spark, data_dir))
 
 
-def order_statuses_job(spark, data_dir):
+def order_statuses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_statuses(_o(spark, data_dir))
 
 
-def orders_with_status_job(spark, data_dir):
+def orders_with_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_with_status(_o(spark, data_dir))
 
 
-def customers_over_quantity_job(spark, data_dir):
+def customers_over_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers_over_quantity(_o(spark, data_dir), _b(spark, data_dir))
 
 
-def customers_without_country_job(spark, data_dir):
+def customers_without_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers_without_country(_b(spark, data_dir))
 
 
-def active_orders_in_country_job(spark, data_dir):
+def active_orders_in_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_orders_in_country(_o(spark, data_dir), _b(spark, data_dir))
 
 
-def products_matching_job(spark, data_dir):
+def products_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return products_matching(_p(spark, data_dir))
 
 
-def order_product_names_job(spark, data_dir):
+def order_product_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_product_names(_o(spark, data_dir), _p(spark, data_dir))
 
 
-def top_customers_job(spark, data_dir):
+def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_customers(_o(spark, data_dir))
 
 
-def quantity_by_category_job(spark, data_dir):
+def quantity_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantity_by_category(_o(spark, data_dir), _p(spark, data_dir))
 
 
-def customers_in_country_job(spark, data_dir):
+def customers_in_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers_in_country(_b(spark, data_dir))
 
 
-def order_totals_above_job(spark, data_dir):
+def order_totals_above_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_totals_above(_o(spark, data_dir))
 
 
-def unique_buyers_job(spark, data_dir):
+def unique_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_buyers(_o(spark, data_dir))
 
 
-def orders_page_job(spark, data_dir):
+def orders_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_page(_o(spark, data_dir))
 
 
-def cross_join_counts_job(spark, data_dir):
+def cross_join_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_join_counts(_o(spark, data_dir), _b(spark, data_dir))
 
 
-def order_details_job(spark, data_dir):
+def order_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_details(_o(spark, data_dir), _b(spark, data_dir), _p(spark, data_dir))
 
 
-def unique_buyers_approx_job(spark, data_dir):
+def unique_buyers_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_buyers_approx(_o(spark, data_dir))

@@ -223,11 +223,11 @@ def _rows(spark, data_dir, name) -> int:
     return read_table(spark, data_dir, name).count()
 
 
-def gen_dirty_orders_job(spark, data_dir):
+def gen_dirty_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gen_dirty_orders(spark, _rows(spark, data_dir, "raw_orders"))
 
 
-def gen_shop_job(spark, data_dir):
+def gen_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated orders with their buyer's and product's columns; the inner
     joins keep every order because the generated keys are valid."""
     t = gen_shop(spark, _rows(spark, data_dir, "buyers"), _rows(spark, data_dir, "products"),
@@ -240,5 +240,5 @@ def gen_shop_job(spark, data_dir):
                     "product_name", "category"))
 
 
-def gen_sales_job(spark, data_dir):
+def gen_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gen_sales(spark, _rows(spark, data_dir, "sale_records"))

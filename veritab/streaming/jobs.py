@@ -54,25 +54,25 @@ def run_grades(spark: SparkSession, submissions: DataFrame, raw: DataFrame, out:
     return table.all_rows(spark)
 
 
-def response_code_blocks_stream_job(spark, data_dir):
+def response_code_blocks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "payload_stream")
     return run_payloads(spark, table_stream(spark, data_dir, "responses"),
                         f"{run}/out", f"{run}/checkpoint")
 
 
-def attempt_progress_stream_job(spark, data_dir):
+def attempt_progress_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "progress_stream")
     return run_progress(spark, table_stream(spark, data_dir, "attempt_log"),
                         f"{run}/out", f"{run}/checkpoint")
 
 
-def session_summary_stream_job(spark, data_dir):
+def session_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "summary_stream")
     return run_progress(spark, table_stream(spark, data_dir, "attempt_log"),
                         f"{run}/out", f"{run}/checkpoint", summarise=True)
 
 
-def cleaning_submission_scores_stream_job(spark, data_dir):
+def cleaning_submission_scores_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_path(spark, "grade_stream")
     raw = read_table(spark, data_dir, "raw_orders")
     return run_grades(spark, table_stream(spark, data_dir, "csv_submissions"), raw,
