@@ -330,50 +330,64 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units per region for one category and year (category='Devices', year=2024)."""
     return region_totals(_sales(spark, data_dir))
 
 
 def monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and revenue per (year, month) for one category (category='Licenses')."""
     return monthly_totals(_sales(spark, data_dir))
 
 
 def top_salespeople_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k salespeople with the highest revenue and their category count (k=3)."""
     return top_salespeople(_sales(spark, data_dir))
 
 
 def revenue_per_unit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region revenue divided by region units, as a ratio of sums."""
     return revenue_per_unit(_sales(spark, data_dir))
 
 
 def top_salesperson_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-selling salesperson of each region (ties: smallest name)."""
     return top_salesperson_by_region(_sales(spark, data_dir))
 
 
 def running_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of one year and its running total in calendar order (year=2024)."""
     return running_revenue(_sales(spark, data_dir))
 
 
 def bottom_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k (year, month) pairs with the lowest revenue (k=3)."""
     return bottom_months(_sales(spark, data_dir))
 
 
 def categories_above_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories whose revenue is above the plain mean of category totals."""
     return categories_above_average(_sales(spark, data_dir))
 
 
 def revenue_year_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per region with the chosen years as columns (0 when absent) (years=(2023, 2024))."""
     return revenue_year_pivot(_sales(spark, data_dir))
 
 
 def revenue_category_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per salesperson with the chosen categories as columns (categories=('Components',
+    'Licenses')).
+    """
     return revenue_category_pivot(_sales(spark, data_dir))
 
 
 def large_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single sales strictly above a revenue threshold, largest first (threshold=5000)."""
     return large_sales(_sales(spark, data_dir))
 
 
 def yearly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per year, ascending."""
     return yearly_totals(_sales(spark, data_dir))
 
 

@@ -400,72 +400,94 @@ def _p(spark, d):
 
 
 def revenue_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of orders with one status per buyer name, highest first (status='completed')."""
     return revenue_by_customer(_o(spark, data_dir), _b(spark, data_dir))
 
 
 def order_count_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders with one status per buyer name (status='completed')."""
     return order_count_by_customer(_o(spark, data_dir), _b(spark, data_dir))
 
 
 def order_statuses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's id and status as stored."""
     return order_statuses(_o(spark, data_dir))
 
 
 def orders_with_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders whose status equals the value exactly (status='completed')."""
     return orders_with_status(_o(spark, data_dir))
 
 
 def customers_over_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer names whose total ordered quantity is strictly above a threshold (threshold=5)."""
     return customers_over_quantity(_o(spark, data_dir), _b(spark, data_dir))
 
 
 def customers_without_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of distinct buyer rows whose country is null."""
     return customers_without_country(_b(spark, data_dir))
 
 
 def active_orders_in_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed or pending orders of buyers in one country, with buyer details
+    (country='Kelmar', statuses=('completed', 'pending')).
+    """
     return active_orders_in_country(_o(spark, data_dir), _b(spark, data_dir))
 
 
 def products_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose name contains the text, ignoring ASCII letter case only (text='Monitor')."""
     return products_matching(_p(spark, data_dir))
 
 
 def order_product_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the name of its product; unknown products drop out."""
     return order_product_names(_o(spark, data_dir), _p(spark, data_dir))
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k buyer ids with the highest spend over all statuses (k=3)."""
     return top_customers(_o(spark, data_dir))
 
 
 def quantity_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered per product category (null category is one group)."""
     return quantity_by_category(_o(spark, data_dir), _p(spark, data_dir))
 
 
 def customers_in_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyer rows whose country equals the text exactly (country='Kelmar')."""
     return customers_in_country(_b(spark, data_dir))
 
 
 def order_totals_above_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line totals strictly above a threshold, one row per distinct order (threshold=100)."""
     return order_totals_above(_o(spark, data_dir))
 
 
 def unique_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct buyer ids among the orders."""
     return unique_buyers(_o(spark, data_dir))
 
 
 def orders_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One page of distinct orders by descending id, after skipping ``offset`` (limit=5,
+    offset=10).
+    """
     return orders_page(_o(spark, data_dir))
 
 
 def cross_join_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a join without a condition counts per buyer name (status='completed')."""
     return cross_join_counts(_o(spark, data_dir), _b(spark, data_dir))
 
 
 def order_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct order with buyer and product details and its line total."""
     return order_details(_o(spark, data_dir), _b(spark, data_dir), _p(spark, data_dir))
 
 
 def unique_buyers_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyer ids per calendar month (HyperLogLog++) (rsd=0.01)."""
     return unique_buyers_approx(_o(spark, data_dir))
