@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.llm import decontamination, pieces, toxicity
+from veritab.llm import decontamination, pieces, secrets, toxicity, url_filter
 
 #: A document is called toxic from this probability on.
 TOXIC_FROM = 0.3
@@ -67,3 +67,30 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     decode = pieces.decoder(spark, piece_model_file())
     return docs.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
                        decode("piece_ids").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+#: Verdicts on whole hosts and parts of them.
+HOST_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+              ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: host rules first, then URL patterns."""
+    rules = [url_filter.host_rule(*x) for x in HOST_RULES] + [url_filter.pattern_rule(*x) for x in url_filter.DEFAULT_PATTERNS]
+    return url_filter.with_verdict(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials: counts of the known kinds and all places."""
+    found = secrets.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda x: x["rank"] < len(secrets.KNOWN))
+    counts = [number(kind) for kind in secrets.KNOWN]
+    return found.select("doc_id", *counts, _text_sha256(places(known)).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
