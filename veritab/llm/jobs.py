@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.llm import decontamination, pieces, secrets, toxicity, url_filter
+from veritab.llm import decontamination, near_duplicates, pieces, secrets, toxicity, url_filter
 
 #: A document is called toxic from this probability on.
 TOXIC_FROM = 0.3
@@ -94,3 +94,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda x: x["rank"] < len(secrets.KNOWN))
     counts = [number(kind) for kind in secrets.KNOWN]
     return found.select("doc_id", *counts, _text_sha256(places(known)).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document; a document without words is its own."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    classes = near_duplicates.near_duplicate_classes(docs).withColumnRenamed("id", "doc_id").distinct()
+    return docs.select("doc_id").join(classes, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
