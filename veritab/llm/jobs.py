@@ -32,8 +32,7 @@ def _text_sha256(text: Column) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model of the labelled documents outside fold 2 of 4, which stays for testing."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(_fold("doc_id", 4) != 2), "doc_id")
-    return toxicity.fit(labelled)
+    return toxicity.fit(docs.select("doc_id", "text"), labels.select("doc_id", "toxic").where(_fold("doc_id", 4) != 2))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

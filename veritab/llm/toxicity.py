@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from veritab.llm.texts import WORD_BYTES, slices, split_words, sums_by_run
 
 DISCOUNT = 0.75
-#: Everything but the words that WORD_BYTES leaves, as a Java pattern.
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -97,21 +95,38 @@ def _pair_counts(labelled: DataFrame) -> DataFrame:
     """history, word, ordinary, toxic: in how many documents of each class a word followed another.
 
     An expression counts once per document, so one text that repeats itself
-    doesn't pass for common use.
+    doesn't pass for common use.  Each task adds up what it has read first.
     """
-    folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(folded, NOT_WORD), lambda w: w != "")
-    return (labelled.select("toxic", words.alias("words"))
-            .select("toxic", F.explode(F.array_distinct(F.arrays_zip(
-                F.concat(F.array(F.lit("")), "words").alias("history"), F.col("words").alias("word")))).alias("pair"))
-            .select("toxic", "pair.history", "pair.word").where("word is not null")
-            .groupBy("history", "word")
-            .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")))
-
-
-def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_000,
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in slices(batch["text"]):
+                toxic = batch["toxic"].slice(at, len(texts)).to_numpy(zero_copy_only=False).astype(bool)
+                at += len(texts)
+                words, counts = split_words(texts, WORD_BYTES)
+                coded = words.dictionary_encode()
+                word, kinds = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(coded.dictionary)
+                history = np.append(kinds, word)[:len(word)]
+                history[(np.cumsum(counts) - counts)[counts > 0]] = kinds
+                pair, which = np.unique(history * (kinds + 1) + word, return_inverse=True)
+                doc = np.repeat(np.arange(len(texts)), counts)
+                once = np.unique(doc * len(pair) + which)
+                is_toxic = toxic[once // max(len(pair), 1)]
+                seen = [np.bincount((once % max(len(pair), 1))[x], minlength=len(pair)) for x in (~is_toxic, is_toxic)]
+                names = pa.concat_arrays([coded.dictionary, pa.array([""])])
+                yield pa.record_batch([names.take(pa.array(pair // (kinds + 1))), names.take(pa.array(pair % (kinds + 1))),
+                                       *map(pa.array, seen)], ["history", "word", "ordinary", "toxic"])
+
+    return (labelled.select("text", "toxic").mapInArrow(count, "history string, word string, ordinary long, toxic long")
+            .groupBy("history", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_words: int = 100_000,
         max_pairs: int = 200_000, least_count: int = 10) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0/1); rows with a null text or label are left out.
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
+
+    Rows with a null id, text or label are left out; a document labelled twice
+    is toxic if either label says so.
 
     ``max_documents`` bounds the labelled documents used, taken by a hash of
     their id; ``max_words`` and ``max_pairs`` bound the model to the most
@@ -120,11 +135,13 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_0
     the documents feed the counts, the rest the logistic curve.  With no
     labelled documents of a class, every text scores 0.
     """
-    spark = labelled.sparkSession
-    usable = labelled.where("doc_id is not null and text is not null and toxic in (0, 1)").select(
-        "doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
-    chosen = usable.select("doc_id", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "doc_id").limit(max_documents)
-    sample = usable.join(chosen, "doc_id").withColumn("fitting", F.pmod("draw", F.lit(5)) == 0)
+    spark = docs.sparkSession
+    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
+              .agg(F.max("toxic").cast("long").alias("toxic")).withColumn("draw", F.xxhash64("doc_id"))
+              .orderBy("draw", "doc_id").limit(max_documents))
+    # At most max_documents ids: sent to every task, so that no text is shuffled.
+    sample = (docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
+              .select("text", "toxic", (F.pmod("draw", F.lit(5)) == 0).alias("fitting")))
 
     pairs = _pair_counts(sample.where("not fitting")).persist()
     try:
