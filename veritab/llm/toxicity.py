@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from veritab.llm.texts import WORD_BYTES, slices, split_words, sums_by_run
 
 DISCOUNT = 0.75
+#: Expressions less than this many times as frequent in one class as in the other tell nothing.
+LEAST_RATIO = 4.0
 
 
 @dataclass(frozen=True)
@@ -81,14 +83,17 @@ def _discounted(counts: np.ndarray, size: np.ndarray, share: np.ndarray, least_c
 
     The discount is dealt out by class size, so what is as common in both
     classes scores alike.  An expression is rare if the smaller class neither
-    has nor should have it ``least_count`` times.
+    has nor should have it ``least_count`` times.  One whose frequencies differ
+    by less than LEAST_RATIO is taken as equally common too: it tells the
+    language or subject of a text rather than its tone.
     """
     both = counts.sum(axis=0)
     small = int(np.argmin(share[:, 0]))
     rare = np.maximum(counts[small], both * share[small]) < least_count
     own = np.maximum(counts - DISCOUNT * share, 0) / np.maximum(size, 1)
     pooled = np.maximum(both - DISCOUNT, 0) / np.maximum(size.sum(axis=0), 1)
-    return np.where(rare, pooled, own)
+    alike = np.abs(np.diff(np.log(own + 1e-12), axis=0))[0] < np.log(LEAST_RATIO)
+    return np.where(rare | alike, pooled, own)
 
 
 def _pair_counts(labelled: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def _pair_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("history", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_words: int = 100_000,
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_words: int = 100_000,
         max_pairs: int = 200_000, least_count: int = 10) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
 
