@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.llm import decontamination, near_duplicates, pieces, secrets, toxicity, url_filter
+from veritab.llm import decontamination, near_duplicates, neighbours, pieces, repeated_passages, secret_scan, toxicity, url_filter
 
 #: A document is called toxic from this probability on.
 TOXIC_FROM = 0.3
@@ -82,7 +82,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts of the known kinds and all places."""
-    found = secrets.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = secret_scan.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
@@ -90,8 +90,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    known = F.filter("secrets", lambda x: x["rank"] < len(secrets.KNOWN))
-    counts = [number(kind) for kind in secrets.KNOWN]
+    known = F.filter("secrets", lambda x: x["rank"] < len(secret_scan.KNOWN))
+    counts = [number(kind) for kind in secret_scan.KNOWN]
     return found.select("doc_id", *counts, _text_sha256(places(known)).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
 
 
@@ -101,3 +101,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = near_duplicates.near_duplicate_classes(docs).withColumnRenamed("id", "doc_id").distinct()
     return docs.select("doc_id").join(classes, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every vector whose id is divisible by 50."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of what is left."""
+    docs = repeated_passages.with_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
