@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.llm import decontamination, near_duplicates, neighbours, pieces, repeated_passages, secret_scan, toxicity, url_filter
+from veritab.llm import attention_lm, decontamination, near_duplicates, neighbours, pieces, repeated_passages, secret_scan, toxicity, url_filter
 
 #: A document is called toxic from this probability on.
 TOXIC_FROM = 0.3
@@ -114,3 +114,9 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                        F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with the attention model; fold 2 of 7 is never learned from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(_fold("doc_id", 7) == 2, F.lit(False)).alias("held_out"))
+    return attention_lm.with_scores(docs, ~F.col("held_out"), piece_model_file())

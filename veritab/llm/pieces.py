@@ -177,7 +177,7 @@ def encoder(spark: SparkSession, model_file: str):
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([table.value.encode(x) for x in slices(texts, 8 << 20)] or [pa.array([], pa.list_(pa.int32()))])
+            yield from map(table.value.encode, slices(texts))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()
 
@@ -188,8 +188,7 @@ def decoder(spark: SparkSession, model_file: str):
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.concat_arrays([table.value.decode(ids.slice(k, 500)) for k in range(0, len(ids), 500)]
-                                   or [pa.array([], pa.string())])
+            yield from (table.value.decode(ids.slice(k, 500)) for k in range(0, len(ids), 500))
 
     return F.arrow_udf(decode, "string").asNondeterministic()
 
