@@ -11,49 +11,49 @@ from veritab.sources.sql import QueryRefused, check_read_only, preview, read_onl
 
 
 @pytest.fixture(scope="module")
-def sales_views(spark):
-    # Made-up sales rows: two regions, one seller each, months as names.
-    rows = [(1, "North", "Ann", "Jan", 10000.0), (2, "North", "Ann", "Feb", 10000.0),
-            (3, "South", "Bob", "Jan", 20000.0), (4, "South", "Bob", "Feb", 6500.0)]
-    spark.createDataFrame(rows, "sale_id long, region string, salesperson string, "
-                                "month string, revenue double").createOrReplaceTempView("t_sales")
-    return "t_sales"
+def trip_views(spark):
+    # Made-up boat trips: two piers with unequal numbers of trips.
+    rows = [(7, "Harbour", "Mira", "spring", 120.5), (8, "Harbour", "Mira", "summer", 310.25),
+            (9, "Harbour", "Mira", "summer", 95.25), (10, "Lagoon", "Tove", "autumn", 871.0)]
+    spark.createDataFrame(rows, "trip_id long, pier string, guide string, "
+                                "season string, fee double").createOrReplaceTempView("t_trips")
+    return "t_trips"
 
 
-EXPECTED = "SELECT region, SUM(revenue) AS total_revenue FROM t_sales GROUP BY region"
+EXPECTED = "SELECT pier, SUM(fee) AS fees FROM t_trips GROUP BY pier"
 
 
 def grade(spark, candidate, expected=EXPECTED):
     return qp.grade_pairs(spark, [(1, "f", candidate, expected)]).collect()[0]
 
 
-def test_exact_answer_scores_high(spark, sales_views):
-    r = grade(spark, "SELECT region, SUM(revenue) AS total_revenue FROM t_sales GROUP BY 1")
+def test_exact_answer_scores_high(spark, trip_views):
+    r = grade(spark, "SELECT pier, SUM(fee) AS fees FROM t_trips GROUP BY 1")
     assert r.strict_score == 0.99 and r.graded_score == 0.99 and r.equal
 
 
-def test_reordered_columns_and_int_vs_float(spark, sales_views):
-    r = grade(spark, "SELECT CAST(SUM(revenue) AS BIGINT) AS Total_Revenue , region "
-                     "FROM t_sales GROUP BY region")
+def test_reordered_columns_and_int_vs_float(spark, trip_views):
+    r = grade(spark, "SELECT CAST(SUM(fee) AS BIGINT) AS Fees , pier "
+                     "FROM t_trips GROUP BY pier")
     assert r.equal and r.strict_score == 0.99
 
 
-def test_one_surplus_column(spark, sales_views):
-    r = grade(spark, "SELECT region, salesperson, SUM(revenue) AS total_revenue "
-                     "FROM t_sales GROUP BY region, salesperson")
+def test_one_surplus_column(spark, trip_views):
+    r = grade(spark, "SELECT pier, guide, SUM(fee) AS fees "
+                     "FROM t_trips GROUP BY pier, guide")
     assert r.match and r.extra_columns == 1 and r.graded_score == 0.87
     assert r.strict_score == 0.01
 
 
-def test_two_surplus_columns(spark, sales_views):
-    r = grade(spark, "SELECT region, salesperson, 1 AS k, SUM(revenue) AS total_revenue "
-                     "FROM t_sales GROUP BY region, salesperson")
+def test_two_surplus_columns(spark, trip_views):
+    r = grade(spark, "SELECT pier, guide, 1 AS k, SUM(fee) AS fees "
+                     "FROM t_trips GROUP BY pier, guide")
     assert r.graded_score == 0.74
 
 
-def test_half_overlap(spark, sales_views):
-    r = grade(spark, "SELECT region, SUM(revenue) AS total_revenue FROM t_sales "
-                     "WHERE region = 'North' GROUP BY region")
+def test_half_overlap(spark, trip_views):
+    r = grade(spark, "SELECT pier, SUM(fee) AS fees FROM t_trips "
+                     "WHERE pier = 'Harbour' GROUP BY pier")
     assert r.overlap == 0.5 and r.graded_score == 0.4 and r.strict_score == 0.5
 
 
@@ -63,19 +63,19 @@ def test_low_overlap(spark):
     assert r.overlap == 0.2 and r.graded_score == 0.2
 
 
-def test_missing_column_and_failures(spark, sales_views):
-    assert grade(spark, "SELECT region FROM t_sales").graded_score == 0.01
+def test_missing_column_and_failures(spark, trip_views):
+    assert grade(spark, "SELECT pier FROM t_trips").graded_score == 0.01
     r = grade(spark, "   ")
     assert r.error_class == "REFUSED" and r.strict_score == 0.01 and r.got_rows is None
-    r = grade(spark, "SELECT nope FROM t_sales")
+    r = grade(spark, "SELECT nope FROM t_trips")
     assert r.error_class == "UNRESOLVED_COLUMN" and not r.got_exists
-    r = grade(spark, "SELECT region country region FROM t_sales")
+    r = grade(spark, "SELECT pier country pier FROM t_trips")
     assert r.error_class == "PARSE_SYNTAX_ERROR"
 
 
-def test_empty_candidate_with_rows_expected(spark, sales_views):
-    r = grade(spark, "SELECT region, SUM(revenue) AS total_revenue FROM t_sales "
-                     "WHERE 1 = 0 GROUP BY region")
+def test_empty_candidate_with_rows_expected(spark, trip_views):
+    r = grade(spark, "SELECT pier, SUM(fee) AS fees FROM t_trips "
+                     "WHERE 1 = 0 GROUP BY pier")
     assert r.strict_score == 0.01 and r.overlap == 0.0
 
 
@@ -107,14 +107,14 @@ def test_runtime_failure_is_isolated(spark):
     assert out[1].equal
 
 
-def test_writes_and_second_statements_refused(spark, sales_views):
-    for text in ["WITH x AS (SELECT 1) INSERT INTO t_sales SELECT * FROM t_sales",
-                 "SELECT 1 AS n; DROP TABLE t_sales", "DROP VIEW t_sales",
+def test_writes_and_second_statements_refused(spark, trip_views):
+    for text in ["WITH x AS (SELECT 1) INSERT INTO t_trips SELECT * FROM t_trips",
+                 "SELECT 1 AS n; DROP TABLE t_trips", "DROP VIEW t_trips",
                  "VALUES (1)"]:
         with pytest.raises(Exception):
             check_read_only(spark, text)
-    assert spark.table("t_sales").count() == 4
-    check_read_only(spark, "SELECT region FROM t_sales; -- trailing comment")
+    assert spark.table("t_trips").count() == 4
+    check_read_only(spark, "SELECT pier FROM t_trips; -- trailing comment")
     with pytest.raises(QueryRefused):
         check_read_only(spark, None)
 

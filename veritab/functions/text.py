@@ -55,13 +55,13 @@ def whole_value(c) -> Column:
     """The integer value of a numeral whose value is whole, else null.
 
     Pure digit strings convert exactly; numerals with a fraction or an
-    exponent ('3.0', '4e0') convert through their double value.
+    exponent ('3.0', '4e0') convert through an exact decimal.
     """
     c = _c(c)
-    d = numeral_value(c)
+    d = F.when(numeral_value(c).isNotNull(), c.try_cast("decimal(38,18)"))
     return (
         F.when(c.rlike(INTEGER_NUMERAL), c.try_cast("bigint"))
-        .when((d % 1 == 0) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
+        .when(d % 1 == 0, d.try_cast("bigint"))
     )
 
 

@@ -199,13 +199,13 @@ LIMIT 3
 def categories_above_average(s: DataFrame) -> DataFrame:
     """Categories whose revenue is above the plain mean of category totals.
 
-    The mean is a scalar subquery over the per-category totals: Spark runs
-    it as its own small job and filters with the single value, so no join
-    is planned.
+    A total is above the mean if the total times the number of categories is
+    above the sum of all; that compares exact decimals, where a mean would be
+    rounded.  Sum and number are scalar subqueries, so no join is planned.
     """
     per_cat = s.groupBy("product_category").agg(_money_sum("revenue").alias("cat_rev"))
-    bar = per_cat.agg(F.avg("cat_rev")).scalar()
-    return per_cat.filter(F.col("cat_rev") > bar).orderBy(F.desc("cat_rev"), "product_category")
+    everything, number = per_cat.agg(F.sum("cat_rev")).scalar(), per_cat.agg(F.count("*")).scalar()
+    return per_cat.filter(F.col("cat_rev") * number > everything).orderBy(F.desc("cat_rev"), "product_category")
 
 
 CATEGORIES_ABOVE_AVERAGE_SQL = """

@@ -60,7 +60,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_no: int
     stored = _read_if_present(spark, table)
     if stored is None:
         first = merge_events(None, events, limit).withColumn("first_batch", F.lit(batch_no))
-        first.write.partitionBy("first_batch").parquet(table)
+        # Earlier batches without events leave an empty folder behind.
+        first.write.mode("append").partitionBy("first_batch").parquet(table)
         return
     touched = events.select("session_id").distinct()
     homes = stored.select("session_id", "first_batch").join(touched, "session_id", "left_semi")

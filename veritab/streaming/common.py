@@ -24,12 +24,12 @@ from veritab.sources.tables import SCHEMAS
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` read as a stream."""
-    r = (spark.readStream.schema(SCHEMAS[name])
-         .option("pathGlobFilter", f"{name}.parquet"))
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder of part files, read as a stream."""
+    r = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir)
+    # Written as a pattern, the path may name a single file as well as a folder.
+    return r.parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
