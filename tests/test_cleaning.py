@@ -9,8 +9,10 @@ from collections import Counter
 import pytest
 
 from veritab.functions.text import title_case
-from veritab.operators.cleaning import RECIPES, clean
+from veritab.operators.cleaning import RECIPES, Recipe, clean, recipe_from_flags
 from veritab.plans import cleaning as jobs
+from veritab.session import fresh_path
+from veritab.sources.csv_files import RAW_ORDER_SCHEMA, read_orders_csv, write_orders_csv
 
 NUMERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -127,3 +129,41 @@ def test_csv_values_with_line_breaks_and_quotes(spark, tmp_path):
     back = read_csv(spark, str(tmp_path / "out"), df.schema, keep_empty_text=True,
                     multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+# Made-up orders; the first has line breaks, quotes and commas in its texts.
+ODD_ORDERS = [
+    (1, 1, " Ann\nLee", "uk", 'pipe, 5"\r\nlong', "1,200.00", "2", "2024-01-01"),
+    (2, 1, " ", "Fr", "mat\rred", "60", "x", None),
+    (2, 1, " ", "Fr", "mat\rred", "60", "x", None),
+    (3, 1, "Bo", None, "cup", "9.50", "3.0", "2024-01-03"),
+]
+
+
+@pytest.fixture
+def odd_orders(spark):
+    return spark.createDataFrame(ODD_ORDERS, RAW_ORDER_SCHEMA)
+
+
+def test_line_breaks_survive_csv_folders(spark, odd_orders):
+    path = fresh_path(spark, "odd-orders")
+    write_orders_csv(odd_orders, path)
+    assert Counter(map(tuple, read_orders_csv(spark, path).collect())) == Counter(
+        tuple(None if v == "" else v for v in r) for r in ODD_ORDERS)
+    cleaned = jobs.clean_to_csv(spark, odd_orders, "guest_upper", fresh_path(spark, "odd-clean"))
+    assert {r["product"] for r in cleaned.collect()} == {r[4] for r in ODD_ORDERS}
+
+
+def test_own_recipes_follow_their_flags(spark, odd_orders):
+    rows = jobs.clean_by_own_recipes(odd_orders).select("recipe", "order_id", "customer_name", "country", "price", "quantity").collect()
+    assert Counter(map(tuple, rows)) == Counter([
+        ("ledger", 1, "Ann\nLee", "uk", 1200.0, 2), ("ledger", 2, "GUEST", "fr", 60.0, 0), ("ledger", 2, "GUEST", "fr", 60.0, 0),
+        ("strict", 1, "Ann\nLee", "UK", 1200.0, 2),
+        ("plain", 1, "Ann\nLee", "uk", 1200.0, 2), ("plain", 2, "", "Fr", 60.0, None), ("plain", 3, "Bo", None, 9.5, 3)])
+    with pytest.raises(ValueError):
+        recipe_from_flags("r", "no_such_flag")
+
+
+def test_recipe_counts_by_its_fields_not_its_name(spark, odd_orders):
+    rows = clean(odd_orders, Recipe("standard", "keep", None, "null", "upper")).collect()
+    assert {r.country for r in rows} == {"UK", "FR", None} and len(rows) == 3

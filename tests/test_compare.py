@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from veritab.operators.compare import normalize_result, tables_equal
+from veritab.operators.compare import normalize_result, result_difference, tables_equal
 from veritab.plans import query_pairs as qp
 from veritab.sources.sql import QueryRefused, check_read_only, preview, read_only_sql
 
+from conftest import duck_rows, rows_of
+
 
 @pytest.fixture(scope="module")
 def trip_views(spark):
@@ -184,3 +186,37 @@ def test_dataframe_comparisons(spark):
     assert qp.score_strict(want, want).first().score == 0.99
     assert qp.score_graded(extra, want).first().score == 0.87
     assert qp.score_strict(None, want).first().score == 0.01
+
+
+JOINED = "SELECT * FROM t_trips a JOIN t_trips b ON a.pier = b.pier"
+
+
+def test_results_may_repeat_column_names(spark, trip_views):
+    assert grade(spark, JOINED, JOINED).strict_score == 0.99
+    shown = preview(read_only_sql(spark, JOINED), 3)
+    assert shown.columns.count("pier") == 2 and [r["row_count"] for r in shown.collect()] == [10] * 3
+
+
+def test_difference_counts_copies_of_both_results(spark, trip_views):
+    twice = spark.sql(JOINED + " AND a.trip_id = 7")
+    all_rows = spark.sql(JOINED)
+    assert result_difference(all_rows, all_rows).isEmpty()
+    rows = result_difference(twice.union(twice), all_rows).collect()
+    assert sorted({(r.got_copies, r.want_copies) for r in rows}) == [(0, 1), (2, 1)]
+    assert "pier_2" in rows[0].asDict()
+
+
+def test_joined_result_diff_equals_sql(spark, tiny):
+    got = rows_of(qp.joined_result_diff_job(spark, tiny))
+    assert got == duck_rows(tiny, qp.JOINED_RESULT_DIFF_SQL, ["shop_orders", "buyers"])
+
+
+def test_large_totals_a_cent_apart_differ(spark):
+    def total(x):
+        return spark.sql(f"SELECT {x} AS total")
+    assert not tables_equal(total("90071992547409.93BD"), total("90071992547409.94BD"))
+    for same in ("1.50BD", "1.5D", "'1.5'", "' 1.50'", "CAST(1.5 AS DECIMAL(38,20))"):
+        assert tables_equal(total(same), total("1.5BD")), same
+    for same in ("0BD", "-0.0D", "'0.0'"):
+        assert tables_equal(total(same), total("0")), same
+    assert tables_equal(total("1e25D"), total("CAST('10000000000000000000000000' AS DECIMAL(38,0))"))

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+from veritab.operators.submissions import parse_payloads, submission_rows
 from veritab.plans import grading
 from test_cleaning import py_clean, py_title
 
@@ -190,3 +191,14 @@ def test_unknown_recipe_has_no_expected_rows(spark, sf):
     raw = spark.read.parquet(f"{sf}/raw_orders.parquet")
     out = grade_submissions(subs, raw).collect()
     assert all(r.want_rows == 0 and r.score == 0.01 for r in out)
+
+
+def test_stray_quotes_are_ordinary_characters(spark):
+    # Made-up submission: inch marks, doubled quotes, and commas and line breaks inside quotes.
+    payload = ('order_id,product,price\n1,5" pipe,3\n2,6" pipe, 7" pipe\n3,"a ""b"", c\nd",4\n'
+               '4,"x"y,5\n5,"open,6\n6,"",""\n')
+    subs = spark.createDataFrame([(1, payload)], "submission_id long, payload string")
+    rows = submission_rows(parse_payloads(subs)).orderBy("line_no").collect()
+    assert [(r.order_id, r["product"], r.price) for r in rows] == [
+        ("1", '5" pipe', "3"), ("2", '6" pipe', ' 7" pipe'), ("3", 'a "b", c\nd', "4"),
+        ("4", "xy", "5"), ("5", '"open', "6"), ("6", None, None)]

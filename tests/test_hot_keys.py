@@ -8,6 +8,8 @@ from veritab.operators.attempts import attempt_progress, session_summary
 from veritab.operators.constraints import foreign_key_violations
 from veritab.plans import shop
 from veritab.plans import query_pairs as qp
+from veritab.plans.sales import read_partitioned_by_year, write_partitioned_by_year
+from veritab.session import fresh_path
 
 
 def test_attempts_with_one_huge_session(spark):
@@ -59,3 +61,18 @@ def test_suite_larger_than_one_chunk(spark):
     out = {r.pair_id: r for r in qp.grade_pairs(spark, pairs, chunk=32).collect()}
     assert len(out) == 70
     assert out[0].strict_score == 0.01 and out[5].overlap == 0.5 and out[5].graded_score == 0.4
+
+
+def test_a_heavy_year_is_written_by_several_tasks(spark):
+    # Made-up facts of a single year.
+    facts = spark.range(200_000).selectExpr(
+        "id AS sale_id", "uuid() AS region", "'s' AS salesperson", "'c' AS product_category",
+        "CAST(1 AS DECIMAL(18,2)) AS revenue", "1L AS units_sold", "1L AS sale_month", "2024L AS sale_year")
+    path = fresh_path(spark, "heavy-year")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_partitioned_by_year(facts, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stored = read_partitioned_by_year(spark, path)
+    assert stored.count() == 200_000 and len(stored.inputFiles()) > 2

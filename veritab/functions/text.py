@@ -29,6 +29,8 @@ WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
 # (or a bare fraction), optional exponent.
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+# Numerals that decimal(38,18) holds without rounding.
+EXACT_NUMERAL = r"^[+-]?[0-9]{1,20}(\.[0-9]{0,18})?$"
 
 
 def _c(c) -> Column:
@@ -87,19 +89,42 @@ def canonical_number_text(c) -> Column:
 
 
 def number_text(c, data_type) -> Column:
-    """Canonical text of a numeric column's value (see canonical_number_text)."""
+    """Canonical text of a numeric column's value: equal numbers of any type get equal text.
+
+    Decimals keep all their digits, so totals one cent apart differ at any size.
+    """
     c = _c(c)
     name = data_type.simpleString()
     if name in ("tinyint", "smallint", "int", "bigint"):
         return c.cast("string")
     if name.startswith("decimal"):
-        whole = c == F.floor(c)
-        return F.when(whole, F.floor(c).cast("decimal(38,0)").cast("string")).otherwise(
-            c.cast("double").cast("string"))
-    d = c.cast("double")
-    whole = d % 1 == 0
-    return F.when(whole, F.coalesce(d.try_cast("decimal(38,0)").cast("string"),
-                                    d.cast("string"))).otherwise(d.cast("string"))
+        return _digits(c)
+    return _double_digits(c.cast("double"))
+
+
+def numeral_digits(c) -> Column:
+    """The text that ``number_text`` gives a number equal to this numeral, else null.
+
+    Numerals of up to 20 digits before and 18 after the point are exact,
+    others have the precision of a double.
+    """
+    c = _c(c)
+    return F.when(c.rlike(NUMERAL), F.when(c.rlike(EXACT_NUMERAL), _digits(c.try_cast("decimal(38,18)")))
+                  .otherwise(_double_digits(c.try_cast("double"))))
+
+
+def _digits(c: Column) -> Column:
+    """All digits of a decimal, without trailing zeros."""
+    return F.call_function("format_number", c, F.lit("0." + "#" * 38))
+
+
+def _double_digits(d: Column) -> Column:
+    """The shortest digits that give the double back, as ``_digits`` writes them.
+
+    Values that no decimal type holds keep the double's own text.
+    """
+    exact = [d.try_cast(f"decimal(38,{scale})") for scale in (0, 18, 38)]
+    return F.coalesce(*[F.when(e.cast("double") == d, _digits(e)) for e in exact], d.cast("string"))
 
 
 def title_case(c) -> Column:

@@ -12,6 +12,7 @@ become equal after cleaning are all kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ class Recipe:
     name_rule: 'drop' (drop blank names), 'guest' (name them GUEST) or 'keep'.
     min_price: the price floor, or None.
     quantity_rule: 'null' (bad becomes null), 'zero' (bad becomes 0) or 'drop'.
-    country_case: 'title', 'upper' or 'lower'.
+    country_case: 'title', 'upper', 'lower' or 'keep' (as typed).
+    keep_repeats: whether rows equal in every column all stay.
     """
 
     name: str
@@ -100,6 +102,7 @@ class Recipe:
     min_price: float | None
     quantity_rule: str
     country_case: str
+    keep_repeats: bool = False
 
 
 RECIPES: dict[str, Recipe] = {
@@ -114,70 +117,80 @@ RECIPES: dict[str, Recipe] = {
 }
 
 
-def _recipes_with(**rule) -> list[str]:
-    return [r.name for r in RECIPES.values()
-            if all(getattr(r, k) == v for k, v in rule.items())]
+# Flags from which recipes are put together, and what each one sets.
+FLAGS = {
+    "drop_dup": {"keep_repeats": False},
+    "fill_null_guest": {"name_rule": "guest"},
+    "drop_null_name": {"name_rule": "drop"},
+    "filter_price_50": {"min_price": 50.0},
+    "type_fix": {"quantity_rule": "null"},
+    "type_fix_fill_0": {"quantity_rule": "zero"},
+    "drop_null_quantity": {"quantity_rule": "drop"},
+    "title_country": {"country_case": "title"},
+    "upper_country": {"country_case": "upper"},
+    "lower_country": {"country_case": "lower"},
+}
+
+
+def recipe_from_flags(name: str, *flags: str) -> Recipe:
+    """A recipe of one's own from any set of FLAGS, in any order.
+
+    Without a flag for it, repeats and blank names stay, there is no price
+    floor, bad quantities become null and countries stay as typed.  Of two
+    flags for the same step, the one further down in FLAGS counts.
+    """
+    unknown = set(flags) - set(FLAGS)
+    if unknown:
+        raise ValueError(f"unknown flags {sorted(unknown)}; known: {', '.join(FLAGS)}")
+    rules = {"name_rule": "keep", "min_price": None, "quantity_rule": "null", "country_case": "keep", "keep_repeats": True}
+    for flag, rule in FLAGS.items():
+        if flag in flags:
+            rules |= rule
+    return Recipe(name, **rules)
+
+
+def _follow(df: DataFrame, recipe: Recipe) -> DataFrame:
+    """All steps of a recipe after the removal of repeats."""
+    out = strip_text(df, "customer_name")
+    if recipe.name_rule == "drop":
+        out = drop_blank(out, "customer_name")
+    elif recipe.name_rule == "guest":
+        out = fill_blank(out, "customer_name")
+    out = parse_amount(out, "price")
+    if recipe.min_price is not None:
+        out = filter_min(out, "price", recipe.min_price)
+    quantity = {"null": parse_int, "zero": parse_int_or_default, "drop": drop_invalid_int}
+    out = quantity[recipe.quantity_rule](out, "quantity")
+    cases = {"title": title_case_col, "upper": upper_case, "lower": lower_case}
+    return out if recipe.country_case == "keep" else cases[recipe.country_case](out, "country")
 
 
 def clean_by_recipe(df: DataFrame, recipe_col: str = "recipe") -> DataFrame:
-    """Clean rows whose recipe is named in a column, in one projection.
+    """Clean rows whose recipe is named in a column.
 
-    Each rule is a CASE on the recipe name, so rows of different recipes
-    flow through the same scan and filter; with a literal recipe Catalyst
-    folds the CASEs away.  Rows naming no known recipe are dropped.  Input
-    rows must already be free of exact repeats.
+    Rows naming none of RECIPES are dropped.  Input rows must already be free
+    of exact repeats.
     """
-    recipe = F.col(recipe_col)
-    name = strip("customer_name")
-    drop_names = recipe.isin(_recipes_with(name_rule="drop"))
-    guest_names = recipe.isin(_recipes_with(name_rule="guest"))
-    price = numeral_value(strip(F.regexp_replace(F.col("price"), ",", "")))
-    floor = F.lit(None).cast("double")
-    for r in RECIPES.values():
-        if r.min_price is not None:
-            floor = F.when(recipe == r.name, F.lit(r.min_price)).otherwise(floor)
-    qty = whole_value(strip("quantity")).cast("bigint")
-    zero_qty = recipe.isin(_recipes_with(quantity_rule="zero"))
-    drop_qty = recipe.isin(_recipes_with(quantity_rule="drop"))
-    country = strip("country")
-    cased = (
-        F.when(recipe.isin(_recipes_with(country_case="upper")), F.upper(country))
-        .when(recipe.isin(_recipes_with(country_case="lower")), F.lower(country))
-        .otherwise(title_case(country))
-    )
-    keep = (
-        recipe.isin(*RECIPES)
-        & (~drop_names | (name.isNotNull() & (name != "")))
-        & (floor.isNull() | (price >= floor))
-        & (~drop_qty | qty.isNotNull())
-    )
-    return df.filter(keep).select(
-        "order_id", "batch_id",
-        F.when(guest_names, F.coalesce(F.nullif(name, F.lit("")), F.lit("GUEST")))
-        .otherwise(name).alias("customer_name"),
-        cased.alias("country"),
-        "product",
-        price.alias("price"),
-        F.when(zero_qty, F.coalesce(qty, F.lit(0).cast("bigint"))).otherwise(qty).alias("quantity"),
-        "order_date",
-        recipe.alias(recipe_col),
-    )
+    rows = df.select(*CLEAN_COLUMNS, recipe_col)
+    parts = [_follow(rows.filter(F.col(recipe_col) == r.name), r) for r in RECIPES.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def clean(df: DataFrame, recipe: Recipe | str, dedupe: bool = True) -> DataFrame:
-    """Apply a recipe to raw orders (every non-id column text).
+    """Apply a recipe, or the one of RECIPES with this name, to raw orders
+    (every non-id column text).
 
     ``dedupe=False`` skips the repeat removal for input that is already
     free of exact repeats.
     """
-    name = recipe if isinstance(recipe, str) else recipe.name
-    if name not in RECIPES:
-        raise ValueError(f"unknown recipe {name!r}; known: {', '.join(RECIPES)}")
+    if isinstance(recipe, str):
+        if recipe not in RECIPES:
+            raise ValueError(f"unknown recipe {recipe!r}; known: {', '.join(RECIPES)}")
+        recipe = RECIPES[recipe]
     out = df.select(*CLEAN_COLUMNS)
-    if dedupe:
+    if dedupe and not recipe.keep_repeats:
         out = drop_exact_duplicates(out)
-    tagged = out.withColumn("_recipe", F.lit(name))
-    return clean_by_recipe(tagged, "_recipe").select(*CLEAN_COLUMNS)
+    return _follow(out, recipe)
 
 
 # Named recipe presets.

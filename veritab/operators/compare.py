@@ -18,24 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veritab.functions.text import canonical_number_text, number_text, strip
+from veritab.functions.text import canonical_number_text, number_text, numeral_digits, strip
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
 
 def normalized_names(columns) -> list[str]:
-    """Trimmed, lower-cased names; a repeated name gets '.1', '.2' … by position."""
-    seen: dict[str, int] = {}
-    out = []
-    for c in columns:
-        n = c.strip().lower()
-        k = seen.get(n, 0)
-        seen[n] = k + 1
-        out.append(n if k == 0 else f"{n}.{k}")
+    """Trimmed, lower-cased names; a repeated name gets the first free '.1', '.2' …"""
+    tidy = [c.strip().lower() for c in columns]
+    out: list[str] = []
+    for n in tidy:
+        name, k = n, 0
+        while name in out or (k and name in tidy):
+            k += 1
+            name = f"{n}.{k}"
+        out.append(name)
     return out
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def with_normalized_names(df: DataFrame) -> DataFrame:
+    """The same columns under distinct tidy names, given by position."""
+    return df.toDF(*normalized_names(df.columns))
+
+
 def _text_value(c: Column) -> Column:
     """Text that spells a numeral becomes its canonical number text."""
     return F.coalesce(canonical_number_text(strip(c)), c)
@@ -46,14 +56,14 @@ def normalize_result(df: DataFrame) -> DataFrame:
 
     Non-text columns and text that is not a plain numeral are unchanged.
     """
-    names = normalized_names(df.columns)
+    named = with_normalized_names(df)
     cols = []
-    for f, n in zip(df.schema.fields, names):
-        c = F.col(f"`{f.name}`")
+    for f in named.schema.fields:
+        c = _column(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = _text_value(c)
-        cols.append(c.alias(n))
-    return df.select(*cols)
+            c = _text_value(c).alias(f.name)
+        cols.append(c)
+    return named.select(*cols)
 
 
 def value_key(c: Column, data_type: T.DataType) -> Column:
@@ -61,17 +71,18 @@ def value_key(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, _NUMERIC):
         return number_text(c, data_type)
     if isinstance(data_type, T.StringType):
-        return _text_value(c)
+        return F.coalesce(numeral_digits(strip(c)), c)
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c)
     return c.cast("string")
 
 
 def row_key(df: DataFrame, columns: list[str]) -> Column:
-    """The row as an array of cell keys, in the given (normalised) column order."""
-    by_name = dict(zip(normalized_names(df.columns), df.schema.fields))
-    return F.array(*[value_key(F.col(f"`{by_name[c].name}`"), by_name[c].dataType)
-                     for c in columns])
+    """The row as an array of cell keys, in the given column order.
+
+    ``df`` has normalised names (see ``with_normalized_names``).
+    """
+    return F.array(*[value_key(_column(c), df.schema[c].dataType) for c in columns])
 
 
 @dataclass
@@ -105,16 +116,18 @@ def stacked_rows(sides: list[Side]) -> DataFrame:
     schema = "key bigint, row array<string>, in_got int, in_want int"
     parts = []
     for s in sides:
-        cols = sorted(normalized_names(s.want.columns))
-        parts.append(s.want.select(F.lit(s.key).cast("bigint").alias("key"),
-                                   row_key(s.want, cols).alias("row"),
-                                   F.lit(0).alias("in_got"), F.lit(1).alias("in_want")))
+        want = with_normalized_names(s.want)
+        cols = sorted(want.columns)
+        parts.append(want.select(F.lit(s.key).cast("bigint").alias("key"),
+                                 row_key(want, cols).alias("row"),
+                                 F.lit(0).alias("in_got"), F.lit(1).alias("in_want")))
         if s.got is None:
             continue
         rel, _ = column_relation(s.got, s.want)
-        row = row_key(s.got, cols) if rel in ("same", "superset") \
+        got = with_normalized_names(s.got)
+        row = row_key(got, cols) if rel in ("same", "superset") \
             else F.lit(None).cast("array<string>")
-        parts.append(s.got.select(F.lit(s.key).cast("bigint").alias("key"), row.alias("row"),
+        parts.append(got.select(F.lit(s.key).cast("bigint").alias("key"), row.alias("row"),
                                   F.lit(1).alias("in_got"), F.lit(0).alias("in_want")))
     if not parts:
         return s.want.sparkSession.createDataFrame([], schema)
@@ -148,6 +161,35 @@ def compare_stats(sides: list[Side]) -> DataFrame:
     )
 
 
+def numbered_names(columns) -> list[str]:
+    """The names as they are, with the second of a repeated name called ``name_2`` and so on."""
+    out: list[str] = []
+    for c in columns:
+        name, k = c, 1
+        while name in out or (k > 1 and name in columns):
+            k += 1
+            name = f"{c}_{k}"
+        out.append(name)
+    return out
+
+
+def result_difference(got: DataFrame, want: DataFrame) -> DataFrame:
+    """The distinct rows that two results don't hold equally often, with both counts.
+
+    Columns are matched by position and may repeat a name; the output numbers
+    such names (see ``numbered_names``).  Nulls are equal and text is compared
+    exactly.  One shuffle, with each side's copies counted before it.
+    """
+    if len(got.columns) != len(want.columns):
+        raise ValueError(f"{len(got.columns)} columns against {len(want.columns)}")
+    names = numbered_names(want.columns)
+    sides = [df.toDF(*names).select("*", F.lit(g).alias("got_copies"), F.lit(1 - g).alias("want_copies"))
+             for df, g in ((got, 1), (want, 0))]
+    counted = sides[0].union(sides[1]).groupBy(*[_column(n) for n in names]).agg(
+        F.sum("got_copies").cast("bigint").alias("got_copies"), F.sum("want_copies").cast("bigint").alias("want_copies"))
+    return counted.where("got_copies != want_copies")
+
+
 def tables_equal(got: DataFrame, want: DataFrame) -> bool:
     """True if the column-name sets and the row multisets are equal."""
     rel, _ = column_relation(got, want)

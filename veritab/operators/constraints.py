@@ -5,8 +5,8 @@ primary_key: rows whose key is null or occurs on more than one row (every
 copy counts).  not_null: rows with a null.  foreign_key: rows with a
 non-null value that the parent key does not contain.
 
-Plans: all not-null rules of one table are one fused aggregate over one
-scan.  A primary key is a partial-then-final count per key value.  A
+Plans: all not-null rules of one table are one aggregate over one scan,
+whose single row then becomes a row per rule.  A primary key is a partial-then-final count per key value.  A
 foreign key is first reduced to a count per distinct child value, and only
 those distinct values are anti-joined to the distinct parent keys, so a
 child value held by a large share of the rows (a house account) is one row
@@ -90,20 +90,19 @@ def constraint_report(tables: dict[str, DataFrame], constraints) -> DataFrame:
     for c in constraints:
         if c.kind == "not_null":
             not_null.setdefault(c.table, []).append(c)
-    fused = {
-        t: tables[t].agg(*[F.count_if(F.col(c.column).isNull()).alias(f"nn_{i}")
-                           for i, c in enumerate(cs)])
-        for t, cs in not_null.items()
-    }
-    for order, c in enumerate(constraints):
+    order_of = {c: i for i, c in enumerate(constraints)}
+    for t, cs in not_null.items():
+        counts = tables[t].agg(*[F.count_if(F.col(c.column).isNull()).alias(f"nn_{i}") for i, c in enumerate(cs)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(*_row(c, F.col(f"nn_{i}")), F.lit(order_of[c]).alias("_order")) for i, c in enumerate(cs)]))))
+    for c, order in order_of.items():
         if c.kind == "primary_key":
             part = primary_key_violations(tables[c.table], c.column).select(*_row(c, F.col("v")))
         elif c.kind == "foreign_key":
             part = foreign_key_violations(tables[c.table], c.column, tables[c.parent_table],
                                           c.parent_column).select(*_row(c, F.col("v")))
         else:
-            i = not_null[c.table].index(c)
-            part = fused[c.table].select(*_row(c, F.col(f"nn_{i}")))
+            continue
         parts.append(part.withColumn("_order", F.lit(order)))
     out = parts[0]
     for p in parts[1:]:

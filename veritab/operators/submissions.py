@@ -39,12 +39,15 @@ ORDER_COLUMNS = ("order_id", "customer_name", "country", "product", "price", "qu
 # Field texts read as null.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
-# One record after a line feed: quoted runs (which may hold line feeds) or
-# runs of other characters.  Possessive quantifiers keep the matcher flat.
-_RECORD = r'\n((?:"[^"]*+"|[^"\n]++)*+)'
-# One field after a comma: a quoted field (quotes doubled inside) or text up
-# to the next comma.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted text: quotes are doubled inside, commas and line feeds may occur.
+# Possessive quantifiers keep the matcher flat.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# A field: only a quote at its very start opens a quoted text; any other quote
+# (5" pipe) is an ordinary character.
+_ANY_FIELD = rf'(?:{_QUOTED}[^,\n]*+|[^,\n]*+)'
+# One record after a line feed, and one field after a comma.
+_RECORD = rf'\n({_ANY_FIELD}(?:,{_ANY_FIELD})*+)'
+_FIELD = rf',({_ANY_FIELD})'
 
 
 def _records(text: Column) -> Column:
@@ -55,10 +58,11 @@ def _records(text: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(raw, lambda x: F.when(
-        x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(x))
+    quoted = F.transform(raw, lambda x: F.struct(x.alias("all"), F.regexp_extract(x, f"^{_QUOTED}", 0).alias("start")))
+    return F.transform(quoted, lambda x: F.when(x["start"] != "", F.concat(
+        F.replace(F.substring(x["start"], F.lit(2), F.length(x["start"]) - 2), F.lit('""'), F.lit('"')),
+        F.substring(x["all"], F.length(x["start"]) + 1, F.length(x["all"])),
+    )).otherwise(x["all"]))
 
 
 def _null_tokens(fields: Column) -> Column:

@@ -8,10 +8,14 @@ was stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veritab.functions.text import WHITESPACE_CHARS
-from veritab.operators.cleaning import RECIPES, clean
+from veritab.operators.cleaning import CLEAN_COLUMNS, RECIPES, Recipe, clean, recipe_from_flags
 from veritab.session import fresh_path
 from veritab.sources.csv_files import (
     read_clean_csv,
@@ -53,6 +57,25 @@ def clean_orders_valid_quantity_upper_job(spark: SparkSession, data_dir: str) ->
     return _clean_job(spark, data_dir, "valid_quantity_upper")
 
 
+# Recipes beyond the five standard ones.
+OWN_RECIPES = (
+    recipe_from_flags("ledger", "fill_null_guest", "filter_price_50", "type_fix_fill_0", "lower_country"),
+    recipe_from_flags("strict", "drop_dup", "drop_null_name", "filter_price_50", "drop_null_quantity", "upper_country"),
+    recipe_from_flags("plain", "drop_dup", "type_fix"),
+)
+
+
+def clean_by_own_recipes(raw: DataFrame, recipes: Sequence[Recipe] = OWN_RECIPES) -> DataFrame:
+    """The rows that each recipe keeps, under the recipe's name."""
+    parts = [clean(raw, r).select(F.lit(r.name).alias("recipe"), *CLEAN_COLUMNS) for r in recipes]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def clean_orders_own_recipes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw orders once by each of OWN_RECIPES."""
+    return clean_by_own_recipes(read_table(spark, data_dir, "raw_orders"))
+
+
 def orders_csv_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw orders as a CSV folder and read the folder back."""
     path = fresh_path(spark, "raw_orders_csv")

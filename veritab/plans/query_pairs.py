@@ -16,6 +16,7 @@ it, and its side is dropped.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,8 +26,9 @@ from veritab.operators.compare import (
     compare_stats,
     normalize_result,
     normalized_names,
+    result_difference,
 )
-from veritab.sources.sql import error_class, read_only_sql, sandbox_preview
+from veritab.sources.sql import QueryRefused, error_class, read_only_sql, sandbox_preview
 from veritab.sources.tables import SHOP_TABLES, load_tables, read_table
 
 PAIR_SCHEMA = T.StructType([
@@ -105,7 +107,7 @@ def _grade_chunk(spark: SparkSession, pairs: list[tuple]) -> list[tuple]:
         want = read_only_sql(spark, expected)
         try:
             got, err = read_only_sql(spark, candidate), None
-        except Exception as exc:
+        except (QueryRefused, PySparkException) as exc:
             got, err = None, error_class(exc)
         sides.append(Side(pair_id, want, got))
         meta[pair_id] = {"fault": fault, "error_class": err}
@@ -116,18 +118,21 @@ def grade_sides(sides: list[Side], meta: dict[int, dict] | None = None) -> list[
     """Grade comparisons of result DataFrames (one job for all of them).
 
     ``meta`` carries a fault text and an error class per key.  A candidate
-    that fails while executing loses its result and gets the failure's
-    class; the others are graded as usual.  Rows follow PAIR_SCHEMA.
+    whose own values make it fail while executing loses its result and gets
+    the failure's class; the others are graded as usual.  Any other failure,
+    such as a lost executor, is raised.  Rows follow PAIR_SCHEMA.
     """
     meta = meta or {s.key: {"fault": None, "error_class": None} for s in sides}
     try:
         stats = _stats(sides)
-    except Exception:
+    except PySparkException:
         stats = {}
         for i, s in enumerate(sides):
             try:
                 stats.update(_stats([s]))
-            except Exception as exc:
+            except PySparkException as exc:
+                if not exc.getCondition():  # not a fault of the query
+                    raise
                 meta[s.key]["error_class"] = error_class(exc)
                 sides[i] = Side(s.key, s.want, None)
                 stats.update(_stats([sides[i]]))
@@ -235,6 +240,35 @@ def result_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "extra_column_names AS extra_columns")
 
 
+DIFF_EXPECTED = ("SELECT * FROM shop_orders o JOIN buyers b ON b.customer_id = o.customer_id "
+                 "WHERE b.country = 'Orinth' AND (o.status = 'completed' OR o.status = 'pending')")
+DIFF_CANDIDATE = DIFF_EXPECTED.replace("(o.", "o.").replace("')", "'")
+
+
+def joined_result_diff_job(spark: SparkSession, data_dir: str, candidate: str = DIFF_CANDIDATE,
+                           expected: str = DIFF_EXPECTED) -> DataFrame:
+    """The rows by which one query's result over the shop tables differs from another's.
+
+    The standard pair shows what missing parentheses around an OR let in.
+    """
+    load_tables(spark, data_dir, SHOP_TABLES)
+    return result_difference(read_only_sql(spark, candidate), read_only_sql(spark, expected))
+
+
+JOINED_RESULT_DIFF_SQL = """
+WITH j AS (
+  SELECT o.*, b.customer_id AS customer_id_2, b.customer_name, b.email, b.country
+  FROM shop_orders o JOIN buyers b ON b.customer_id = o.customer_id
+), s AS (
+  SELECT *, 1 AS g, 0 AS w FROM j WHERE country = 'Orinth' AND status = 'completed' OR status = 'pending'
+  UNION ALL
+  SELECT *, 0, 1 FROM j WHERE country = 'Orinth' AND status IN ('completed', 'pending')
+)
+SELECT * EXCLUDE (g, w), CAST(SUM(g) AS BIGINT) AS got_copies, CAST(SUM(w) AS BIGINT) AS want_copies
+FROM s GROUP BY ALL HAVING SUM(g) <> SUM(w)
+"""
+
+
 SANDBOX_EXAMPLE = ("SELECT customer_id, COUNT(*) AS orders FROM shop_orders "
                    "GROUP BY customer_id ORDER BY orders DESC, customer_id")
 

@@ -307,10 +307,10 @@ def write_partitioned_by_year(s: DataFrame, path: str, mode: str = "errorifexist
 
     With ``mode='overwrite'`` a re-run replaces the table instead of adding
     a second copy.  Rows are clustered by year before the write so each
-    task writes files for few years, and ``maxRecordsPerFile`` bounds file
-    size for a heavy year.
+    task writes files for few years; adaptive execution splits a heavy year
+    over several tasks, and ``maxRecordsPerFile`` bounds their files.
     """
-    (s.repartition("sale_year")
+    (s.hint("rebalance", "sale_year")
      .write.mode(mode)
      .option("maxRecordsPerFile", 5_000_000)
      .partitionBy("sale_year")

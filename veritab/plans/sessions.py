@@ -69,7 +69,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_no: int
     affected = homes.select("first_batch").union(
         spark.range(1).select(F.lit(batch_no).alias("first_batch"))).distinct()
     in_affected = stored.join(F.broadcast(affected), "first_batch", "left_semi")
-    recomputed = (merge_events(stored.drop("first_batch").join(touched, "session_id",
+    recomputed = (merge_events(in_affected.drop("first_batch").join(touched, "session_id",
                                                                 "left_semi"),
                                events, limit, only_touched=True)
                   .join(homes, "session_id", "left")
@@ -87,9 +87,10 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
 
 def cut_by_month(log: DataFrame, path: str) -> None:
     """Store the events partitioned by calendar month of ``ts`` (one scan),
-    so each monthly batch is read from its own partition."""
+    so each monthly batch is read from its own partition.  A heavy month is
+    split over several tasks."""
     (log.withColumn("month", F.month("ts"))
-     .repartition("month")
+     .hint("rebalance", "month")
      .write.partitionBy("month").parquet(path))
 
 

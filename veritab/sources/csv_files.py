@@ -31,6 +31,8 @@ CLEAN_ORDER_SCHEMA = T.StructType([
 # field reads as null while a quoted empty field ("") reads as empty text.
 _NEVER = "\u0001"
 
+ROWS_PER_FILE = 1_000_000
+
 _COMMON = {"header": "true", "quote": '"', "escape": '"'}
 
 
@@ -41,11 +43,14 @@ def write_csv(df: DataFrame, path: str, empty_as_null: bool = False,
 
     Nulls are written as empty fields.  Empty text is written as ``""`` so
     that it reads back as empty text, unless ``empty_as_null`` asks for it
-    to be written (and read back) like a null.
+    to be written (and read back) like a null.  Files hold at most
+    ROWS_PER_FILE rows, as a reader that allows line breaks inside fields
+    cannot split a file.
     """
     w = (df.write.mode(mode).options(**_COMMON)
          .option("ignoreLeadingWhiteSpace", "false")
-         .option("ignoreTrailingWhiteSpace", "false"))
+         .option("ignoreTrailingWhiteSpace", "false")
+         .option("maxRecordsPerFile", ROWS_PER_FILE))
     if empty_as_null:
         w = w.option("emptyValue", "")
     w.csv(path)
@@ -78,8 +83,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_orders_csv(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """Read dirty order CSV files: ids as bigint, every other column as text."""
-    return read_csv(spark, path, RAW_ORDER_SCHEMA, recursive=recursive)
+    """Read dirty order CSV files: ids as bigint, every other column as text.
+
+    Text may hold line breaks, so one task reads each file.
+    """
+    return read_csv(spark, path, RAW_ORDER_SCHEMA, recursive=recursive, multi_line=True)
 
 
 def write_orders_csv(df: DataFrame, path: str) -> None:
@@ -94,7 +102,7 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read cleaned orders written by ``write_clean_csv``."""
-    return read_csv(spark, path, CLEAN_ORDER_SCHEMA, keep_empty_text=True)
+    return read_csv(spark, path, CLEAN_ORDER_SCHEMA, keep_empty_text=True, multi_line=True)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -57,16 +57,19 @@ def read_only_sql(spark: SparkSession, text: str | None) -> DataFrame:
 
 
 def render_text(df: DataFrame) -> DataFrame:
-    """Every value as text: whole numbers as plain digits, null as 'NULL'."""
+    """Every value as text: whole numbers as plain digits, null as 'NULL'.
+
+    Names stay as they are, repeated ones too.
+    """
+    by_position = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
     cols = []
-    for f in df.schema.fields:
+    for f in by_position.schema.fields:
         name = f.dataType.simpleString()
         numeric = name in ("tinyint", "smallint", "int", "bigint", "float", "double") \
             or name.startswith("decimal")
-        c = number_text(F.col(f"`{f.name}`"), f.dataType) if numeric \
-            else F.col(f"`{f.name}`").cast("string")
+        c = number_text(f.name, f.dataType) if numeric else F.col(f.name).cast("string")
         cols.append(F.coalesce(c, F.lit("NULL")).alias(f.name))
-    return df.select(*cols)
+    return by_position.select(*cols).toDF(*df.columns)
 
 
 def preview(df: DataFrame, n: int = 50) -> DataFrame:
@@ -78,11 +81,10 @@ def preview(df: DataFrame, n: int = 50) -> DataFrame:
     subquery), so no task or driver holds more than ``n`` rows.
     """
     total = df.agg(F.count(F.lit(1))).scalar()
-    head = render_text(df.limit(n)).withColumn("_pos", F.monotonically_increasing_id())
-    numbered = head.withColumn(
-        "row_no", F.row_number().over(Window.orderBy("_pos")).cast("bigint"))
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return numbered.select(F.col("row_no"), *cols, total.cast("bigint").alias("row_count"))
+    places = [f"c{i}" for i in range(len(df.columns))]
+    head = render_text(df.limit(n)).toDF(*places).withColumn("pos", F.monotonically_increasing_id())
+    row_no = F.row_number().over(Window.orderBy("pos")).cast("bigint")
+    return head.select(row_no, *places, total.cast("bigint")).toDF("row_no", *df.columns, "row_count")
 
 
 def sandbox_preview(spark: SparkSession, text: str, n: int = 50) -> DataFrame:
