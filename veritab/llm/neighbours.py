@@ -24,7 +24,7 @@ GROUP, GROUPINGS, ROUNDS = 1500, 4, 4
 POOL, VISITS, STEPS = 400, 100, 12
 
 
-def _units(column: pa.ChunkedArray) -> np.ndarray:
+def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Unit vectors from 16-bit binaries, as 32-bit rows."""
     raw = b"".join(column.to_pylist())
     return np.frombuffer(raw, np.float16).reshape(len(column), -1).astype(np.float32)
@@ -113,25 +113,35 @@ def _cosines(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x * y).sum(axis=1) / (np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1))))
 
 
+def _rough_cosines(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Cosines of two columns of 16-bit unit vectors."""
+    return pa.array(np.einsum("ij,ij->i", _units(a), _units(b)), pa.float32())
+
+
 def _searched(queries: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``query, id, score``: the nearest nodes that a greedy search from each query's own node finds."""
-    cosine = F.arrow_udf(_cosines, "double")
+    """``query, id, score``: the nearest nodes that a greedy search from each query's own node finds.
+
+    The search goes by 16-bit unit vectors; the scores of what it remembers are exact.
+    """
+    cosine, rough = F.arrow_udf(_cosines, "double"), F.arrow_udf(_rough_cosines, "float")
     roads = links.select("u", "v").union(
         _top(links, "v", BACK_LINKS, F.desc("near"), "u").select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    wanted = queries.select(F.col("id").alias("query"), F.col("vector").alias("asked"))
-    pool = wanted.select("query", F.col("query").alias("id"), cosine("asked", "asked").alias("score"), F.lit(False).alias("visited")).checkpoint()
+    wanted = queries.select(F.col("id").alias("query"), F.col("unit").alias("asked"))
+    pool = wanted.select("query", F.col("query").alias("id"), F.lit(1).cast("float").alias("score"), F.lit(False).alias("visited")).checkpoint()
     for _ in range(STEPS):
         ahead = _top(pool.where("not visited"), "query", VISITS, F.desc("score"), "id").select("query", "id")
         reached = (ahead.join(roads, ahead.id == roads.u).select("query", F.col("v").alias("id")).distinct()
                    .join(pool.select("query", "id"), ["query", "id"], "left_anti"))
-        scored = (reached.join(nodes.select("id", "vector"), "id").join(wanted, "query")
-                  .select("query", "id", cosine("vector", "asked").alias("score"), F.lit(False).alias("visited")))
+        scored = (reached.join(nodes.select("id", "unit"), "id").join(wanted, "query")
+                  .select("query", "id", rough("unit", "asked").alias("score"), F.lit(False).alias("visited")))
         seen = (pool.join(ahead.withColumn("now", F.lit(True)), ["query", "id"], "left")
                 .select("query", "id", "score", (F.col("visited") | F.coalesce("now", F.lit(False))).alias("visited")))
         pool = _top(seen.union(scored), "query", POOL, F.desc("score"), "id").checkpoint()
         if pool.where("not visited").isEmpty():
             break
-    return pool.select("query", "id", "score")
+    asked = queries.select(F.col("id").alias("query"), F.col("vector").alias("asked"))
+    return (pool.select("query", "id").join(nodes.select("id", "vector"), "id").join(asked, "query")
+            .select("query", "id", cosine("vector", "asked").alias("score")))
 
 
 def nearest_neighbours(vectors: DataFrame, queries, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
