@@ -32,9 +32,8 @@ def tiny(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="veritab-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="veritab-test-"))
+    session = build_session("local[4]", shuffle_partitions=8, app_name="veritab-tests",
+                            work_dir=tempfile.mkdtemp(prefix="veritab-test-"))
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

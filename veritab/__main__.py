@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 
 from veritab.plans.catalog import all_jobs
-from veritab.session import CHECKPOINT_DIR_KEY, build_session
+from veritab.session import build_session
 
 
 def main(argv=None) -> None:
@@ -32,9 +32,7 @@ def main(argv=None) -> None:
         return
     if a.job not in jobs or not a.data_dir:
         p.error(f"unknown job or missing data_dir; jobs: {', '.join(jobs)}")
-    spark = build_session(a.master)
-    if a.work:
-        spark.conf.set(CHECKPOINT_DIR_KEY, a.work)
+    spark = build_session(a.master, work_dir=a.work)
     df = jobs[a.job](spark, a.data_dir)
     if a.out:
         w = df.write  # refuses to replace an existing path

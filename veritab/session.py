@@ -17,16 +17,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "veritab") -> SparkSession:
+                  app_name: str = "veritab", work_dir: str | None = None) -> SparkSession:
     """A session with the settings every job here is planned for.
 
     Adaptive execution re-plans joins at runtime (broadcasting a side only
     once its measured size is under the threshold), coalesces small shuffle
     partitions and splits skewed join partitions.  Stream state lives in
     RocksDB, off the JVM heap, so per-session state can grow with the number
-    of sessions.
+    of sessions.  ``work_dir`` is the shared folder for tables and checkpoints,
+    which can only be set when a session starts.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -40,8 +41,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .getOrCreate()
     )
+    if work_dir:
+        builder = builder.config(CHECKPOINT_DIR_KEY, work_dir)
+    return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -55,8 +58,8 @@ def work_root(spark: SparkSession) -> str:
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared storage to name; its own
         # temporary folder is the shared folder.
-        root = tempfile.mkdtemp(prefix="veritab-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="veritab-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs that write"
