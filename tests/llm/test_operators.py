@@ -109,3 +109,20 @@ def test_attention_gradients_and_single_scores():
         assert change / 1e-5 == pytest.approx(slope[name][at], rel=1e-2)
     scores = attention_lm.token_scores(weights, rng.integers(0, 99, 200), np.array([1, 0, 32, 33, 134]))
     assert (scores < 0).all()
+
+
+def test_training_windows_cover_every_token():
+    counts = np.array([1, 0, 32, 33, 20_000])
+    classes = np.random.default_rng(2).integers(0, 99, counts.sum())
+    inputs, targets = attention_lm.training_windows(classes, counts)
+    assert (targets[targets >= 0] == classes).all()
+    starts = np.cumsum(counts)[:-1]
+    before = np.append(attention_lm.END, classes[:-1])
+    before[starts] = attention_lm.END
+    assert (inputs[targets >= 0] == before).all()
+
+
+def test_one_long_text_teaches_its_pattern(spark):
+    docs = spark.createDataFrame([(1, "the mat is on " * 4000)], "doc_id long, text string")
+    row = attention_lm.with_scores(docs, "doc_id > 0", MODEL).first()
+    assert row.score / row.n_tokens > -0.1  # each word follows from the one before

@@ -2,9 +2,9 @@
 
 The model reads subword ids of a given piece model.  The most frequent pieces
 are classes of their own, all others share one class and split its probability
-by their counts.  Training tasks start from the same weights, learn from a
-window of every training document, and their weights are averaged; this repeats
-a few times.  To score a text, overlapping windows run through masked attention
+by their counts.  Training tasks start from the same weights, learn from
+consecutive windows that cover every token of their documents, and their weights
+are averaged; this repeats a few times.  To score a text, overlapping windows run through masked attention
 in batches, and each token is scored once, in the window that gives it most
 context.  Beside it stands a plain word-count score as a base line.
 """
@@ -60,8 +60,9 @@ def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float,
     x, q, k, v, share = _attended(w, tokens)
     h = x + share @ v
     p = h @ w["out"] + w["bias"]
-    p = np.exp(p - p.max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
+    p -= p.max(axis=2, keepdims=True)
+    np.exp(p, out=p)
+    p /= (p @ np.ones(CLASSES, p.dtype))[:, :, None]
     row, col = np.nonzero(targets >= 0)
     loss = -np.log(p[row, col, targets[row, col]]).mean()
     p[row, col, targets[row, col]] -= 1
@@ -72,23 +73,53 @@ def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float,
     dscore = share * (dshare - (dshare * share).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
     dq, dk = dscore @ k, dscore.transpose(0, 2, 1) @ q
     dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
+    flat = x.reshape(-1, WIDTH).T
+    order = np.argsort(tokens, axis=None, kind="stable")
+    present, first = np.unique(tokens.ravel()[order], return_index=True)
     dtoken = np.zeros_like(w["token"])
-    np.add.at(dtoken, tokens.ravel(), dx.reshape(-1, WIDTH))
+    dtoken[present] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first)
     return float(loss), {
-        "token": dtoken, "place": dx.sum(axis=0), "query": np.einsum("bti,btj->ij", x, dq), "key": np.einsum("bti,btj->ij", x, dk),
-        "value": np.einsum("bti,btj->ij", x, dv), "out": np.einsum("bti,btc->ic", h, p), "bias": p.sum(axis=(0, 1))}
+        "token": dtoken, "place": dx.sum(axis=0), "query": flat @ dq.reshape(-1, WIDTH),
+        "key": flat @ dk.reshape(-1, WIDTH), "value": flat @ dv.reshape(-1, WIDTH),
+        "out": h.reshape(-1, WIDTH).T @ p.reshape(-1, CLASSES), "bias": np.ones(tokens.size, p.dtype) @ p.reshape(-1, CLASSES)}
+
+
+class Learner:
+    """Weights that learn from one batch of windows after another, with Adam."""
+
+    def __init__(self, start: dict[str, np.ndarray]):
+        self.flat = np.concatenate([x.ravel() for x in start.values()])
+        ends = np.cumsum([x.size for x in start.values()])
+        self.weights = {k: part.reshape(x.shape) for (k, x), part in zip(start.items(), np.split(self.flat, ends[:-1]))}  # views
+        self.mean, self.square = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        self.steps = self.tokens = 0
+
+    def learn(self, tokens: np.ndarray, targets: np.ndarray) -> None:
+        for at in range(0, len(tokens), BATCH):
+            self.steps += 1
+            slopes = gradients(self.weights, tokens[at:at + BATCH], targets[at:at + BATCH])[1]
+            slope = np.concatenate([slopes[k].ravel() for k in self.weights])
+            self.mean += 0.1 * (slope - self.mean)
+            self.square += 0.01 * (slope * slope - self.square)
+            self.flat -= RATE / (1 - 0.9 ** self.steps) * self.mean / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-8)
+        self.tokens += int((targets >= 0).sum())
+
+
+def _before(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The token before each one; an end token stands before each text."""
+    before = np.append(END, classes)[:len(classes)]
+    before[(np.cumsum(counts) - counts)[counts > 0]] = END
+    return before
 
 
-def trained(w: dict, tokens: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights after one pass of Adam over the windows."""
-    w = {k: x.copy() for k, x in w.items()}
-    mean, square = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    for step, at in enumerate(range(0, len(tokens), BATCH), 1):
-        for k, g in gradients(w, tokens[at:at + BATCH], targets[at:at + BATCH])[1].items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            w[k] -= (RATE * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-    return w
+def training_windows(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and targets of consecutive windows; every token of every text is a target once, and -1 fills the last window."""
+    n = -(-counts // WINDOW)
+    begins = np.cumsum(counts) - counts
+    index = (np.repeat(begins, n) + ragged(np.zeros(len(n), np.int64), n) * WINDOW)[:, None] + np.arange(WINDOW)
+    inside = index < np.repeat(begins + counts, n)[:, None]
+    index = np.minimum(index, len(classes) - 1)
+    return _before(classes, counts)[index], np.where(inside, classes[index], -1)
 
 
 def token_scores(w: dict, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -99,8 +130,7 @@ def token_scores(w: dict, classes: np.ndarray, counts: np.ndarray) -> np.ndarray
     """
     out = np.zeros(len(classes), np.float32)
     begins = np.cumsum(counts) - counts
-    before = np.append(END, classes)[:len(classes)]
-    before[begins[counts > 0]] = END
+    before = _before(classes, counts)
     step = WINDOW - OVERLAP
     n = np.where(counts > 0, np.maximum(1, -(-(counts - OVERLAP) // step)), 0)
     nth, owner = ragged(np.zeros(len(n), np.int64), n), np.repeat(np.arange(len(n)), n)
@@ -172,35 +202,26 @@ def _piece_counts(words: DataFrame, model: Broadcast, size: int) -> np.ndarray:
 
 
 def _train(texts: DataFrame, subwords: Broadcast, frequencies: np.ndarray) -> dict[str, np.ndarray]:
-    """Average the weights of all tasks after each pass; every document gives each pass one window."""
+    """Average the weights of all tasks after each pass; every pass learns from all tokens."""
     weights = fresh_weights(frequencies)
-    names = list(weights)
     for turn in range(PASSES):
         def learn(batches: Iterator[pa.RecordBatch], start=dict(weights), turn=turn) -> Iterator[pa.RecordBatch]:
-            pieces, inputs, targets = Subwords(*subwords.value), [], []
+            pieces, learner, rng = Subwords(*subwords.value), Learner(start), np.random.default_rng(turn)
             for batch in batches:
-                for part in slices(batch["text"]):
+                for part in slices(batch["text"], 1 << 20):
                     words, counts = split_words(part, LOWER_BYTES)
-                    # Another stretch of words in each pass, so that long texts show more than their start.
-                    skip = np.maximum(counts - WINDOW, 0) * ((turn * 0.37 + np.arange(len(counts)) * 0.618) % 1)
-                    kept = np.minimum(counts, WINDOW)
-                    chosen = words.take(pa.array(ragged(np.cumsum(counts) - counts + skip.astype(np.int64), kept)))
-                    classes, _, lengths = pieces.tokens(chosen.dictionary_encode(), kept)
-                    index = (np.cumsum(lengths) - lengths)[:, None] + np.arange(WINDOW)
-                    inside = np.arange(WINDOW) < lengths[:, None]
-                    target = np.where(inside, classes[np.minimum(index, len(classes) - 1)], -1)
-                    inputs.append(np.column_stack([np.full(len(target), END), np.maximum(target[:, :-1], 0)]))
-                    targets.append(target)
-            if inputs:
-                learned = trained(start, np.concatenate(inputs), np.concatenate(targets))
-                flat = np.concatenate([learned[k].ravel() for k in names]).astype(np.float64)
-                n = float(sum(map(len, inputs)))
+                    classes, _, lengths = pieces.tokens(words.dictionary_encode(), counts)
+                    inputs, targets = training_windows(classes, lengths)
+                    mixed = rng.permutation(len(inputs))  # so that a batch isn't one long text
+                    learner.learn(inputs[mixed], targets[mixed])
+            if learner.tokens:
+                flat, n = learner.flat.astype(np.float64), float(learner.tokens)
                 yield pa.record_batch([np.arange(len(flat)), flat * n, np.full(len(flat), n)], ["at", "sum", "n"])
         rows = texts.mapInArrow(learn, "at long, sum double, n double").groupBy("at").agg((F.sum("sum") / F.sum("n")).alias("w")).toPandas()
         if rows.empty:
             break
         flat, at = rows.sort_values("at").w.to_numpy(np.float32), 0
-        for k in names:
+        for k in weights:
             weights[k], at = flat[at:at + weights[k].size].reshape(weights[k].shape), at + weights[k].size
     return weights
 
