@@ -44,6 +44,19 @@ def test_secrets_equal_python_patterns(spark):
         assert [s.kind for s in row.secrets if s.rank >= 3] == (["key"] if row.text and row.text.startswith("Zk3") else [])
 
 
+def test_secrets_beside_known_forms_and_without_digits(spark):
+    # Made-up credentials, only for this test.
+    token, letters = "Zk3v9QpL7xT2mN8bR4wY6cH1sD5fG0jKqWeRtYuI", "qZkVwPxLTmNbRYcHsDfG"
+    texts = [f"see https://host.test/api/webhooks/123456789012345678/{token} now", f"key {letters} end",
+             "Plain-Words/joined_by-dashes/AND-SLASHES", "0123456789abcdef0123456789abcdef"]
+    docs = secret_scan.with_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = docs.withColumn("clean", secret_scan.redacted(docs.text, docs.secrets)).orderBy("doc_id").collect()
+    assert token not in rows[0].clean and rows[0].clean.endswith("[secret] now")
+    assert rows[1].clean == "key [secret] end"
+    assert rows[2].clean == texts[2]
+    assert [s.kind for s in rows[3].secrets] == ["hex"]
+
+
 def test_benchmark_windows_equal_plain_search(spark):
     item = " ".join(f"w{i}" for i in range(14))
     texts = [*ODD, f"Start {item.upper()}, end", "w3-w4 w5 w6 w7 w8 w9 w10 w11; w12!", "w3 w4 w5 w6 w7 w8 w9 w10 w11", "Short item", "short items"]

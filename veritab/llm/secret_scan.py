@@ -27,10 +27,12 @@ CLASSES = {
     "key": (r"[A-Za-z0-9+/_=-]{20,}", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 3.8),
     "HEX": (r"[0-9A-F]{20,}", "0123456789ABCDEF", 3.1),
 }
+#: Letter case within a word as prose doesn't have it: aB or ABc.
+MIXED = "[a-z][A-Z]|[A-Z]{2}[a-z]"
 #: Long strings that are no secrets: UUIDs, words joined by dashes or slashes, integrity hashes, samples.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^[A-Za-z]*([-_/=+]+[A-Za-z]*)*$",
+    rf"^(?!.*(?:{MIXED}))[A-Za-z_/=+-]*$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme|xxxx",
 )
@@ -85,8 +87,8 @@ def _entropy_kept(alphabet: str, least_bits: float, allowed: tuple[str, ...]):
         plain = F.lit(False)
         for pattern in allowed:
             plain = plain | F.regexp_like(candidate, F.lit(pattern))
-        # Words without a digit are prose; the window only runs over the rest.
-        return F.when(F.regexp_like(candidate, F.lit("[0-9]")) & ~plain, _high_entropy(candidate, alphabet, least_bits)).otherwise(False)
+        # Words without a digit or mixed letter case are prose; the window only runs over the rest.
+        return F.when(F.regexp_like(candidate, F.lit(f"[0-9]|{MIXED}")) & ~plain, _high_entropy(candidate, alphabet, least_bits)).otherwise(False)
     return keep
 
 
@@ -95,8 +97,8 @@ def with_secrets(docs: DataFrame, text_column: str = "text", column: str = "secr
     """``docs`` with an array of spans (start, rank, end, kind), ordered by start and kind.
 
     Kinds are ``assign``, ``access`` and ``hex``, then ``key`` and ``HEX`` for
-    strings found by entropy, which are left out where a known form overlaps.
-    Matches of one kind never overlap: the leftmost comes first.  Null and
+    strings found by entropy, which are left out where known forms cover all of
+    them.  Matches of one kind never overlap: the leftmost comes first.  Null and
     empty texts have no spans.  ``column`` must be a new name.
     """
     text = F.coalesce(text_column, F.lit(""))
@@ -104,8 +106,11 @@ def with_secrets(docs: DataFrame, text_column: str = "text", column: str = "secr
              for rank, (kind, (pattern, group, least)) in enumerate(KNOWN.items())]
     likely = [_spans(text, pattern, kind, len(KNOWN) + rank, _entropy_kept(alphabet, bits, allowed))
               for rank, (kind, (pattern, alphabet, bits)) in enumerate(CLASSES.items())]
-    new = F.filter(F.col(f"{column}_likely"), lambda x: ~F.exists(
-        F.col(column), lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+
+    def covered_to(x: Column) -> Column:  # how far known spans reach from its start without a gap
+        return F.aggregate(F.array_sort(column), x["start"], lambda at, y: F.when(y["start"] <= at, F.greatest(at, y["end"])).otherwise(at))
+
+    new = F.filter(F.col(f"{column}_likely"), lambda x: covered_to(x) < x["end"])
     return (docs.withColumns({column: F.concat(*known), f"{column}_likely": F.concat(*likely)})
             .withColumn(column, F.when((F.size(column) > 0) | (F.size(f"{column}_likely") > 0), F.array_sort(F.concat(F.col(column), new)))
                         .otherwise(F.col(column)))
