@@ -109,6 +109,11 @@ def test_archive_records_refer_to_their_source():
     assert web_archive.derive(None)[0]["problem"] and web_archive.derive(b"junk")[0]["problem"]
 
 
+def test_page_text_stays_whole_beside_letters_that_grow_in_lower_case():
+    page = "İ" * 60 + "<STYLE>no</Style>one<script>no</SCRIPT >two<!-- no -->three<title>no</title>" + "<p>four</p>" * 9
+    assert web_archive.plain_text(page) == "\n".join(["İ" * 60 + "onetwothree", *["four"] * 9])
+
+
 def test_attention_gradients_and_single_scores():
     rng = np.random.default_rng(1)
     weights = {k: v.astype(np.float64) for k, v in attention_lm.fresh_weights(np.ones(attention_lm.CLASSES)).items()}

@@ -28,7 +28,9 @@ DERIVED_ARROW = pa.schema([
     ("problem", pa.string()),
 ])
 #: Elements whose content is no text, and elements that end a line.
-UNSHOWN = re.compile(r"<(script|style|noscript|template|title)\b[^<>]*>|<!--", re.I)
+UNSHOWN = re.compile(r"<(script|style|noscript|template|title)\b[^<>]*>|<!--", re.I | re.A)
+#: What ends each of them, by the element's name; comments have none.
+CLOSE = {None: re.compile("-->")} | {name: re.compile(f"</{name}", re.I | re.A) for name in ("script", "style", "noscript", "template", "title")}
 LINE_END = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav"
                       r"|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
 TAG = re.compile(r"<[/!?A-Za-z][^<>]*>")
@@ -37,15 +39,14 @@ CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 def plain_text(page: str) -> str:
     """The text of an HTML page, one line per block element, without scripts, styles and comments."""
-    kept, at, lowered = [], 0, page.lower()
+    kept, at = [], 0
     while found := UNSHOWN.search(page, at):
         kept.append(page[at:found.start()])
-        close = "-->" if found[0] == "<!--" else f"</{found[1].lower()}"
-        end = lowered.find(close, found.end())
-        if end < 0:
+        close = CLOSE[found[1] and found[1].lower()].search(page, found.end())
+        if not close:
             at = len(page)
             break
-        at = end + 3 if close == "-->" else (page.find(">", end) + 1 or len(page))
+        at = close.end() if found[1] is None else (page.find(">", close.end()) + 1 or len(page))
     kept.append(page[at:])
     text = html.unescape(TAG.sub("", LINE_END.sub("\n", "".join(kept))))
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
