@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veritab.llm import attention_lm, decontamination, near_duplicates, neighbours, pieces, repeated_passages, secret_scan, toxicity, url_filter
+from veritab.llm import attention_lm, conversation_trie, decontamination, lexical_search, license_notices, near_duplicates, neighbours, pieces, repeated_passages, secret_scan, toxicity, url_filter
 
 #: A document is called toxic from this probability on.
 TOXIC_FROM = 0.3
@@ -120,3 +120,45 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with the attention model; fold 2 of 7 is never learned from."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(_fold("doc_id", 7) == 2, F.lit(False)).alias("held_out"))
     return attention_lm.with_scores(docs, ~F.col("held_out"), piece_model_file())
+
+
+def with_shared_openings(conversations: DataFrame, block: int = 20, most: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Conversations whose first turns come from the first conversation of their block of ids.
+
+    How many turns that are, 0 to ``most``, depends on crc32 of the id.  Returns
+    the turns with their position ``pos``, and all ids, as some may have no turn left.
+    """
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
+    turns = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]).where(
+        "conv_id IS NOT NULL").select("conv_id", F.row_number().over(order).cast("long").alias("pos"), "role", "text")
+    shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % (most + 1)
+    ids = conversations.select("conv_id").dropna().distinct()
+    openings = turns.where((F.col("conv_id") % block == 0) & (F.col("pos") <= most)).withColumnRenamed("conv_id", "first_id")
+    opened = (ids.select("conv_id", (F.col("conv_id") - F.col("conv_id") % block).alias("first_id"), shared.alias("shared"))
+              .join(openings, "first_id").where("pos <= shared"))
+    return turns.where(F.col("pos") > shared).unionByName(opened.select("conv_id", "pos", "role", "text")), ids
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members, branching and words that sharing it saves."""
+    return conversation_trie.prefix_trie(*with_shared_openings(_table(spark, data_dir, "conversations")))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names or resembles, and how closely at best."""
+    docs = license_notices.with_notices(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    named = F.filter("licenses.notices", lambda x: x["notice"].isin([n.text for n in license_notices.NAMES]))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+
+    first_words = F.transform(named, lambda x: x["first_word"])
+    return docs.select(
+        "doc_id", "licenses.n_words", F.size(named).cast("long").alias("n_base"), F.array_min(first_words).alias("first_word"),
+        F.array_max(first_words).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("licenses.notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses.notices", lambda x: x["similarity"])), F.lit(0.0)).alias("score"), "licenses.notices")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
