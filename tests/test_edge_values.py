@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from veritab.functions.text import whole_value
+from veritab.functions.text import canonical_number_text, whole_value
 from veritab.plans.sales import categories_above_average
 from veritab.sources.tables import SCHEMAS
 from veritab.streaming.common import table_stream
@@ -17,9 +17,17 @@ def test_a_cent_above_the_mean_counts(spark):
 
 
 def test_whole_numerals_are_exact_over_64_bits(spark):
-    texts = ["9007199254740993.0", "9.21e18", "9223372036854775807", "1e19", "2.5", "4e0", "-3.0"]
+    texts = ["9007199254740993.0", "9.21e18", "9223372036854775807", "1e19", "2.5", "4e0", "-3.0", "1e-20", "3.0000000000000000001",
+             "0e-99999999999", "00.50e1", "-120e-1", "1e99999999999", ".", "+7.", ".5"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_value(F.col("t")).alias("v"))
-    assert [r.v for r in df.collect()] == [9007199254740993, 9210000000000000000, 9223372036854775807, None, None, 4, -3]
+    assert [r.v for r in df.collect()] == [
+        9007199254740993, 9210000000000000000, 9223372036854775807, None, None, 4, -3, None, None, 0, 5, -12, None, None, 7, None]
+
+
+def test_equal_whole_numerals_share_a_canonical_text(spark):
+    texts = ["9007199254740993.0", "9007199254740993", "-0", "-2.50", "25e-1", "2.5", "x", None, "1e300"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(canonical_number_text(F.col("t")).alias("v"))
+    assert [r.v for r in df.collect()] == ["9007199254740993"] * 2 + ["0", "-2.5", "2.5", "2.5", None, None, "1.0E300"]
 
 
 def test_stream_reads_files_and_folders(spark, tiny, tmp_path):

@@ -53,39 +53,42 @@ def numeral_value(c) -> Column:
     return F.when(c.rlike(NUMERAL), c.try_cast("double"))
 
 
+def _whole_digits(c: Column, most: int) -> Column:
+    """The integer digits of a numeral whose value is whole and has at most ``most`` digits, else null.
+
+    Only the numeral's own digits and exponent decide, so nothing is rounded.
+    """
+    text = F.regexp_extract(c, r"^[+-]?([0-9]*)\.?([0-9]*)", 0)
+    digits = F.regexp_replace(text, r"[+.-]", "")
+    kept = F.rtrim(digits, F.lit("0"))
+    point = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    power = F.coalesce(F.nullif(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)$", 1), F.lit("")), F.lit("0")).try_cast("int")
+    zeros = power.cast("long") - point + F.length(digits) - F.length(kept)
+    value = F.ltrim(kept, F.lit("0"))
+    return (F.when(value == "", "0")
+            .when((zeros >= 0) & (F.length(value) + zeros <= most),
+                  F.concat(F.when(c.startswith("-"), "-").otherwise(""), value, F.repeat(F.lit("0"), zeros.cast("int")))))
+
+
 def whole_value(c) -> Column:
-    """The integer value of a numeral whose value is whole, else null.
+    """The integer value of a numeral whose value is whole and fits 64 bits, else null.
 
-    Pure digit strings convert exactly; numerals with a fraction or an
-    exponent ('3.0', '4e0') convert through an exact decimal.
+    '3.0', '4e0' and '30e-1' are whole; '1e-20' and '2.5' are not.
     """
     c = _c(c)
-    d = F.when(numeral_value(c).isNotNull(), c.try_cast("decimal(38,18)"))
-    return (
-        F.when(c.rlike(INTEGER_NUMERAL), c.try_cast("bigint"))
-        .when(d % 1 == 0, d.try_cast("bigint"))
-    )
+    return (F.when(c.rlike(INTEGER_NUMERAL), c.try_cast("bigint"))
+            .when(c.rlike(NUMERAL), _whole_digits(c, 19).try_cast("bigint")))
 
 
 def canonical_number_text(c) -> Column:
     """Canonical text of a numeral's value.
 
-    Whole values are plain integer digits ('3.0' and '+3' give '3'); other
-    values are the text of their double, so two cells get the same text
-    exactly when their double values are equal.  Non-numerals give null.
+    Whole values of up to 38 digits are plain integer digits ('3.0' and '+3'
+    give '3'); other values are the text of their double, so two cells get the
+    same text exactly when their double values are equal.  Non-numerals give null.
     """
     c = _c(c)
-    d = numeral_value(c)
-    whole_text = F.coalesce(
-        F.when(c.rlike(INTEGER_NUMERAL), c.try_cast("decimal(38,0)").cast("string")),
-        d.try_cast("decimal(38,0)").cast("string"),
-    )
-    return F.when(
-        c.rlike(NUMERAL),
-        F.when(d % 1 == 0,
-               F.coalesce(whole_text, d.cast("string")))
-        .otherwise(d.cast("string")),
-    )
+    return F.when(c.rlike(NUMERAL), F.coalesce(_whole_digits(c, 38), c.try_cast("double").cast("string")))
 
 
 def number_text(c, data_type) -> Column:

@@ -25,7 +25,6 @@ from veritab.operators.compare import (
     column_relation,
     compare_stats,
     normalize_result,
-    normalized_names,
     result_difference,
 )
 from veritab.sources.sql import QueryRefused, error_class, read_only_sql, sandbox_preview
@@ -153,7 +152,7 @@ def grade_sides(sides: list[Side], meta: dict[int, dict] | None = None) -> list[
             overlap = 0.0 if (got_rows == 0 or want_rows == 0) else \
                 st["found_distinct"] / st["want_distinct"]
         if exists:
-            g, w = normalized_names(s.got.columns), normalized_names(s.want.columns)
+            g, w = ([c.strip().lower() for c in df.columns] for df in (s.got, s.want))
             returned, missing = g, sorted(set(w) - set(g))
             extra_names = sorted(set(g) - set(w))
         else:
