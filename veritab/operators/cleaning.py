@@ -12,9 +12,8 @@ become equal after cleaning are all kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veritab.functions.text import numeral_value, strip, title_case, whole_value
@@ -166,14 +165,28 @@ def _follow(df: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def clean_by_recipe(df: DataFrame, recipe_col: str = "recipe") -> DataFrame:
-    """Clean rows whose recipe is named in a column.
+    """Clean rows whose recipe is named in a column, all in one pass.
 
     Rows naming none of RECIPES are dropped.  Input rows must already be free
     of exact repeats.
     """
-    rows = df.select(*CLEAN_COLUMNS, recipe_col)
-    parts = [_follow(rows.filter(F.col(recipe_col) == r.name), r) for r in RECIPES.values()]
-    return reduce(DataFrame.unionByName, parts)
+    def follows(rule: str, value: str) -> Column:
+        return F.col(recipe_col).isin([r.name for r in RECIPES.values() if getattr(r, rule) == value])
+
+    named = df.select(*CLEAN_COLUMNS, recipe_col).filter(F.col(recipe_col).isin(*RECIPES))
+    typed = parse_int(parse_amount(strip_text(strip_text(named, "customer_name"), "country"), "price"), "quantity")
+    name, country, quantity = F.col("customer_name"), F.col("country"), F.col("quantity")
+    floor = F.coalesce(*[F.when(F.col(recipe_col) == r.name, F.lit(r.min_price)) for r in RECIPES.values()])
+    kept = typed.filter(
+        ~(follows("name_rule", "drop") & F.coalesce(name == "", F.lit(True)))
+        & ~(follows("quantity_rule", "drop") & quantity.isNull())
+        & (floor.isNull() | F.coalesce(F.col("price") >= floor, F.lit(False))))
+    return kept.withColumns({
+        "customer_name": F.when(follows("name_rule", "guest"), F.coalesce(F.nullif(name, F.lit("")), F.lit("GUEST"))).otherwise(name),
+        "quantity": F.when(follows("quantity_rule", "zero"), F.coalesce(quantity, F.lit(0))).otherwise(quantity),
+        "country": F.when(follows("country_case", "title"), title_case(country)).when(follows("country_case", "upper"), F.upper(country))
+        .otherwise(F.lower(country)),
+    })
 
 
 def clean(df: DataFrame, recipe: Recipe | str, dedupe: bool = True) -> DataFrame:

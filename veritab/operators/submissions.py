@@ -153,15 +153,12 @@ def column_types(parsed: DataFrame) -> DataFrame:
     )
 
 
-def expected_stats(raw: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Summary of the expected cleaning of each wanted (batch_id, recipe).
+def expected_rows(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The expected cleaning of each wanted (batch_id, recipe), with its ``recipe``.
 
     Raw rows of the wanted batches are deduplicated, joined to the wanted
-    (batch, recipe) pairs and cleaned by the recipe named in each row, in
-    one pass.  Per pair:
-    rows, null cells of each of the seven order columns, and country case
-    facts (non-null count, all upper, all lower).  A recipe name that is not
-    one of the recipes has no expected rows.
+    (batch, recipe) pairs and cleaned by the recipe named in each row, in one
+    pass.  A recipe name that is not one of the recipes has no expected rows.
     """
     pairs = (wanted.select("batch_id", "recipe").distinct()
              .filter(F.col("recipe").isin(*RECIPES)))
@@ -169,10 +166,22 @@ def expected_stats(raw: DataFrame, wanted: DataFrame) -> DataFrame:
     # removal shuffles only the rows that will be graded.
     submitted = raw.select(*CLEAN_COLUMNS).join(pairs.select("batch_id").distinct(),
                                                 "batch_id", "left_semi")
-    tagged = drop_exact_duplicates(submitted).join(pairs, "batch_id")
-    cleaned = clean_by_recipe(tagged, "recipe")
+    return clean_by_recipe(drop_exact_duplicates(submitted).join(pairs, "batch_id"), "recipe")
+
+
+def every_recipe(raw: DataFrame) -> DataFrame:
+    """Each (batch_id, recipe) pair that could be submitted for the raw orders."""
+    return raw.select("batch_id").distinct().select("batch_id", F.explode(F.array(*map(F.lit, RECIPES))).alias("recipe"))
+
+
+def expected_stats(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Summary of ``expected_rows``, one row per wanted (batch_id, recipe).
+
+    Per pair: rows, null cells of each of the seven order columns, and country case
+    facts (non-null count, all upper, all lower).
+    """
     c = F.col("country")
-    return cleaned.groupBy("batch_id", "recipe").agg(
+    return expected_rows(raw, wanted).groupBy("batch_id", "recipe").agg(
         F.count(F.lit(1)).alias("want_rows"),
         *[F.count_if(F.col(k).isNull()).alias(f"want_null_{k}") for k in ORDER_COLUMNS],
         F.count(c).alias("want_countries"),
@@ -190,61 +199,57 @@ def _is_whole_number(v: Column) -> Column:
     return _is_number(v) & (d % 1 == 0)
 
 
-def grade_parsed(parsed: DataFrame, want: DataFrame) -> DataFrame:
-    """All measurements and points of each parsed submission.
+def measured(parsed: DataFrame) -> DataFrame:
+    """What grading needs to know of each parsed submission, without its rows.
 
-    ``parsed`` has submission_id, session_id, batch_id, recipe, header,
-    lines, readable; ``want`` is ``expected_stats`` for its pairs.
+    Per submission: ``got_rows``; the null cells of each order column in its
+    header (null for a missing column); the points of its numeric columns; and
+    how many of its countries are set and written in each letter case.
     """
-    j = parsed.join(want, ["batch_id", "recipe"], "left")
-    has = {k: F.array_contains(F.coalesce(F.col("header"), F.array().cast("array<string>")), k)
-           for k in ORDER_COLUMNS}
-    got_rows = F.size("lines").cast("bigint")
-    want_rows = F.coalesce(F.col("want_rows"), F.lit(0)).cast("bigint")
-
-    got_nulls = F.lit(0).cast("bigint")
-    want_nulls = F.lit(0).cast("bigint")
-    for k in ORDER_COLUMNS:
-        vals = _column_values(k)
-        n = F.size(F.filter(vals, lambda v: v.isNull()))
-        got_nulls = got_nulls + F.when(has[k], n).otherwise(0)
-        want_nulls = want_nulls + F.when(has[k], F.coalesce(F.col(f"want_null_{k}"), F.lit(0))) \
-            .otherwise(0)
-
-    price = F.filter(_column_values("price"), lambda v: v.isNotNull())
-    qty = F.filter(_column_values("quantity"), lambda v: v.isNotNull())
-    price_points = F.when(has["price"] & F.forall(price, _is_number), 0.5).otherwise(0.0)
-    quantity_points = (
+    has = {k: F.array_contains(F.coalesce(F.col("header"), F.array().cast("array<string>")), k) for k in ORDER_COLUMNS}
+    price, qty, countries = (F.filter(_column_values(k), lambda v: v.isNotNull()) for k in ("price", "quantity", "country"))
+    cases = {"upper": F.upper, "lower": F.lower, "title": title_case}
+
+    def written_as(case: str) -> Column:
+        return F.size(F.filter(countries, lambda v: v == cases[case](v)))
+
+    return parsed.select(
+        "submission_id", "session_id", "batch_id", "recipe", "readable",
+        F.size("lines").cast("bigint").alias("got_rows"),
+        *[F.when(has[k], F.size(F.filter(_column_values(k), lambda v: v.isNull()))).alias(f"got_null_{k}") for k in ORDER_COLUMNS],
+        F.when(has["price"] & F.forall(price, _is_number), 0.5).otherwise(0.0).alias("price_points"),
         F.when(~has["quantity"], 0.0)
         .when((F.size(qty) > 0) & F.forall(qty, _is_whole_number), 0.5)
         .when(F.forall(qty, _is_number), 0.3)
-        .otherwise(0.0)
+        .otherwise(0.0).alias("quantity_points"),
+        F.coalesce(F.size(countries), F.lit(0)).alias("got_countries"),
+        *[written_as(case).alias(f"got_{case}") for case in cases],
     )
 
+
+def grade_measured(got: DataFrame, want: DataFrame) -> DataFrame:
+    """All points of each submission.
+
+    ``got`` is ``measured``; ``want`` is ``expected_stats`` for its pairs, so
+    the join moves a few numbers per submission.
+    """
     style = (
         F.when(F.coalesce(F.col("want_countries"), F.lit(0)) == 0, F.lit(None).cast("string"))
         .when(F.col("want_all_upper"), F.lit("upper"))
         .when(F.col("want_all_lower"), F.lit("lower"))
         .otherwise(F.lit("title"))
     )
-    got_countries = F.filter(_column_values("country"), lambda v: v.isNotNull())
-    in_style = F.size(F.filter(got_countries, lambda v: F.when(F.col("_style") == "upper",
-                                                              v == F.upper(v))
-                               .when(F.col("_style") == "lower", v == F.lower(v))
-                               .otherwise(v == title_case(v))))
-    n_got_countries = F.coalesce(F.size(got_countries), F.lit(0))
-
+    in_style = F.when(F.col("style") == "upper", F.col("got_upper")).when(F.col("style") == "lower", F.col("got_lower")).otherwise(F.col("got_title"))
+    nulls = {
+        "got_nulls": [F.coalesce(f"got_null_{k}", F.lit(0)) for k in ORDER_COLUMNS],
+        "want_nulls": [F.when(F.col(f"got_null_{k}").isNotNull(), F.coalesce(f"want_null_{k}", F.lit(0))).otherwise(0) for k in ORDER_COLUMNS],
+    }
     out = (
-        j.withColumn("got_rows", got_rows)
-        .withColumn("want_rows", want_rows)
-        .withColumn("got_nulls", got_nulls)
-        .withColumn("want_nulls", want_nulls)
-        .withColumn("price_points", price_points)
-        .withColumn("quantity_points", quantity_points)
-        .withColumn("_style", F.when(has["country"] & (n_got_countries > 0), style))
-        .withColumn("share", F.when(F.col("_style").isNotNull(),
-                                    in_style / n_got_countries).cast("double"))
-        .withColumnRenamed("_style", "style")
+        got.join(want, ["batch_id", "recipe"], "left")
+        .withColumn("want_rows", F.coalesce(F.col("want_rows"), F.lit(0)).cast("bigint"))
+        .withColumns({name: sum(counts, F.lit(0)).cast("bigint") for name, counts in nulls.items()})
+        .withColumn("style", F.when(F.col("got_countries") > 0, style))
+        .withColumn("share", F.when(F.col("style").isNotNull(), in_style / F.col("got_countries")).cast("double"))
     )
     diff = F.abs(F.col("got_rows") - F.col("want_rows"))
     out = (
@@ -267,6 +272,4 @@ def grade_submissions(submissions: DataFrame, raw: DataFrame) -> DataFrame:
     """Parse and grade submissions against the expected cleaning of their
     batch and recipe.  Only the (batch, recipe) pairs that were submitted
     are cleaned."""
-    parsed = parse_payloads(submissions)
-    want = expected_stats(raw, submissions)
-    return grade_parsed(parsed, want)
+    return grade_measured(measured(parse_payloads(submissions)), expected_stats(raw, submissions))
