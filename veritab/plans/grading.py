@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veritab.operators.cell_diff import cell_differences
 from veritab.operators.submissions import (
     column_types,
     grade_submissions,
@@ -64,3 +65,8 @@ def cleaning_submission_scores_job(spark: SparkSession, data_dir: str) -> DataFr
     return _graded(spark, data_dir).select(
         "submission_id", "session_id", "rows_points", "nulls_points", "types_points",
         "casing_points", "score")
+
+
+def submission_cell_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell and row in which a submission differs from the expected cleaning."""
+    return cell_differences(read_table(spark, data_dir, "csv_submissions"), read_table(spark, data_dir, "raw_orders"))
