@@ -29,6 +29,8 @@ WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
 # (or a bare fraction), optional exponent.
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+# Fields of a CSV file that stand for a missing value.
+NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 # Numerals that decimal(38,18) holds without rounding.
 EXACT_NUMERAL = r"^[+-]?[0-9]{1,20}(\.[0-9]{0,18})?$"
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veritab.functions.text import numeral_digits, numeral_value, strip
-from veritab.operators.submissions import NULL_TOKENS, expected_rows, parse_payloads, submission_rows
+from veritab.functions.text import NULL_TOKENS, numeral_digits, numeral_value, strip
+from veritab.operators.submissions import expected_rows, parse_payloads, submission_rows
 
 COMPARED = ("customer_name", "country", "product", "price", "quantity", "order_date")
 _ROW = ("submission_id", "order_id", "position")

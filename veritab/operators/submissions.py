@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from veritab.functions.text import (
     INTEGER_NUMERAL,
+    NULL_TOKENS,
     NUMERAL,
     strip,
     title_case,
@@ -36,9 +37,6 @@ from veritab.operators.cleaning import (
 ORDER_COLUMNS = ("order_id", "customer_name", "country", "product", "price", "quantity",
                  "order_date")
 
-# Field texts read as null.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
-
 # A quoted text: quotes are doubled inside, commas and line feeds may occur.
 # Possessive quantifiers keep the matcher flat.
 _QUOTED = r'"(?:[^"]++|"")*+"'

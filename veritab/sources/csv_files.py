@@ -1,17 +1,21 @@
 """CSV folders in and out.
 
-Readers always take a declared schema: nothing is inferred, trimmed or
-converted beyond the declared types, so a dirty export is read as text.
+Readers of known files take a declared schema: nothing is inferred, trimmed or
+converted beyond the declared types, so a dirty export is read as text.  Only
+``read_csv_inferred`` finds names and types in the files.
 Writers keep white space inside fields, quote with double quotes (a quote
 inside a field is written as two quotes) and write no index column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veritab.functions.text import INTEGER_NUMERAL, NULL_TOKENS, numeral_value, trim_spaces
 from veritab.sources.tables import SCHEMAS
 
 RAW_ORDER_SCHEMA = SCHEMAS["raw_orders"]
@@ -105,23 +109,30 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CLEAN_ORDER_SCHEMA, keep_empty_text=True, multi_line=True)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV of unknown shape, inferring column types; a malformed line is
-    an error.  Inferred dates and timestamps are turned back into text, so
-    only numbers, booleans and text are inferred.
+def read_csv_inferred(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Read a folder of CSV files of unknown shape: names from the header, types from all values.
+
+    A field that is exactly one of ``null_tokens`` is null and has no say in its
+    column's type.  A column is bigint if all its other fields are integers that
+    fit 64 bits, else double if all are plain decimal numerals (or none is
+    left), else text, kept with its white space.  Dates stay text.
 
-    Inference reads the data an extra time; use a declared schema for large
-    inputs.
+    A file with another header than the first, or with a line of more or fewer
+    fields than the header, fails the job.  The files are read twice, once for the types; one task
+    reads each file, as fields may hold line breaks.
     """
-    df = (spark.read.options(**_COMMON).option("inferSchema", "true")
-          .option("mode", "FAILFAST")
-          .option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-            c = c.cast("string")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    read = (spark.read.options(**_COMMON).options(multiLine="true", enforceSchema="false", columnPruning="false", mode="FAILFAST")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    # Names may repeat or hold dots, so columns are told apart by their place.
+    places = [f"c{i}" for i in range(len(read.columns))]
+    texts = read.toDF(*places).select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in places])
+
+    number = {c: numeral_value(trim_spaces(c)) for c in places}
+    whole = {c: F.when(trim_spaces(c).rlike(INTEGER_NUMERAL), trim_spaces(c).try_cast("bigint")) for c in places}
+
+    def every(value: Column, c: str) -> Column:
+        return F.bool_and(F.when(F.col(c).isNotNull(), value.isNotNull()))
+
+    found = texts.agg(*[F.when(every(whole[c], c), "whole").when(F.coalesce(every(number[c], c), F.lit(True)), "number").alias(c)
+                        for c in places]).first()
+    return texts.select(*[{"whole": whole, "number": number}.get(found[c], texts)[c] for c in places]).toDF(*read.columns)
