@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -110,6 +110,38 @@ def constraint_report(tables: dict[str, DataFrame], constraints) -> DataFrame:
     return out.orderBy("_order").drop("_order")
 
 
+def with_broken_rules(tables: dict[str, DataFrame], table: str, constraints, column: str = "broken_rules") -> DataFrame:
+    """The rows of ``table``, exact repeats once, with the rules that each one breaks.
+
+    Rules are named like 'not_null status' and listed in text order; a row that
+    keeps them all has an empty list.  A primary key is broken by a null key and
+    by every row that shares its key.  A null is no foreign-key violation.
+
+    One shuffle by the primary key serves both the removal of repeats and the
+    key check.  For a foreign key only the child's distinct values are compared
+    with the parent, and the few unknown ones are joined back.
+    """
+    rules = [c for c in constraints if c.table == table]
+    keys = [c.column for c in rules if c.kind == "primary_key"]
+    rows = (tables[table].repartition(*keys) if keys else tables[table]).dropDuplicates()
+    columns, broken = rows.columns, []
+    for i, c in enumerate(rules):
+        value = F.col(c.column)
+        if c.kind == "not_null":
+            breaks = value.isNull()
+        elif c.kind == "primary_key":
+            rows = rows.withColumn(f"_rule_{i}", F.count(F.lit(1)).over(Window.partitionBy(c.column)))
+            breaks = value.isNull() | (F.col(f"_rule_{i}") > 1)
+        else:
+            known = tables[c.parent_table].select(F.col(c.parent_column).alias(f"_rule_{i}"))
+            unknown = (tables[table].select(value.alias(f"_rule_{i}")).dropna().distinct().join(known, f"_rule_{i}", "left_anti"))
+            rows = rows.join(unknown, value == F.col(f"_rule_{i}"), "left")
+            breaks = F.col(f"_rule_{i}").isNotNull()
+        broken.append(F.when(breaks, F.lit(f"{c.kind} {c.column}")))
+    listed = F.array_sort(F.array_compact(F.array(*broken))) if broken else F.array().cast("array<string>")
+    return rows.select(*columns, listed.alias(column))
+
+
 def _report_sql(constraints) -> str:
     parts = []
     for c in constraints:
