@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from veritab.operators.attempts import attempt_progress, session_summary, task_outcomes
+from conftest import duck_rows, rows_of
+from veritab.operators.attempts import EPISODE_TRANSCRIPT_SQL, SUMMARY_COLUMNS, attempt_progress, session_summary, task_outcomes, with_answers
+from veritab.plans.sessions import calendar_week, episode_transcript_job, merge_batch, read_sessions, session_summary_by_week_job
 
 
 def py_progress(rows):
@@ -98,41 +102,60 @@ def test_plan_limits_each_session_before_shuffle(spark, sf):
 
 
 def test_merge_by_month_equals_whole_log(spark, log, tmp_path):
-    from veritab.operators.attempts import SUMMARY_COLUMNS, largest_limit
-    from veritab.plans.sessions import merge_batch, read_sessions
     df, rows = log
-    limit = largest_limit(df)
     table = str(tmp_path / "sessions")
     months = [df.filter(f"month(ts) = {m}") for m in range(1, 13)]
     want = py_summary(py_progress(rows))
-    for m, batch in enumerate(months, start=1):
-        merge_batch(spark, batch, table, m, limit)
-    got = {r.session_id: tuple(r) for r in read_sessions(spark, table).collect()}
-    assert got == want
+    for batch in months:
+        merge_batch(spark, batch, table, part_ids=50)
+    assert {r.session_id: tuple(r) for r in read_sessions(spark, table).collect()} == want
     # merging a month once more, even after later months, changes nothing
-    merge_batch(spark, months[-1], table, 12, limit)
-    merge_batch(spark, months[5], table, 6, limit)
-    got = {r.session_id: tuple(r) for r in read_sessions(spark, table).collect()}
-    assert got == want
+    merge_batch(spark, months[-1], table, part_ids=50)
+    merge_batch(spark, months[5], table, part_ids=50)
+    assert {r.session_id: tuple(r) for r in read_sessions(spark, table).collect()} == want
     assert read_sessions(spark, table).columns == list(SUMMARY_COLUMNS)
 
 
 def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
-    import os
-    from veritab.plans.sessions import merge_batch
-    # Made-up events: sessions 1-3 start in batch 1, session 4 in batch 2, and
-    # batch 3 only continues session 4.
+    # Made-up events: sessions 1-3 share a partition, session 14 has another,
+    # and the last batch only continues session 14, with an earlier seq too.
     schema = "session_id long, seq long, task_id string, max_attempts long, score double"
-    b1 = spark.createDataFrame([(1, 1, "t", 5, 0.1), (2, 1, "t", 5, 0.2), (3, 1, "t", 5, 0.3)],
-                               schema)
-    b2 = spark.createDataFrame([(4, 1, "t", 5, 0.4)], schema)
-    b3 = spark.createDataFrame([(4, 2, "t", 5, 0.5)], schema)
+    batches = [[(1, 1, "t", 5, 0.1), (2, 1, "t", 5, 0.2), (3, 1, "t", 5, 0.3)], [(14, 2, "t", 5, 0.4)], [(14, 3, "t", 5, 0.5), (14, 1, "t", 5, None)]]
     table = str(tmp_path / "s")
-    merge_batch(spark, b1, table, 1, 5)
-    merge_batch(spark, b2, table, 2, 5)
-    before = sorted(os.listdir(f"{table}/first_batch=1"))
-    merge_batch(spark, b3, table, 3, 5)
-    assert sorted(os.listdir(f"{table}/first_batch=1")) == before
-    assert not os.path.exists(f"{table}/first_batch=3")
-    rows = {r.session_id: r for r in spark.read.parquet(table).collect()}
-    assert rows[4].steps == 2 and rows[4].first_batch == 2 and rows[1].steps == 1
+    for b in batches[:2]:
+        merge_batch(spark, spark.createDataFrame(b, schema), table, 5, part_ids=10)
+    before = sorted(os.listdir(f"{table}/part=0"))
+    merge_batch(spark, spark.createDataFrame(batches[2], schema), table, 5, part_ids=10)
+    merge_batch(spark, spark.createDataFrame([], schema), table, 5, part_ids=10)
+    assert sorted(os.listdir(f"{table}/part=0")) == before
+    rows = {r.session_id: r for r in read_sessions(spark, table).collect()}
+    assert rows[14].scores == [0.01, 0.4, 0.5] and rows[1].steps == 1
+
+
+def test_weeks_run_from_monday_across_the_year(spark):
+    days = ["2025-12-28 23:59:59", "2025-12-29 00:00:00", "2026-01-01 12:00:00", "2026-01-04 23:59:59", "2026-01-05 00:00:00", "1969-12-28 10:00:00"]
+    weeks = [r[0] for r in spark.createDataFrame([(d,) for d in days], "d string").select(F.to_timestamp("d").alias("ts")).select(calendar_week()).collect()]
+    assert [w - weeks[1] for w in weeks[:5]] == [-1, 0, 0, 0, 1] and weeks[5] == -1
+
+
+def test_merge_by_week_equals_one_pass(spark, tiny):
+    history = spark.read.parquet(f"{tiny}/attempt_history.parquet")
+    want = py_summary(py_progress([r.asDict() for r in history.collect()]))
+    assert {r.session_id: tuple(r) for r in session_summary_by_week_job(spark, tiny).collect()} == want
+
+
+def test_transcript_equals_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        got = rows_of(episode_transcript_job(spark, d))
+        assert got == duck_rows(d, EPISODE_TRANSCRIPT_SQL, ("attempt_log", "responses"))
+        assert any(r[-1] is None for r in got) and any(r[-1] for r in got)
+
+
+def test_latest_response_counts(spark):
+    # Made-up responses: two at the same time, an earlier one, a blank one and one without an attempt.
+    progress = attempt_progress(spark.createDataFrame([(1, 1, "t", 5, 0.1), (1, 2, "t", 5, 0.2), (1, 3, "t", 5, 0.2)],
+                                                      "session_id long, seq long, task_id string, max_attempts long, score double"))
+    responses = spark.createDataFrame([(7, 1, 1, 50, "old"), (8, 1, 1, 60, "```sql\nx\n```"), (9, 1, 1, 60, "y"), (5, 1, 2, 60, " "), (6, 2, 1, 60, "z")],
+                                      "response_id long, session_id long, seq long, created_at long, response string")
+    assert sorted((r.seq, r.response_id, r.answer) for r in with_answers(progress, responses).collect() if r.answer is not None) == [(1, 9, "y"), (2, 5, "")]

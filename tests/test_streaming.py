@@ -47,12 +47,10 @@ def test_attempt_stream_equals_batch_after_restart(spark, log, tmp_path, summari
     # events of the first pieces are redelivered at the end
     _feed(pieces[:3], src)
     run_progress(spark, folder_stream(spark, src, SCHEMAS["attempt_log"], 1), out, cp, summarise,
-                 snapshot_every=2)
+                 part_ids=40)
     _feed(pieces[3:] + pieces[:1], src)
     got = run_progress(spark, folder_stream(spark, src, SCHEMAS["attempt_log"], 1), out, cp,
-                       summarise, snapshot_every=2)
-    marks = spark.read.parquet(f"{out}/_snapshots").collect()
-    assert marks and all(r.epoch % 2 == 0 for r in marks)
+                       summarise, part_ids=40)
     want = session_summary(log) if summarise else attempt_progress(log)
     assert _rows(got) == _rows(want)
 
@@ -83,3 +81,14 @@ def test_grade_stream_equals_batch_after_restart(spark, data_root, folder, tmp_p
                      out, cp)
     want = grade_submissions(subs, raw).select(*got.columns)
     assert _rows(got) == _rows(want)
+
+
+def test_grade_stream_reads_no_raw_orders_after_the_first_run(spark, tiny, tmp_path):
+    subs = spark.read.parquet(f"{tiny}/csv_submissions.parquet").select(*SCHEMAS["csv_submissions"].fieldNames())
+    raw = spark.read.parquet(f"{tiny}/raw_orders.parquet")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    pieces = _split(subs, 2)
+    for piece, orders in zip(pieces, (raw, raw.limit(0))):
+        _feed([piece], src)
+        got = run_grades(spark, folder_stream(spark, src, SCHEMAS["csv_submissions"], 1), orders, out, cp)
+    assert _rows(got) == _rows(grade_submissions(subs, raw).select(*got.columns))

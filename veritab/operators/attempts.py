@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veritab.operators.code_blocks import RESPONSE_PAYLOADS_SQL, code_block
+
 EVENT_COLUMNS = ("session_id", "seq", "task_id", "max_attempts", "score")
 
 SUMMARY_COLUMNS = ("session_id", "task_id", "steps", "last_score", "best_score", "scores",
@@ -129,28 +131,20 @@ def summary_with_kept(progress: DataFrame) -> DataFrame:
     return session_summary_from_progress(progress, keep_events=True)
 
 
-def merge_events(stored: DataFrame | None, batch: DataFrame,
-                 limit: int | None = None, only_touched: bool = False) -> DataFrame:
-    """A sessions table after merging a batch of attempt events into it.
+def with_answers(progress: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each kept attempt with the answer that was scored.
 
-    Only sessions with events in the batch are recomputed, from their
-    stored kept attempts plus the new events; other stored rows are carried
-    over unchanged (or left out with ``only_touched``).  Merging the same
-    batch again gives the same table, since repeated events count once.
+    An attempt's response has its session and seq; of several the latest one
+    counts, then the highest id.  A response without an answer gives an empty
+    text, an attempt without a response nulls.  The answer is only extracted
+    from the responses chosen.
     """
-    events = batch.select(*EVENT_COLUMNS)
-    if stored is None:
-        return summary_with_kept(attempt_progress(events, limit, keep_raw=True))
-    touched = events.select("session_id").distinct()
-    prior = (stored.join(touched, "session_id", "left_semi")
-             .select("session_id", F.explode("kept").alias("e"))
-             .select("session_id", "e.seq", "e.task_id", "e.max_attempts", "e.score"))
-    updated = summary_with_kept(attempt_progress(prior.unionByName(events), limit,
-                                                 keep_raw=True))
-    if only_touched:
-        return updated
-    untouched = stored.join(touched, "session_id", "left_anti")
-    return untouched.unionByName(updated.select(*stored.columns))
+    latest = Window.partitionBy("session_id", "seq").orderBy(F.desc("created_at"), F.desc("response_id"))
+    chosen = (responses.select("session_id", "seq", "response_id", "created_at", "response")
+              .withColumn("_place", F.row_number().over(latest)).filter(F.col("_place") == 1)
+              .select("session_id", "seq", "response_id", F.coalesce(code_block("response"), F.lit("")).alias("answer")))
+    return progress.select("session_id", "seq", "task_id", "attempt", "score", "best_so_far", "done").join(
+        chosen, ["session_id", "seq"], "left")
 
 
 # The same results in plain SQL over a view named attempt_log.
@@ -185,3 +179,14 @@ SELECT session_id, arg_min(task_id, attempt) AS task_id, COUNT(*) AS steps,
        MAX(score) > 0.01 AS success
 FROM progress GROUP BY session_id
 """
+
+EPISODE_TRANSCRIPT_SQL = f"""
+WITH progress AS ({ATTEMPT_PROGRESS_SQL}), payloads AS ({RESPONSE_PAYLOADS_SQL}),
+chosen AS (
+  SELECT session_id, seq, arg_max(response_id, (created_at, response_id)) AS response_id FROM responses GROUP BY session_id, seq
+)
+SELECT p.session_id, p.seq, task_id, attempt, score, best_so_far, done, c.response_id,
+       CASE WHEN c.response_id IS NOT NULL THEN COALESCE(payload, '') END AS answer
+FROM progress p LEFT JOIN chosen c ON c.session_id = p.session_id AND c.seq = p.seq
+LEFT JOIN (SELECT DISTINCT response_id, payload FROM payloads) a ON a.response_id = c.response_id
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from veritab.plans import checks, cleaning, grading, query_pairs, reports, sales, sessions, shop
+from veritab.plans import checks, cleaning, grading, loading, query_costs, query_pairs, reports, sales, sessions, shop
 from veritab.sources import generate
 from veritab.sources.tables import shop_tables_load
 from veritab.streaming import jobs as streams
@@ -18,7 +18,7 @@ def _jobs(module, suffix="_job"):
 def all_jobs() -> dict:
     """Job name -> function of (spark, data_dir)."""
     out = {}
-    for module in (sales, shop, cleaning, grading, query_pairs, sessions, checks, reports,
+    for module in (sales, shop, cleaning, grading, loading, query_costs, query_pairs, sessions, checks, reports,
                    generate, streams):
         out.update(_jobs(module))
     out["shop_tables_load"] = shop_tables_load

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.operators.constraints import SHOP_CONSTRAINTS, with_broken_rules
 from veritab.session import fresh_path
-from veritab.sources.tables import SHOP_TABLES, read_table
-
-
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None where nothing was written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from veritab.sources.tables import SHOP_TABLES, read_if_present, read_table
 
 
 def load_enforced(judged: DataFrame, key: str, stored: str, set_aside: str) -> None:

@@ -7,6 +7,7 @@ projection and filters still reach the parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +98,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Long-running sessions are logged in the same form, and so are further suites.
+SCHEMAS["attempt_history"] = SCHEMAS["attempt_log"]
+SCHEMAS["costly_pairs"] = SCHEMAS["query_pairs"]
+
 SHOP_TABLES = ("buyers", "products", "shop_orders")
 
 
@@ -116,6 +121,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def load_table(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """Conform rows to a declared schema and expose them to SQL as ``name``."""
     out = conform(df, schema)

@@ -1,143 +1,33 @@
 """Attempt progress and session summaries maintained from an event stream.
 
-Events are grouped by session and folded into per-session state with
-``applyInPandasWithState``.  The state of a session is the list of its
-kept attempts (raw events up to the first done one), so it never holds
-more than ``max_attempts`` events: an event after the first done attempt
-can never be kept, whatever arrives later, because new events only move
-the first done attempt earlier.  Events may arrive late, out of seq order
-or twice; each batch merges them into the kept list, replays it and emits
-the session's full current rows.  State and progress are checkpointed;
-output goes to an ``EpochTable`` whose latest epoch per session is the
-current answer.
+Each micro-batch is merged into an ordinary partitioned table, as monthly or
+weekly batches are (``veritab.plans.sessions.merge_batch``).  The table holds
+all that a later event can change, so the stream keeps no state of its own
+besides which files it has read.  A micro-batch that is replayed after a stop
+brings the same events again and changes nothing.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from veritab.operators.attempts import EVENT_COLUMNS, session_summary_from_progress
-from veritab.streaming.common import EpochTable, run_available
-
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("session_id", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("task_id", T.StringType()),
-    T.StructField("attempt", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("best_so_far", T.DoubleType()),
-    T.StructField("attempts_left", T.LongType()),
-    T.StructField("done", T.BooleanType()),
-])
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("session_id", T.LongType()),
-    T.StructField("task_id", T.StringType()),
-    T.StructField("steps", T.LongType()),
-    T.StructField("last_score", T.DoubleType()),
-    T.StructField("best_score", T.DoubleType()),
-    T.StructField("scores", T.ArrayType(T.DoubleType())),
-    T.StructField("done", T.BooleanType()),
-    T.StructField("success", T.BooleanType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("task_ids", T.ArrayType(T.StringType())),
-    T.StructField("limits", T.ArrayType(T.LongType())),
-    T.StructField("scores", T.ArrayType(T.DoubleType())),
-])
-
-
-def _clamp(score) -> float:
-    if score is None or (isinstance(score, float) and math.isnan(score)):
-        return 0.01
-    return min(0.99, max(0.01, float(score)))
-
-
-def replay(events: dict) -> list[tuple]:
-    """Progress rows (seq, task_id, attempt, score, best, left, done) of a
-    session's distinct events {seq: (task_id, max_attempts, raw_score)},
-    stopping at the first done attempt."""
-    rows, best = [], None
-    for attempt, seq in enumerate(sorted(events), start=1):
-        task_id, limit, raw = events[seq]
-        score = _clamp(raw)
-        best = score if best is None else max(best, score)
-        done = score >= 0.99 or attempt >= limit
-        rows.append((seq, task_id, attempt, score, best, max(0, limit - attempt), done))
-        if done:
-            break
-    return rows
-
-
-def _fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events: dict = {}
-    if state.exists:
-        seqs, tasks, limits, scores = state.get
-        events = {s: (t, lim, sc) for s, t, lim, sc in zip(seqs, tasks, limits, scores)}
-    for pdf in pdfs:
-        for seq, task_id, limit, raw in zip(pdf["seq"], pdf["task_id"], pdf["max_attempts"],
-                                            pdf["score"]):
-            raw = None if raw is None or (isinstance(raw, float) and math.isnan(raw)) \
-                else float(raw)
-            events.setdefault(int(seq), (task_id, int(limit), raw))
-        kept = replay(events)
-        events = {r[0]: events[r[0]] for r in kept}
-    kept = replay(events)
-    state.update((
-        [int(s) for s in events],
-        [events[s][0] for s in events],
-        [events[s][1] for s in events],
-        [events[s][2] for s in events],
-    ))
-    session_id = int(key[0])
-    yield pd.DataFrame(
-        [(session_id,) + r for r in kept],
-        columns=PROGRESS_SCHEMA.fieldNames(),
-    )
-
-
-def progress_stream(events: DataFrame) -> DataFrame:
-    """Per-session progress rows, re-emitted whenever a session changes."""
-    return events.select(*EVENT_COLUMNS).groupBy("session_id").applyInPandasWithState(
-        _fold, PROGRESS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def start_progress(events: DataFrame, table: EpochTable, checkpoint: str,
-                   summarise: bool = False):
-    """Start an available-now query that upserts progress (or, with
-    ``summarise``, one summary row per session) into ``table``."""
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        out = session_summary_from_progress(batch) if summarise else batch
-        table.write(out, epoch_id)
-
-    return (progress_stream(events).writeStream
-            .outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(sink)
-            .trigger(availableNow=True)
-            .start())
-
-
-def progress_table(path: str, snapshot_every: int = 50) -> EpochTable:
-    return EpochTable(path, PROGRESS_SCHEMA, key="session_id", snapshot_every=snapshot_every)
-
-
-def summary_table(path: str, snapshot_every: int = 50) -> EpochTable:
-    return EpochTable(path, SUMMARY_SCHEMA, key="session_id", snapshot_every=snapshot_every)
-
 
-def run_progress(spark: SparkSession, events: DataFrame, out: str, checkpoint: str,
-                 summarise: bool = False, snapshot_every: int = 50) -> DataFrame:
-    """Process every available event, then return the current table."""
-    table = (summary_table(out, snapshot_every) if summarise
-             else progress_table(out, snapshot_every))
-    run_available(start_progress(events, table, checkpoint, summarise))
-    return table.latest(spark)
+from veritab.operators.attempts import attempt_progress, session_summary
+from veritab.plans.sessions import PART_IDS, merge_batch, read_progress, read_sessions
+from veritab.sources.tables import read_if_present
+from veritab.streaming.common import run_available
+
+
+def run_progress(spark: SparkSession, events: DataFrame, table: str, checkpoint: str, summarise: bool = False,
+                 part_ids: int = PART_IDS) -> DataFrame:
+    """Merge every available event into the table at ``table`` and return its rows.
+
+    Events may arrive late, out of order or twice.  The table has a row per
+    session and seq or, with ``summarise``, per session.
+    """
+    run_available(events.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, _: merge_batch(spark, batch, table, summarise=summarise, part_ids=part_ids))
+                  .trigger(availableNow=True).start())
+    if read_if_present(spark, table) is None:  # no event yet
+        nothing = spark.createDataFrame([], events.schema)
+        return session_summary(nothing, 0) if summarise else attempt_progress(nothing, 0)
+    return read_sessions(spark, table) if summarise else read_progress(spark, table)

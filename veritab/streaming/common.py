@@ -1,21 +1,8 @@
-"""Stream sources and restart-safe sinks.
-
-Sources read a table's parquet files as a stream with its declared schema
-(streams never infer).  Sinks:
-
-- the parquet file sink, which records committed files in its own log and
-  so is exactly-once across restarts;
-- ``EpochTable``, for ``foreachBatch``: every micro-batch writes its rows
-  to its own ``epoch=<id>`` folder with overwrite, so a batch that is
-  replayed after a failure replaces its own output instead of adding to
-  it.  Keyed upserts are read back as the rows of each key's latest epoch.
-"""
+"""Stream sources, read with their declared schema as streams never infer, and running to the end."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,74 +34,3 @@ def run_available(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
-
-
-class EpochTable:
-    """A table written one micro-batch epoch at a time (see module doc).
-
-    For keyed upserts (``key`` given) every ``snapshot_every`` epochs the
-    batch's folder receives the whole current view instead of only the
-    batch's rows, and the epoch is recorded in ``<path>/_snapshots``.
-    Readers then start from the newest snapshot, so a read touches the
-    epochs since the last snapshot rather than all of them.  Nothing is
-    deleted; a replayed epoch rewrites the same folder and record.
-    """
-
-    def __init__(self, path: str, schema: T.StructType, key: str | None = None,
-                 snapshot_every: int | None = None):
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.snapshot_every = snapshot_every
-
-    def _snapshot_due(self, epoch_id: int) -> bool:
-        return bool(self.key and self.snapshot_every and epoch_id > 0
-                    and epoch_id % self.snapshot_every == 0)
-
-    def write(self, df: DataFrame, epoch_id: int) -> None:
-        rows = df.select(*self.schema.fieldNames())
-        spark = df.sparkSession
-        if self._snapshot_due(epoch_id):
-            before = self.latest(spark, before=epoch_id)
-            rows = before.join(rows.select(self.key).distinct(), self.key, "left_anti") \
-                .unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
-        if self._snapshot_due(epoch_id):
-            (spark.range(1).select(F.lit(epoch_id).cast("bigint").alias("epoch"))
-             .write.mode("append").parquet(f"{self.path}/_snapshots"))
-
-    def _newest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
-        try:
-            marks = spark.read.schema("epoch bigint").parquet(f"{self.path}/_snapshots")
-        except AnalysisException:
-            return None
-        if before is not None:
-            marks = marks.filter(F.col("epoch") < before)
-        return marks.agg(F.max("epoch")).first()[0]
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows of all epochs, with their ``epoch``."""
-        full = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
-        try:
-            return spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], full)
-
-    def latest(self, spark: SparkSession, key: str | None = None,
-               before: int | None = None) -> DataFrame:
-        """Per key, only the rows written by the key's latest epoch (epochs
-        from ``before`` on are ignored)."""
-        key = key or self.key
-        rows = self.read(spark)
-        start = self._newest_snapshot(spark, before)
-        if start is not None:
-            rows = rows.filter(F.col("epoch") >= start)
-        if before is not None:
-            rows = rows.filter(F.col("epoch") < before)
-        newest = F.max("epoch").over(Window.partitionBy(key))
-        return (rows.withColumn("_newest", newest)
-                .filter(F.col("epoch") == F.col("_newest"))
-                .select(*self.schema.fieldNames()))
-
-    def all_rows(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark).select(*self.schema.fieldNames())

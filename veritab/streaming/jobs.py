@@ -9,24 +9,15 @@ resumes where it stopped, without losing or repeating input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from veritab.operators.code_blocks import response_payloads
-from veritab.operators.submissions import grade_submissions
+from veritab.operators.submissions import every_recipe, expected_stats, grade_measured, measured, parse_payloads
 from veritab.session import fresh_path
-from veritab.sources.tables import read_table
+from veritab.sources.tables import read_if_present, read_table
 from veritab.streaming.attempts import run_progress
-from veritab.streaming.common import EpochTable, run_available, table_stream
+from veritab.streaming.common import run_available, table_stream
 
-GRADE_SCHEMA = T.StructType([
-    T.StructField("submission_id", T.LongType()),
-    T.StructField("session_id", T.LongType()),
-    T.StructField("rows_points", T.DoubleType()),
-    T.StructField("nulls_points", T.DoubleType()),
-    T.StructField("types_points", T.DoubleType()),
-    T.StructField("casing_points", T.DoubleType()),
-    T.StructField("score", T.DoubleType()),
-])
+GRADES = ("submission_id", "session_id", "rows_points", "nulls_points", "types_points", "casing_points", "score")
 
 
 def run_payloads(spark: SparkSession, responses: DataFrame, out: str,
@@ -41,17 +32,19 @@ def run_payloads(spark: SparkSession, responses: DataFrame, out: str,
 
 def run_grades(spark: SparkSession, submissions: DataFrame, raw: DataFrame, out: str,
                checkpoint: str) -> DataFrame:
-    """Grade each micro-batch of submissions against the static raw orders
-    and append the grades to an epoch table."""
-    table = EpochTable(out, GRADE_SCHEMA)
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        table.write(grade_submissions(batch, raw), epoch_id)
-
-    q = (submissions.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(sink).trigger(availableNow=True).start())
-    run_available(q)
-    return table.all_rows(spark)
+    """Grade a stream of submissions into a parquet file sink.
+
+    The expected cleaning of every batch by every recipe is summarised once and
+    stored beside ``out``, also for later runs.  Micro-batches join to this
+    summary of a few numbers per batch and never read the raw orders.
+    """
+    expected = f"{out.rstrip('/')}-expected"
+    if read_if_present(spark, expected) is None:
+        expected_stats(raw, every_recipe(raw)).write.mode("overwrite").parquet(expected)
+    graded = grade_measured(measured(parse_payloads(submissions)), spark.read.parquet(expected)).select(*GRADES)
+    run_available(graded.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+    return spark.read.parquet(out)
 
 
 def response_code_blocks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
