@@ -4,9 +4,10 @@ The model reads subword ids of a given piece model.  The most frequent pieces
 are classes of their own, all others share one class and split its probability
 by their counts.  Training tasks start from the same weights, learn from
 consecutive windows that cover every token of their documents, and their weights
-are averaged; this repeats a few times.  To score a text, overlapping windows run through masked attention
-in batches, and each token is scored once, in the window that gives it most
-context.  Beside it stands a plain word-count score as a base line.
+are averaged; the next part of the documents goes on from there.  To score a
+text, overlapping windows run through masked attention in batches, and each
+token is scored once, in the window that gives it most context.  Beside it
+stands a plain word-count score as a base line.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ CLASSES, WIDTH = 128, 16
 END, OTHER = CLASSES - 2, CLASSES - 1
 #: Tokens of a window, and how many of them only give context to the rest.
 WINDOW, OVERLAP = 32, 8
-PASSES, BATCH, RATE = 3, 16, 0.01
+PARTS, BATCH, RATE = 3, 32, 0.02
 #: Words that every task knows; the counts of all others meet their documents in a join.
 FREQUENT = 100_000
 
@@ -42,46 +43,58 @@ def fresh_weights(frequencies: np.ndarray) -> dict[str, np.ndarray]:
     return weights | {"bias": np.log(frequencies / frequencies.sum()).astype(np.float32)}
 
 
-HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+#: Added to attention scores and logits before they are capped: later places get no share.
+HIDDEN, CAP = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1), np.float32(60)
 
 
 def _attended(w: dict, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     """Embedded tokens, queries, keys, values and attention shares of a batch of windows."""
     x = w["token"][tokens] + w["place"]
-    q, k, v = (x @ w[n] for n in ("query", "key", "value"))
-    share = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + HIDDEN
-    np.exp(share - share.max(axis=2, keepdims=True), out=share)
-    share /= share.sum(axis=2, keepdims=True)
+    flat = x.reshape(-1, WIDTH)
+    q, k, v = ((flat @ w[n]).reshape(x.shape) for n in ("query", "key", "value"))
+    q *= np.float32(WIDTH ** -0.5)
+    share = q @ k.transpose(0, 2, 1)
+    share += HIDDEN
+    np.exp(np.minimum(share, CAP, out=share), out=share)
+    share /= (share.reshape(-1, WINDOW) @ np.ones(WINDOW, share.dtype)).reshape(*share.shape[:2], 1)
     return x, q, k, v, share
 
 
+def _likelihoods(w: dict, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of every class after each row of ``h``, and the rows' sums."""
+    p = h @ w["out"]
+    p += w["bias"]
+    np.exp(np.minimum(p, CAP, out=p), out=p)
+    return p, p @ np.ones(CLASSES, p.dtype)
+
+
 def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss in nats over all targets of at least 0, and its gradient for every weight."""
     x, q, k, v, share = _attended(w, tokens)
-    h = x + share @ v
-    p = h @ w["out"] + w["bias"]
-    p -= p.max(axis=2, keepdims=True)
-    np.exp(p, out=p)
-    p /= (p @ np.ones(CLASSES, p.dtype))[:, :, None]
-    row, col = np.nonzero(targets >= 0)
-    loss = -np.log(p[row, col, targets[row, col]]).mean()
-    p[row, col, targets[row, col]] -= 1
-    p *= (targets >= 0)[:, :, None] / np.float32(len(row))
-    dh = p @ w["out"].T
+    h = (x + share @ v).reshape(-1, WIDTH)
+    p, total = _likelihoods(w, h)
+    targets = targets.ravel()
+    row = np.flatnonzero(targets >= 0)
+    own = p[row, targets[row]]
+    loss = np.log(total[row] / own).mean()
+    each = (targets >= 0).astype(p.dtype) / p.dtype.type(len(row))
+    p *= (each / total)[:, None]
+    p[row, targets[row]] -= each[row]
+    dh = (p @ w["out"].T).reshape(x.shape)
     dshare = dh @ v.transpose(0, 2, 1)
     dv = share.transpose(0, 2, 1) @ dh
-    dscore = share * (dshare - (dshare * share).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    dq, dk = dscore @ k, dscore.transpose(0, 2, 1) @ q
-    dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    flat = x.reshape(-1, WIDTH).T
-    order = np.argsort(tokens, axis=None, kind="stable")
-    present, first = np.unique(tokens.ravel()[order], return_index=True)
+    dshare -= ((dshare * share).reshape(-1, WINDOW) @ np.ones(WINDOW, p.dtype)).reshape(*share.shape[:2], 1)
+    dshare *= share
+    dq, dk = dshare @ k * np.float32(WIDTH ** -0.5), dshare.transpose(0, 2, 1) @ q
+    back = {n: d.reshape(-1, WIDTH) for n, d in (("query", dq), ("key", dk), ("value", dv))}
+    dx = dh.reshape(-1, WIDTH) + sum(d @ w[n].T for n, d in back.items())
     dtoken = np.zeros_like(w["token"])
-    dtoken[present] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first)
-    return float(loss), {
-        "token": dtoken, "place": dx.sum(axis=0), "query": flat @ dq.reshape(-1, WIDTH),
-        "key": flat @ dk.reshape(-1, WIDTH), "value": flat @ dv.reshape(-1, WIDTH),
-        "out": h.reshape(-1, WIDTH).T @ p.reshape(-1, CLASSES), "bias": np.ones(tokens.size, p.dtype) @ p.reshape(-1, CLASSES)}
+    order = np.argsort(tokens.astype(np.int16), axis=None, kind="stable")
+    present, first = np.unique(tokens.ravel()[order], return_index=True)
+    dtoken[present] = np.add.reduceat(dx[order], first)
+    flat = x.reshape(-1, WIDTH).T
+    return float(loss), {"token": dtoken, "place": dx.reshape(x.shape).sum(axis=0), **{n: flat @ d for n, d in back.items()},
+                         "out": h.T @ p, "bias": np.ones(len(p), p.dtype) @ p}
 
 
 class Learner:
@@ -136,16 +149,13 @@ def token_scores(w: dict, classes: np.ndarray, counts: np.ndarray) -> np.ndarray
     nth, owner = ragged(np.zeros(len(n), np.int64), n), np.repeat(np.arange(len(n)), n)
     first, end = begins[owner] + nth * step, (begins + counts)[owner]
     place = np.arange(WINDOW)
-    for at in range(0, len(first), 512):
-        index = first[at:at + 512, None] + place
-        scored = (index < end[at:at + 512, None]) & ((place >= OVERLAP) | (nth[at:at + 512, None] == 0))
+    for at in range(0, len(first), 64):
+        index = first[at:at + 64, None] + place
+        scored = (index < end[at:at + 64, None]) & ((place >= OVERLAP) | (nth[at:at + 64, None] == 0))
         x, _, _, v, share = _attended(w, before[np.minimum(index, len(classes) - 1)])
-        h = (x + share @ v)[scored]
-        logits = h @ w["out"] + w["bias"]
+        p, total = _likelihoods(w, (x + share @ v)[scored])
         target = classes[index[scored]]
-        highest = logits.max(axis=1)
-        own = logits[np.arange(len(target)), target] - highest
-        out[index[scored]] = own - np.log(np.exp(logits - highest[:, None]).sum(axis=1))
+        out[index[scored]] = np.log(p[np.arange(len(target)), target] / total)
     return out
 
 
@@ -202,9 +212,9 @@ def _piece_counts(words: DataFrame, model: Broadcast, size: int) -> np.ndarray:
 
 
 def _train(texts: DataFrame, subwords: Broadcast, frequencies: np.ndarray) -> dict[str, np.ndarray]:
-    """Average the weights of all tasks after each pass; every pass learns from all tokens."""
+    """Learn from every token once, in as many turns as there are PARTS; the weights of all tasks are averaged after each."""
     weights = fresh_weights(frequencies)
-    for turn in range(PASSES):
+    for turn in range(PARTS):
         def learn(batches: Iterator[pa.RecordBatch], start=dict(weights), turn=turn) -> Iterator[pa.RecordBatch]:
             pieces, learner, rng = Subwords(*subwords.value), Learner(start), np.random.default_rng(turn)
             for batch in batches:
@@ -217,9 +227,10 @@ def _train(texts: DataFrame, subwords: Broadcast, frequencies: np.ndarray) -> di
             if learner.tokens:
                 flat, n = learner.flat.astype(np.float64), float(learner.tokens)
                 yield pa.record_batch([np.arange(len(flat)), flat * n, np.full(len(flat), n)], ["at", "sum", "n"])
-        rows = texts.mapInArrow(learn, "at long, sum double, n double").groupBy("at").agg((F.sum("sum") / F.sum("n")).alias("w")).toPandas()
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == turn)
+        rows = part.mapInArrow(learn, "at long, sum double, n double").groupBy("at").agg((F.sum("sum") / F.sum("n")).alias("w")).toPandas()
         if rows.empty:
-            break
+            continue
         flat, at = rows.sort_values("at").w.to_numpy(np.float32), 0
         for k in weights:
             weights[k], at = flat[at:at + weights[k].size].reshape(weights[k].shape), at + weights[k].size

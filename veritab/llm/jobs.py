@@ -74,10 +74,12 @@ HOST_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block",
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: host rules first, then URL patterns."""
+    """Allow or block every page by its URL: host rules first, then URL patterns, each in a column of its own."""
+    hosts = [host + path for _, host, path in HOST_RULES]
     rules = [url_filter.host_rule(*x) for x in HOST_RULES] + [url_filter.pattern_rule(*x) for x in url_filter.DEFAULT_PATTERNS]
     return url_filter.with_verdict(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
-        "page_id", "host", "path", "rule", "verdict")
+        "page_id", "host", "path", F.when(F.col("rule").isin(hosts), F.col("rule")).alias("rule"), "verdict",
+        F.when(~F.col("rule").isin(hosts), F.col("rule")).alias("pattern"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
