@@ -63,6 +63,11 @@ def _fields(record: Column) -> Column:
     )).otherwise(x["all"]))
 
 
+def csv_records(text: Column) -> Column:
+    """All records of a CSV text, header included, as arrays of fields; an empty field is null."""
+    return F.transform(_records(text), lambda r: F.transform(_fields(r), lambda x: F.nullif(x, F.lit(""))))
+
+
 def _null_tokens(fields: Column) -> Column:
     return F.transform(fields, lambda x: F.when(~x.isin(*NULL_TOKENS), x))
 

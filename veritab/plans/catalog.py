@@ -2,7 +2,22 @@
 
 from __future__ import annotations
 
-from veritab.plans import checks, cleaning, grading, loading, query_costs, query_pairs, reports, sales, sessions, shop
+from veritab.plans import (
+    checks,
+    cleaning,
+    data_impact,
+    exercises,
+    grading,
+    live_sessions,
+    loading,
+    query_costs,
+    query_pairs,
+    reports,
+    sales,
+    sales_credit,
+    sessions,
+    shop,
+)
 from veritab.sources import generate
 from veritab.sources.tables import shop_tables_load
 from veritab.streaming import jobs as streams
@@ -18,8 +33,8 @@ def _jobs(module, suffix="_job"):
 def all_jobs() -> dict:
     """Job name -> function of (spark, data_dir)."""
     out = {}
-    for module in (sales, shop, cleaning, grading, loading, query_costs, query_pairs, sessions, checks, reports,
-                   generate, streams):
+    for module in (sales, sales_credit, shop, cleaning, exercises, grading, loading, query_costs, query_pairs, data_impact,
+                   sessions, live_sessions, checks, reports, generate, streams):
         out.update(_jobs(module))
     out["shop_tables_load"] = shop_tables_load
     return dict(sorted(out.items()))
