@@ -10,8 +10,8 @@ All results of the suite are then compared in one job: every side is
 stacked under its pair id and grouped by whole row (see
 ``veritab.operators.compare``), so each expected query runs exactly once
 and only one small row of counts per pair comes back to the driver.  If a
-candidate fails while executing, the pairs are compared one by one to find
-it, and its side is dropped.
+candidate fails while executing, the pairs are halved until it is found, and
+its side is dropped.
 """
 
 from __future__ import annotations
@@ -82,8 +82,24 @@ def graded_score(got_exists, relation, extra, equal, match, overlap) -> float:
     return 0.01
 
 
-def _stats(sides: list[Side]) -> dict[int, dict]:
-    return {r["key"]: r.asDict() for r in compare_stats(sides).collect()}
+def _stats(sides: list[Side], failed: dict[int, str]) -> dict[int, dict]:
+    """The counts of all comparisons, from one job if no candidate fails.
+
+    If one does, the comparisons are halved until it stands alone; its error
+    class goes into ``failed`` and its expected result is counted by itself.
+    """
+    try:
+        return {r["key"]: r.asDict() for r in compare_stats(sides).collect()}
+    except PySparkException as exc:
+        if not exc.getCondition():  # not a fault of a query
+            raise
+        if len(sides) > 1:
+            half = len(sides) // 2
+            return _stats(sides[:half], failed) | _stats(sides[half:], failed)
+        if sides[0].got is None:
+            raise
+        failed[sides[0].key] = error_class(exc)
+        return _stats([Side(sides[0].key, sides[0].want, None)], failed)
 
 
 def grade_pairs(spark: SparkSession, pairs: list[tuple], chunk: int = 32) -> DataFrame:
@@ -122,19 +138,11 @@ def grade_sides(sides: list[Side], meta: dict[int, dict] | None = None) -> list[
     such as a lost executor, is raised.  Rows follow PAIR_SCHEMA.
     """
     meta = meta or {s.key: {"fault": None, "error_class": None} for s in sides}
-    try:
-        stats = _stats(sides)
-    except PySparkException:
-        stats = {}
-        for i, s in enumerate(sides):
-            try:
-                stats.update(_stats([s]))
-            except PySparkException as exc:
-                if not exc.getCondition():  # not a fault of the query
-                    raise
-                meta[s.key]["error_class"] = error_class(exc)
-                sides[i] = Side(s.key, s.want, None)
-                stats.update(_stats([sides[i]]))
+    failed: dict[int, str] = {}
+    stats = _stats(sides, failed)
+    sides = [Side(s.key, s.want, None) if s.key in failed else s for s in sides]
+    for key, error in failed.items():
+        meta[key]["error_class"] = error
 
     rows = []
     for s in sides:
