@@ -5,7 +5,8 @@ occurs.  Hashed darts fall on every unit of an element's weight in order of
 rank; each coordinate of the signature keeps the earliest dart that names it.
 Two documents agree on a coordinate with a probability equal to their weighted
 Jaccard similarity.  Bands of coordinates bring likely pairs together, and all
-coordinates estimate how similar they are.
+coordinates estimate how similar they are.  Where the estimate is too close to
+the limit to decide, the texts themselves do.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ BANDS, ROWS = 32, 8
 ASKERS, MEMBERS = 500, 5000
 #: Documents at least this similar are near duplicates.
 LEAST = 0.8
+#: An estimate below or from these (4.5 standard errors off the limit) settles a pair; between them the texts are compared.
+UNLIKE, ALIKE = 0.72, 0.88
 ODD = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(2 ** 64 - 1)
 #: Ranks at which one stretch of darts ends and the next begins.
@@ -115,20 +118,32 @@ def _sketched(batch_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     ).filter(pa.array(some))
 
 
-def _compared(group: pa.Table) -> pa.Table:
-    """Links between askers and members of other components: one for each asker and component."""
+def _compared(group: pa.Table, keep: int) -> pa.Table:
+    """Likely links between askers and members of other components: the ``keep`` best for each asker and component.
+
+    ``more`` marks the askers that have further ones.
+    """
     def side(asks: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = group.filter(pa.array(group["asks"].to_numpy() == asks))
         return (rows["id"].to_numpy(), rows["component"].to_numpy(),
                 np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES))
     (ids, own, asked), (others, theirs, members) = side(True), side(False)
-    links: list[tuple[int, int]] = []
+    found = [(ids[:0], others[:0], np.zeros(0), np.zeros(0, bool))]
     for i in range(len(ids)):
         # A quarter of the coordinates rules out all but the similar ones.
         near = np.flatnonzero((np.count_nonzero(members[:, :128] == asked[i, :128], axis=1) >= 77) & (theirs != own[i]))
-        near = near[_similarity(np.count_nonzero(members[near] == asked[i], axis=1)) >= LEAST]
-        links += [(int(ids[i]), int(others[near[k]])) for k in np.unique(theirs[near], return_index=True)[1]]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        alike = _similarity(np.count_nonzero(members[near] == asked[i], axis=1))
+        near, alike = near[alike >= UNLIKE], alike[alike >= UNLIKE]
+        order = np.lexsort((others[near], -alike, theirs[near]))
+        near, alike = near[order], alike[order]
+        place = np.arange(len(near)) - np.searchsorted(theirs[near], theirs[near])
+        # A certain link joins the two components, so that no other is needed.
+        best = alike[np.arange(len(near)) - place]
+        kept = (place < keep) & ((place == 0) | (best < ALIKE))
+        more = (place == keep) & (best < ALIKE)
+        found.append((np.full(kept.sum(), ids[i]), others[near[kept]], alike[kept], np.full(kept.sum(), more.any())))
+    a, b, alike, more = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"a": a, "b": b, "alike": alike, "more": more})
 
 
 def _similarity(alike):
@@ -141,7 +156,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     A class is a connected group of documents at least 0.8 similar, named by its
     smallest id.  Similarity is estimated from 512 coordinates, with a standard
-    error of 0.018 at 0.8; a pair at 0.8 shares a band with a probability of
+    error of 0.018 at 0.8, and counted on the texts where the estimate lies
+    between 0.72 and 0.88; a pair at 0.8 shares a band with a probability of
     0.997.  Texts with the same words are one document to the search, so any
     number of exact copies costs one comparison.
 
@@ -174,12 +190,20 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     signature = shown.select("id", "signature")
     pairs = (met.where("id != hub").select("id", "hub").distinct().join(signature, "id")
              .join(signature.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature")), "hub"))
-    links = pairs.where(F.arrow_udf(_pair_similarity, "double")("signature", "hub_signature") >= LEAST).select("id", "hub").checkpoint()
-    found = connected_components(links)
-
-    more = _links_between_components(met.where("n > 2").drop("hub"), found, signature).checkpoint()
-    if not more.isEmpty():
-        found = connected_components(found.union(more))
+    alike = F.arrow_udf(_pair_similarity, "double")("signature", "hub_signature")
+    likely = pairs.select(F.col("id").alias("a"), F.col("hub").alias("b"), alike.alias("alike")).where(F.col("alike") >= UNLIKE).checkpoint()
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    found = connected_components(_links(likely, texts))
+
+    keep = 4
+    while True:
+        likely = _likely_between_components(met.where("n > 2").drop("hub"), found, signature, keep).checkpoint()
+        if likely.isEmpty():
+            break
+        found = connected_components(found.union(_links(likely.select("a", "b", "alike").distinct(), texts)))
+        if likely.where("more").isEmpty():
+            break
+        keep *= 8  # those still apart try more members, in the end all
     first = first.join(found, F.col("first") == F.col("node"), "left").select(
         "content", "n_words", F.coalesce("component", "first").alias("class_id"))
     return sketches.join(first, ["content", "n_words"]).select("id", "class_id")
@@ -190,8 +214,39 @@ def _pair_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(_similarity((first == second).sum(axis=1)))
 
 
-def _links_between_components(met: DataFrame, found: DataFrame, signature: DataFrame) -> DataFrame:
-    """Links of bands whose members are still in several components."""
+def _shared_runs(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """The weighted Jaccard similarity of each pair of texts, counted on their runs of words."""
+    unit, doc, _, _ = _elements(pa.concat_arrays([a, b]))
+    pair = doc % len(a)
+    order = np.lexsort((unit, pair))
+    unit, pair = unit[order], pair[order]
+    twice = pair[1:][(unit[1:] == unit[:-1]) & (pair[1:] == pair[:-1])]
+    both = np.bincount(twice, minlength=len(a))
+    return both / np.maximum(np.bincount(pair, minlength=len(a)) - both, 1)
+
+
+def _text_similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for a, b in batches:
+        at, found = 0, [np.zeros(0)]
+        for part in slices(a, 1 << 20):
+            found.append(_shared_runs(part, b.slice(at, len(part))))
+            at += len(part)
+        yield pa.array(np.concatenate(found))
+
+
+def _links(likely: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of ``likely`` (a, b, alike) that are near duplicates; the texts of unclear ones are compared."""
+    unclear = likely.where(F.col("alike") < ALIKE).select("a", "b")
+    ids = unclear.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = texts.join(ids, "id", "left_semi").distinct()
+    compared = (unclear.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                .where(F.arrow_udf(_text_similarity, "double")("text_a", "text_b") >= LEAST))
+    return likely.where(F.col("alike") >= ALIKE).select("a", "b").union(compared.select("a", "b"))
+
+
+def _likely_between_components(met: DataFrame, found: DataFrame, signature: DataFrame, keep: int) -> DataFrame:
+    """Likely links (see ``_compared``) of bands whose members are still in several components."""
     members = met.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = members.groupBy("band", "component").agg(F.count("*").alias("size"), F.first("n").alias("n"))
     mixed_bands = (parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
@@ -213,4 +268,5 @@ def _links_between_components(met: DataFrame, found: DataFrame, signature: DataF
 
     askers = dealt(held.where("component != largest"), True, own("ask_blocks"), each("blocks"))
     everyone = dealt(held, False, each("ask_blocks"), own("blocks"))
-    return askers.union(everyone).groupBy("band", "ask_block", "block").applyInArrow(_compared, "a long, b long").distinct()
+    return askers.union(everyone).groupBy("band", "ask_block", "block").applyInArrow(
+        lambda group: _compared(group, keep), "a long, b long, alike double, more boolean")
