@@ -126,19 +126,17 @@ def _pair_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("history", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_words: int = 100_000,
-        max_pairs: int = 200_000, least_count: int = 10) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000, least_count: int = 10) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
 
     Rows with a null id, text or label are left out; a document labelled twice
     is toxic if either label says so.
 
     ``max_documents`` bounds the labelled documents used, taken by a hash of
-    their id; ``max_words`` and ``max_pairs`` bound the model to the most
-    frequent entries.  Rarer ones, and words seen fewer than ``least_count``
-    times, get the shared backoff probability in both classes.  Four fifths of
-    the documents feed the counts, the rest the logistic curve.  With no
-    labelled documents of a class, every text scores 0.
+    their id, and so the model too.  Words and pairs seen in fewer than
+    ``least_count`` documents get the shared backoff probability in both
+    classes.  Four fifths of the documents feed the counts, the rest the
+    logistic curve.  With no labelled documents of a class, every text scores 0.
     """
     spark = docs.sparkSession
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
@@ -157,10 +155,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_wor
             F.sum("ordinary").alias("after_ordinary"), F.sum("toxic").alias("after_toxic"),
             F.count("*").alias("following"))
         seen = F.col("ordinary") + F.col("toxic")
-        words = (singles.where(seen >= least_count).orderBy(seen.desc(), "word").limit(max_words)
+        words = (singles.where(seen >= least_count)
                  .join(histories, "word", "left").na.fill(0).toPandas().sort_values("word", ignore_index=True))
-        common = (pairs.where(seen >= least_count).where("history != ''")
-                  .orderBy(seen.desc(), "history", "word").limit(max_pairs).toPandas())
+        common = pairs.where(seen >= least_count).where("history != ''").toPandas()
     finally:
         pairs.unpersist()
     if not totals[0] or not totals[1]:
