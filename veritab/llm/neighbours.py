@@ -20,8 +20,8 @@ from veritab.session import fresh_path
 LINKS, BACK_LINKS = 20, 20
 #: Vectors of a starting group, how many groupings there are, and rounds of joins after them.
 GROUP, GROUPINGS, ROUNDS = 1500, 4, 4
-#: Nearest vectors a search remembers, how many of them it visits at a time, and rounds at most.
-POOL, VISITS, STEPS = 400, 100, 12
+#: The least number of nearest vectors that a search remembers, and its rounds at most.
+POOL, STEPS = 400, 12
 
 
 def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -118,25 +118,35 @@ def _rough_cosines(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", _units(a), _units(b)), pa.float32())
 
 
+def pool_size(nodes: int) -> int:
+    """How many of the nearest vectors a search remembers: four times the square root of all, POOL at least.
+
+    A fixed number would lose more and more neighbours as the table grows.
+    """
+    return max(POOL, int(4 * np.sqrt(nodes)))
+
+
 def _searched(queries: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``query, id, score``: the nearest nodes that a greedy search from each query's own node finds.
 
     The search goes by 16-bit unit vectors; the scores of what it remembers are exact.
+    Each round visits the nearest quarter of what it remembers.
     """
+    remembered = pool_size(nodes.count())
     cosine, rough = F.arrow_udf(_cosines, "double"), F.arrow_udf(_rough_cosines, "float")
     roads = links.select("u", "v").union(
         _top(links, "v", BACK_LINKS, F.desc("near"), "u").select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
     wanted = queries.select(F.col("id").alias("query"), F.col("unit").alias("asked"))
     pool = wanted.select("query", F.col("query").alias("id"), F.lit(1).cast("float").alias("score"), F.lit(False).alias("visited")).checkpoint()
     for _ in range(STEPS):
-        ahead = _top(pool.where("not visited"), "query", VISITS, F.desc("score"), "id").select("query", "id")
+        ahead = _top(pool.where("not visited"), "query", remembered // 4, F.desc("score"), "id").select("query", "id")
         reached = (ahead.join(roads, ahead.id == roads.u).select("query", F.col("v").alias("id")).distinct()
                    .join(pool.select("query", "id"), ["query", "id"], "left_anti"))
         scored = (reached.join(nodes.select("id", "unit"), "id").join(wanted, "query")
                   .select("query", "id", rough("unit", "asked").alias("score"), F.lit(False).alias("visited")))
         seen = (pool.join(ahead.withColumn("now", F.lit(True)), ["query", "id"], "left")
                 .select("query", "id", "score", (F.col("visited") | F.coalesce("now", F.lit(False))).alias("visited")))
-        pool = _top(seen.union(scored), "query", POOL, F.desc("score"), "id").checkpoint()
+        pool = _top(seen.union(scored), "query", remembered, F.desc("score"), "id").checkpoint()
         if pool.where("not visited").isEmpty():
             break
     asked = queries.select(F.col("id").alias("query"), F.col("vector").alias("asked"))
@@ -150,7 +160,8 @@ def nearest_neighbours(vectors: DataFrame, queries, k: int = 5, id_column: str =
     ``queries`` is a condition on the id.  Nearness is the cosine of the
     original vectors in double precision; ties go to the smaller id, and with
     fewer candidates than ``k`` all are returned.  Vectors that are null,
-    empty, zero or hold a null or non-finite number take no part.
+    empty, zero or hold a null or non-finite number take no part; shorter ones
+    are filled up with zeros.
 
     Equal vectors are one node of the graph, whatever their number; a node
     passes on its ``k + 1`` smallest ids, which is all that a result can show.
@@ -160,6 +171,8 @@ def nearest_neighbours(vectors: DataFrame, queries, k: int = 5, id_column: str =
     usable = vectors.select(F.col(id_column).cast("long").alias("id"), value.cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & (F.size("vector") > 0)
         & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)).distinct()
+    longest = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    usable = usable.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
     path = fresh_path(spark, "vectors")
     usable.groupBy("vector").agg(F.min("id").alias("id")).select(
         "id", "vector", F.arrow_udf(_unit_binaries, "binary")("vector").alias("unit")).write.parquet(path)
