@@ -31,10 +31,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; texts without words all stay."""
+    """The document with the smallest id of each group, and of repeated rows one; different texts without words all stay."""
     copy = _unused(docs, "copy_id")
     copies = near_duplicates.near_duplicate_classes(docs).where("id != class_id").select(F.col("id").alias(copy))
-    return docs.join(copies, docs.doc_id == copies[copy], "left_anti")
+    return docs.join(copies, docs.doc_id == copies[copy], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
