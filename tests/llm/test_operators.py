@@ -1,8 +1,10 @@
 """Operators against plain Python versions on small rows, odd ones included."""
 
+import gzip
 import math
 import os
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -144,3 +146,39 @@ def test_one_long_text_teaches_its_pattern(spark):
     docs = spark.createDataFrame([(1, "the mat is on " * 4000)], "doc_id long, text string")
     row = attention_lm.with_scores(docs, "doc_id > 0", MODEL).first()
     assert row.score / row.n_tokens > -0.1  # each word follows from the one before
+
+
+def test_long_words_are_solved_like_short_ones(monkeypatch):
+    table = pieces.PieceTable.read(MODEL)
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("theainer梦想的x"), 150)) for _ in range(5)] + ["x" * 150]
+    want = table.encode_words(words)[0].tolist()
+    monkeypatch.setattr(pieces, "LONG_WORD", 10)
+    assert table.encode_words(words)[0].tolist() == want
+
+
+def test_packed_and_binary_responses():
+    page = "<p>Überall</p>".encode()
+
+    def texts(http: bytes, body: bytes) -> list[bytes]:
+        rows = web_archive.derive(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\n\r\nHTTP/1.1 200 OK\r\n" + http + b"\r\n\r\n" + body)
+        assert rows[0]["warc_type"] == "metadata"
+        return [r["record"].partition(b"\r\n\r\n")[2].strip().decode() for r in rows[1:]]
+
+    packed = gzip.compress(page)
+    chunks = b"%x\r\n%s\r\n5;x=1\r\n%s\r\n0\r\n\r\n" % (len(packed) - 5, packed[:-5], packed[-5:])
+    assert texts(b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks) == ["Überall"]
+    assert texts(b"Content-Encoding: gzip", page) == texts(b"Transfer-Encoding: chunked", page) == ["Überall"]  # stored unpacked
+    for body in (zlib.compress(page), zlib.compress(page)[2:-4]):
+        assert texts(b"Content-Encoding: deflate", body) == ["Überall"]
+    assert texts(b"Content-Type: image/png", b"\x89PNG\r\n\0") == texts(b"Content-Encoding: br", b"junk") == texts(b"X: y", b"\0\1") == []
+    assert texts(b"Content-Encoding: gzip", b"") == [""]
+
+
+def test_url_patterns_with_open_words_have_tokens(spark):
+    rules = [url_filter.pattern_rule(*x) for x in url_filter.DEFAULT_PATTERNS]
+    assert all(r.tokens for r in rules)
+    urls = {"http://a.net/login-now": "*/login*", "http://a.net/LOGINS": "*/login*", "http://my.spam-site.net/": "*spam-*",
+            "http://antispam-site.net": "*spam-*", "http://a.net/xlogin": None, "http://a.net/setup.exe": "*.exe"}
+    pages = spark.createDataFrame([(u, 1, 2) for u in urls], "url string, judged int, best int")
+    assert {r.url: r.rule for r in url_filter.with_verdict(pages, rules).collect()} == urls

@@ -238,7 +238,7 @@ def _train(texts: DataFrame, subwords: Broadcast, frequencies: np.ndarray) -> di
 
 
 def with_scores(docs: DataFrame, training, model_file: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with n_tokens, n_known, train_tokens, base_score and score, which must be new names.
+    """``docs`` with n_tokens, n_known, train_tokens, base_score and score in place of the text; they must be new names.
 
     ``training`` is a condition that selects the rows to learn from.  Texts are
     lower-cased (A-Z) and cut at white space; an end token follows the words.

@@ -28,17 +28,23 @@ WORD = re.compile(r" *[^ ]+| +$")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: How far below the lowest piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
+#: Longer words, such as texts without spaces, are solved one by one.
+LONG_WORD = 200
 #: The upper 20 bits of a hash index a table of those that any piece has.
 SEEN_SHIFT = np.uint64(44)
 
 
+def _mixed(points: np.ndarray) -> np.ndarray:
+    c = points.astype(np.uint64) + np.uint64(1)
+    c = (c ^ (c << np.uint64(21))) * np.uint64(0xD6E8FEB86659FD93)
+    return c ^ (c >> np.uint64(32))
+
+
 def _hashes(points: np.ndarray) -> np.ndarray:
     """Prefix hashes of equal-length words, given as a row of code points each."""
     out = np.zeros((points.shape[1] + 1, len(points)), np.uint64)
     for j in range(points.shape[1]):
-        c = points[:, j].astype(np.uint64) + np.uint64(1)
-        c = (c ^ (c << np.uint64(21))) * np.uint64(0xD6E8FEB86659FD93)
-        out[j + 1] = out[j] * BASE + (c ^ (c >> np.uint64(32)))
+        out[j + 1] = out[j] * BASE + _mixed(points[:, j])
     return out
 
 
@@ -108,14 +114,43 @@ class PieceTable:
                 best[end][word], piece[end][word], step[end][word] = score[better], self.ids[at], n
         return piece, step
 
+    def _solve_long(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """What ``_solve`` finds, for one long word: all its places probe the pieces together, one substring length at a time."""
+        points = _mixed(np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32))
+        key, found = np.zeros(len(points), np.uint64), []
+        for n in range(1, min(self.longest, len(points)) + 1):
+            key = key[:len(points) - n + 1] * BASE + points[n - 1:]
+            start = np.flatnonzero(self.seen[key >> SEEN_SHIFT])
+            at = np.minimum(np.searchsorted(self.keys, key[start]), len(self.keys) - 1)
+            is_piece = self.keys[at] == key[start]
+            found.append((start[is_piece] + n, np.full(is_piece.sum(), n), at[is_piece]))
+        ends, sizes, at = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((-sizes, ends))
+        ends, sizes, at = ends[order], sizes[order], at[order]
+        cuts = np.searchsorted(ends, np.arange(len(points) + 2)).tolist()
+        lengths, scores, ids = sizes.tolist(), self.scores[at].tolist(), self.ids[at].tolist()
+        unknown = float(self.scores.min() - UNKNOWN_PENALTY)
+        best, piece, step = [0.0], [-1], [1]
+        for end in range(1, len(points) + 1):
+            top, which, size = best[end - 1] + unknown, -1, 1
+            for k in range(cuts[end], cuts[end + 1]):
+                score = best[end - lengths[k]] + scores[k]
+                if score > top:
+                    top, which, size = score, ids[k], lengths[k]
+            best.append(top)
+            piece.append(which)
+            step.append(size)
+        return np.array(piece, np.int32)[:, None], np.array(step, np.int32)[:, None]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids of distinct words, one after another, and how many each word has."""
         counts, found = np.zeros(len(words), np.int64), []
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for length in np.unique(lengths[lengths > 0]).tolist():
             of_length = np.flatnonzero(lengths == length)
-            for at in np.array_split(of_length, -(-len(of_length) * length // 400_000)):
-                piece, step = self._solve([words[i] for i in at], length)
+            parts = len(of_length) if length > LONG_WORD else -(-len(of_length) * length // 400_000)
+            for at in np.array_split(of_length, parts):
+                piece, step = self._solve_long(words[at[0]]) if length > LONG_WORD else self._solve([words[i] for i in at], length)
                 place, rows, depth = np.full(len(at), length), np.arange(len(at)), 0
                 while len(rows):
                     ids = piece[place, rows]

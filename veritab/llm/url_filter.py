@@ -3,6 +3,8 @@
 Every rule is stored under one word that a matching URL must contain: the one
 that the fewest of the given URLs have.  A URL's words fetch its candidate
 rules in an equi-join, and only those run their regular expressions.
+Where a pattern leaves one end of a word open, as in ``/login*``, the letters at
+its other end are the token.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ DEFAULT_PATTERNS = (
 )
 
 
+#: Letters that stand for a word of which a pattern gives only the start or the end.
+EDGE = 4
+
+
 @dataclass(frozen=True)
 class Rule:
     """One rule: its text, verdict, the expression to run and the words a match must contain."""
@@ -46,8 +52,10 @@ def host_rule(verdict: str, host: str, path: str = "/") -> Rule:
 
 def pattern_rule(verdict: str, pattern: str) -> Rule:
     """A rule for URLs (without scheme) that match ``pattern`` from end to end, ignoring letter case."""
-    edged = f"/{pattern}/"
-    whole = re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", edged.lower())
+    edged = f"/{pattern}/".lower()
+    whole = re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", edged)
+    whole += [f"{x}*" for x in re.findall(rf"(?<![a-z0-9*])([a-z0-9]{{{EDGE}}})[a-z0-9]*\*", edged)]
+    whole += [f"*{x}" for x in re.findall(rf"\*[a-z0-9]*([a-z0-9]{{{EDGE}}})(?![a-z0-9*])", edged)]
     expression = "(?is)^" + ".*".join(_quoted(x) for x in pattern.split("*")) + "$"
     return Rule(pattern, verdict, ALLOW_PATTERN if verdict == "allow" else BLOCK_PATTERN, expression,
                 tuple(dict.fromkeys(whole)))
@@ -99,14 +107,18 @@ def with_verdict(pages: DataFrame, rules: list[Rule], url_column: str = "url", d
         raise ValueError("no rules given")
     url = F.col(url_column)
     urls = pages.where(F.instr(url, "://") > 0).select(url.alias("judged")).distinct()
-    tokens = F.array_distinct(F.split(F.lower(_after_scheme(F.col("judged"))), "[^a-z0-9]+"))
-    url_tokens = urls.select("judged", F.explode(F.array_union(tokens, F.array(F.lit("")))).alias("token"))
+    words = F.split(F.lower(_after_scheme(F.col("judged"))), "[^a-z0-9]+")
+    long = F.filter(words, lambda x: F.length(x) >= EDGE)
+    tokens = F.concat(words, F.transform(long, lambda x: F.concat(F.substring(x, 1, EDGE), F.lit("*"))),
+                      F.transform(long, lambda x: F.concat(F.lit("*"), F.right(x, F.lit(EDGE)))), F.array(F.lit("")))
+    url_tokens = urls.select("judged", F.explode(F.array_distinct(tokens)).alias("token"))
     subject = F.concat(host_of(F.col("judged")), F.regexp_extract(_after_scheme(F.col("judged")), r"^[^/?#]*((?s).*)", 1))
     matched = (url_tokens.join(_index(pages.sparkSession, rules, url_tokens), "token")
                .where(F.regexp_like(subject, F.col("expression")))
                .groupBy("judged")
                .agg(F.max(F.struct("level", F.length("rule").alias("size"), "rule", "verdict")).alias("best")))
-    return (pages.join(matched, url.eqNullSafe(F.col("judged")), "left")
+    url, best = pages[url_column], matched["best"]
+    return (pages.join(matched, url.eqNullSafe(matched["judged"]), "left")
             .select(*[pages[c] for c in pages.columns], host_of(F.coalesce(url, F.lit(""))).alias("host"),
-                    path_of(F.coalesce(url, F.lit(""))).alias("path"), F.col("best.rule").alias("rule"),
-                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+                    path_of(F.coalesce(url, F.lit(""))).alias("path"), best["rule"].alias("rule"),
+                    F.coalesce(best["verdict"], F.lit(default)).alias("verdict")))

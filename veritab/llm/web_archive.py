@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,7 +34,10 @@ UNSHOWN = re.compile(r"<(script|style|noscript|template|title)\b[^<>]*>|<!--", r
 CLOSE = {None: re.compile("-->")} | {name: re.compile(f"</{name}", re.I | re.A) for name in ("script", "style", "noscript", "template", "title")}
 LINE_END = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav"
                       r"|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
 TAG = re.compile(r"<[/!?A-Za-z][^<>]*>")
+#: Media types that hold text; a response without a type counts as text unless it has a zero byte near its start.
+TEXT_TYPE = re.compile(r"\s*(?:text/|application/(?:[\w.-]+\+)?(?:xml|json)\b)", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -66,11 +70,66 @@ def _digest(data: bytes) -> str:
     return "sha256:" + hashlib.sha256(data).hexdigest()
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The content of a chunked body; archives that store it joined already leave no chunk sizes, and it stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK_SIZE.match(data, at):
+        size = int(found[1], 16)
+        parts.append(data[found.end():found.end() + size])
+        at = found.end() + size + 2
+        if not size or at >= len(data):
+            return b"".join(parts)
+    return b"".join(parts) if parts else data
+
+
+def _unpacked(data: bytes, coding: str) -> bytes | None:
+    """The content behind one content coding, as far as it can be read; null for an unknown coding."""
+    if coding in ("", "identity"):
+        return data
+    if coding in ("gzip", "x-gzip"):
+        if not data.startswith(b"\x1f\x8b"):
+            return data  # stored unpacked
+        forms = (31,)
+    elif coding == "deflate":
+        forms = (15, -15)  # with and without the zlib header
+    else:
+        return None
+    for form in forms:
+        reader, parts = zlib.decompressobj(form), []
+        try:
+            for at in range(0, len(data), 1 << 16):  # a damaged end leaves what came before it
+                parts.append(reader.decompress(data[at:at + (1 << 16)]))
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return b"" if coding != "deflate" else data
+
+
+def content(payload: bytes, headers: dict[str, str]) -> bytes | None:
+    """The page behind a response's transfer and content codings; null if one is unknown."""
+    low = {k.lower(): v.lower() for k, v in headers.items()}
+    if "chunked" in low.get("transfer-encoding", ""):
+        payload = _unchunked(payload)
+    for coding in reversed(low.get("content-encoding", "").split(",")):
+        if payload is not None:
+            payload = _unpacked(payload, coding.strip())
+    return payload
+
+
 def _written(headers: dict[str, str], block: bytes) -> bytes:
     lines = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v)
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _decoded(body: bytes, kind: str) -> str:
+    charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
+    try:
+        return body.decode(charset[1] if charset else "utf-8", "replace")
+    except LookupError:
+        return body.decode("utf-8", "replace")
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The records derived from one archived record; see ``derived_records``."""
     if record is None:
@@ -89,11 +148,9 @@ def derive(record: bytes | None) -> list[dict]:
     status, *fields = http.split(b"\r\n")
     answered = _headers(fields)
     kind = next((v for k, v in answered.items() if k.lower() == "content-type"), "")
-    charset = CHARSET.search(kind) or CHARSET.search(payload[:1024].decode("latin-1"))
-    try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
+    body = content(payload, answered)
+    has_text = body is not None and bool(TEXT_TYPE.match(kind) if kind else b"\0" not in body[:1024])
+    page = _decoded(body, kind) if has_text else ""
     link = {
         "refers_to": low["warc-record-id"], "target_uri": low.get("warc-target-uri"), "warc_date": low.get("warc-date"),
         "source_payload_digest": low.get("warc-payload-digest") or _digest(payload),
@@ -101,9 +158,13 @@ def derive(record: bytes | None) -> list[dict]:
     }
     facts = {"http-status": status.decode("latin-1"), "http-headers": answered, "payload-length": len(payload),
              "source-payload-digest": link["source_payload_digest"], "source-block-digest": link["source_block_digest"]}
+    made_of = [("metadata", "application/json", json.dumps(facts, ensure_ascii=False, sort_keys=True).encode())]
+    if has_text:
+        made_of.append(("conversion", "text/plain; charset=utf-8", plain_text(page).encode("utf-8", "replace")))
+    if body is None:
+        link["problem"] = "unknown content encoding"
     out = []
-    for kind, form, made in (("metadata", "application/json", json.dumps(facts, ensure_ascii=False, sort_keys=True).encode()),
-                             ("conversion", "text/plain; charset=utf-8", plain_text(page).encode("utf-8", "replace"))):
+    for kind, form, made in made_of:
         name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, link['refers_to'] + kind)}>"
         headers = {"WARC-Type": kind, "WARC-Record-ID": name, "WARC-Refers-To": link["refers_to"],
                    "WARC-Target-URI": link["target_uri"], "WARC-Date": link["warc_date"],
@@ -113,7 +174,11 @@ def derive(record: bytes | None) -> list[dict]:
 
 
 def derived_records(records: DataFrame, record_column: str = "record") -> DataFrame:
-    """One metadata and one conversion record for each response record (binary column).
+    """One metadata record for each response record (binary column), and one conversion record for those that hold text.
+
+    Chunked, gzip and deflate bodies are unpacked first.  Images and other
+    binary types have no conversion record, nor have bodies in another coding,
+    whose metadata row names the problem.
 
     Record ids follow from the source's id, so a repeated run or a task run
     again writes the same records.  Other record types derive nothing.  A null
