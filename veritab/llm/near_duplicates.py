@@ -31,6 +31,8 @@ ASKERS, MEMBERS = 500, 5000
 LEAST = 0.8
 #: An estimate below or from these (4.5 standard errors off the limit) settles a pair; between them the texts are compared.
 UNLIKE, ALIKE = 0.72, 0.88
+#: Members of another component whose texts are compared first.
+FEW = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(2 ** 64 - 1)
 #: Ranks at which one stretch of darts ends and the next begins.
@@ -118,8 +120,8 @@ def _sketched(batch_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     ).filter(pa.array(some))
 
 
-def _compared(group: pa.Table, keep: int) -> pa.Table:
-    """Likely links between askers and members of other components: the ``keep`` best for each asker and component.
+def _compared(group: pa.Table, keep: int | None) -> pa.Table:
+    """Likely links between askers and members of other components: the ``keep`` best (null: all) for each asker and component.
 
     ``more`` marks the askers that have further ones.
     """
@@ -128,6 +130,7 @@ def _compared(group: pa.Table, keep: int) -> pa.Table:
         return (rows["id"].to_numpy(), rows["component"].to_numpy(),
                 np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES))
     (ids, own, asked), (others, theirs, members) = side(True), side(False)
+    keep = keep or len(others) + 1
     found = [(ids[:0], others[:0], np.zeros(0), np.zeros(0, bool))]
     for i in range(len(ids)):
         # A quarter of the coordinates rules out all but the similar ones.
@@ -195,15 +198,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = connected_components(_links(likely, texts))
 
-    keep = 4
-    while True:
+    for keep in (FEW, None):  # those still apart after the best few try all others
         likely = _likely_between_components(met.where("n > 2").drop("hub"), found, signature, keep).checkpoint()
-        if likely.isEmpty():
-            break
-        found = connected_components(found.union(_links(likely.select("a", "b", "alike").distinct(), texts)))
+        links = _links(likely.select("a", "b", "alike").distinct(), texts).checkpoint()
+        if not links.isEmpty():
+            found = connected_components(found.union(links))
         if likely.where("more").isEmpty():
             break
-        keep *= 8  # those still apart try more members, in the end all
     first = first.join(found, F.col("first") == F.col("node"), "left").select(
         "content", "n_words", F.coalesce("component", "first").alias("class_id"))
     return sketches.join(first, ["content", "n_words"]).select("id", "class_id")
@@ -245,7 +246,7 @@ def _links(likely: DataFrame, texts: DataFrame) -> DataFrame:
     return likely.where(F.col("alike") >= ALIKE).select("a", "b").union(compared.select("a", "b"))
 
 
-def _likely_between_components(met: DataFrame, found: DataFrame, signature: DataFrame, keep: int) -> DataFrame:
+def _likely_between_components(met: DataFrame, found: DataFrame, signature: DataFrame, keep: int | None) -> DataFrame:
     """Likely links (see ``_compared``) of bands whose members are still in several components."""
     members = met.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = members.groupBy("band", "component").agg(F.count("*").alias("size"), F.first("n").alias("n"))
