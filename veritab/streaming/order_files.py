@@ -48,8 +48,17 @@ def cleaned_batches(files: DataFrame, recipe: str = "standard") -> DataFrame:
 def merge_files(spark: SparkSession, files: DataFrame, table: str) -> None:
     """Put the files' batches into the table at ``table`` where they are newer than what it holds.
 
-    Only the partitions of these batches are read and replaced.
+    Only the partitions of these batches are read and replaced.  Each file is
+    opened once, as opening small files takes longer than all else.
     """
+    files = files.persist()
+    try:
+        _merge(spark, files, table)
+    finally:
+        files.unpersist()
+
+
+def _merge(spark: SparkSession, files: DataFrame, table: str) -> None:
     part = F.floor(F.col("batch_id") / PART_IDS).cast("long").alias("part")
     touched = [r.part for r in files.select(part).distinct().collect()]
     if not touched:
