@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from itertools import zip_longest
 
 import pytest
 
+from veritab.operators import cell_diff
 from veritab.plans import grading
 from test_cleaning import py_clean
 from test_grading import COLS, NUM, NULLS, py_parse
@@ -72,3 +74,13 @@ def test_repeated_and_missing_order_ids(spark):
         (1, "7", 3, "order_id", "surplus_row", "7", None), (1, None, 1, "order_id", "surplus_row", None, None)]
     assert [r[4] for r in rows if r[0] == 2] == ["missing_row"] * 3
     assert [r[4] for r in rows if r[0] == 3] == ["surplus_row"] * 5
+
+
+def test_rows_are_sorted_in_parts_that_follow_the_size_of_the_files(spark, tiny, monkeypatch):
+    monkeypatch.setattr(cell_diff, "PART_BYTES", 1000)
+    submissions, raw = (spark.read.parquet(f"{tiny}/{t}.parquet") for t in ("csv_submissions", "raw_orders"))
+    parts = -(-sum(len(r.payload.encode()) for r in submissions.collect()) // 1000)
+    plan = cell_diff.cell_differences(submissions, raw)._jdf.queryExecution().executedPlan().toString()
+    for keys in ("submission_id", "batch_id", "batch_id, recipe"):
+        columns = ", ".join(rf"{k}#\d+L?" for k in keys.split(", "))
+        assert parts > 8 and re.search(rf"hashpartitioning\({columns}, {parts}\)", plan)

@@ -16,18 +16,26 @@ from veritab.operators.submissions import expected_rows, parse_payloads, submiss
 
 COMPARED = ("customer_name", "country", "product", "price", "quantity", "order_date")
 _ROW = ("submission_id", "order_id", "position")
+#: Bytes of submitted files whose rows are sorted together.
+PART_BYTES = 4 << 20
 
 
-def submitted_cells(submissions: DataFrame) -> DataFrame:
+def _parts(submissions: DataFrame) -> int:
+    """In how many parts to sort the rows, so that a part stays small however many files there are."""
+    size = submissions.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    return max(submissions.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+
+
+def submitted_cells(submissions: DataFrame, parts: int) -> DataFrame:
     """Every data line of the readable submissions, numbered within its order id in line order."""
-    rows = submission_rows(parse_payloads(submissions)).filter(F.col("line_no").isNotNull())
+    rows = submission_rows(parse_payloads(submissions)).filter(F.col("line_no").isNotNull()).repartition(parts, "submission_id")
     order_id = strip("order_id")
     position = F.row_number().over(Window.partitionBy("submission_id", order_id).orderBy("line_no"))
     return rows.select("submission_id", order_id.alias("order_id"), position.cast("bigint").alias("position"),
                        F.struct(F.col("order_id"), *COMPARED).alias("row"))
 
 
-def expected_cells(submissions: DataFrame, raw: DataFrame) -> DataFrame:
+def expected_cells(submissions: DataFrame, raw: DataFrame, parts: int) -> DataFrame:
     """The rows each submission should hold, numbered within their order id in the order of their cells.
 
     Each batch is cleaned and numbered once per recipe, then handed to its
@@ -37,9 +45,9 @@ def expected_cells(submissions: DataFrame, raw: DataFrame) -> DataFrame:
         text = F.col(name).cast("string")
         return F.when(~text.isin(*NULL_TOKENS), text).alias(name)
 
-    cleaned = expected_rows(raw, submissions).select(
+    cleaned = expected_rows(raw.repartition(parts, "batch_id"), submissions).select(
         "batch_id", "recipe", F.col("order_id").cast("string").alias("order_id"),
-        *[F.col(c) if c in ("price", "quantity") else as_read(c) for c in COMPARED])
+        *[F.col(c) if c in ("price", "quantity") else as_read(c) for c in COMPARED]).repartition(parts, "batch_id", "recipe")
     position = F.row_number().over(Window.partitionBy("batch_id", "recipe", "order_id").orderBy(*COMPARED))
     numbered = cleaned.select(
         "batch_id", "recipe", "order_id", position.cast("bigint").alias("position"),
@@ -64,11 +72,12 @@ def cell_differences(submissions: DataFrame, raw: DataFrame) -> DataFrame:
     quantities are equal if their numerals have the same value, all other cells
     if their texts are.  Of an unreadable submission every row is missing.
     """
-    got, want = submitted_cells(submissions), expected_cells(submissions, raw)
+    parts = _parts(submissions)
+    got, want = submitted_cells(submissions, parts), expected_cells(submissions, raw, parts)
     nothing = F.lit(None).cast(want.schema["row"].dataType)
     paired = (got.select(*_ROW, F.col("row").alias("got"), nothing.alias("want"))
               .unionByName(want.select(*_ROW, nothing.alias("got"), F.col("row").alias("want")))
-              .groupBy(*_ROW).agg(F.max("got").alias("got"), F.max("want").alias("want")))
+              .repartition(parts, "submission_id").groupBy(*_ROW).agg(F.max("got").alias("got"), F.max("want").alias("want")))
 
     def found(name: str, kind: str, differs: Column) -> Column:
         return F.when(differs, F.struct(
