@@ -118,9 +118,12 @@ def test_page_text_stays_whole_beside_letters_that_grow_in_lower_case():
 
 def test_attention_gradients_and_single_scores():
     rng = np.random.default_rng(1)
-    weights = {k: v.astype(np.float64) for k, v in attention_lm.fresh_weights(np.ones(attention_lm.CLASSES)).items()}
+    weights = {k: v.astype(np.float64) for k, v in attention_lm.fresh_weights(np.ones(128)).items()}
     tokens, targets = rng.integers(0, 99, (2, 2, attention_lm.WINDOW))
-    _, slope = attention_lm.gradients(weights, tokens, targets)
+    weights["node"] += rng.standard_normal(weights["node"].shape) / 5
+    slope = {k: np.zeros_like(v) for k, v in weights.items()}
+    for name, (rows, values) in attention_lm.gradients(weights, tokens, targets)[1].items():
+        slope[name][rows] = values
     for name in weights:
         at = np.unravel_index(np.abs(slope[name]).argmax(), slope[name].shape)
         moved = {k: v.copy() for k, v in weights.items()}
@@ -142,6 +145,29 @@ def test_training_windows_cover_every_token():
     assert (inputs[targets >= 0] == before).all()
 
 
+def test_every_piece_has_a_probability_of_its_own():
+    rng = np.random.default_rng(3)
+    frequencies = rng.integers(1, 99, 1000).astype(float)
+    weights = attention_lm.fresh_weights(frequencies)
+    weights["class"][:, :-1] = 0
+    shares = frequencies / frequencies.sum()
+    first = [attention_lm.token_scores(weights, np.array([rank]), np.array([1]))[0] for rank in range(1000)]
+    assert np.exp(first) == pytest.approx(shares, rel=1e-3)
+    weights["node"] += rng.standard_normal(weights["node"].shape).astype(np.float32)  # the shares of a class depend on the context
+    one, other = (np.exp([attention_lm.token_scores(weights, np.array([before, rank]), np.array([2]))[1] for rank in range(1000)])
+                  for before in (800, 900))
+    assert one.sum() == pytest.approx(1, abs=1e-3) and other.sum() == pytest.approx(1, abs=1e-3)
+    assert np.ptp((one / other)[511:]) > 0.1
+
+
+def test_rare_pieces_follow_from_their_context(spark):
+    from string import ascii_lowercase as letters
+    words = [a + b for a in letters for b in letters][:300]
+    text = " ".join(f"{w} {w}" for _ in range(40) for w in words)  # more kinds of pieces than one class could tell apart
+    row = attention_lm.with_scores(spark.createDataFrame([(i, text) for i in range(8)], "doc_id long, text string"), "doc_id > 0", MODEL).first()
+    assert row.score / row.n_tokens > -1.9  # by frequency alone: -2.5
+
+
 def test_one_long_text_teaches_its_pattern(spark):
     docs = spark.createDataFrame([(1, "the mat is on " * 4000)], "doc_id long, text string")
     row = attention_lm.with_scores(docs, "doc_id > 0", MODEL).first()

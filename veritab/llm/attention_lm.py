@@ -1,8 +1,9 @@
 """Score texts with a small causal self-attention model trained in numpy.
 
-The model reads subword ids of a given piece model.  The most frequent pieces
-are classes of their own, all others share one class and split its probability
-by their counts.  Training tasks start from the same weights, learn from
+The model reads subword ids of a given piece model, ranked by frequency.  Every
+piece has an embedding of its own.  The next one is predicted in two steps: a
+class of pieces of similar frequency, then the piece in it by yes-no decisions
+in a balanced tree, each with weights of its own.  Training tasks start from the same weights, learn from
 consecutive windows that cover every token of their documents, and their weights
 are averaged; the next part of the documents goes on from there.  To score a
 text, overlapping windows run through masked attention in batches, and each
@@ -13,6 +14,7 @@ stands a plain word-count score as a base line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +27,37 @@ from pyspark.sql import functions as F
 from veritab.llm.texts import LOWER_BYTES, ragged, slices, split_words, sums_by_run
 from veritab.session import fresh_path
 
-CLASSES, WIDTH = 128, 16
-END, OTHER = CLASSES - 2, CLASSES - 1
+WIDTH = 16
+#: The end token's rank; pieces follow it, the most frequent first.
+END = 0
 #: Tokens of a window, and how many of them only give context to the rest.
 WINDOW, OVERLAP = 32, 8
-PARTS, BATCH, RATE = 3, 32, 0.02
+PARTS, BATCH, RATE = 3, 128, 0.1
 #: Words that every task knows; the counts of all others meet their documents in a join.
 FREQUENT = 100_000
 
 
 def fresh_weights(frequencies: np.ndarray) -> dict[str, np.ndarray]:
-    """Small random weights; the bias starts from the logarithm of the class frequencies."""
+    """Small random weights in rows of WIDTH; at first, predictions follow the tokens' frequencies by rank.
+
+    Class k holds the 2**k ranks from 2**k - 1 on.  The nodes of its tree are rows 2**k to 2**(k + 1) - 2.
+    The last number of a class or node is its bias.
+    """
     rng = np.random.default_rng(0)
-    shapes = {"token": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-              "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-    weights = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
-    return weights | {"bias": np.log(frequencies / frequencies.sum()).astype(np.float32)}
+    classes = len(frequencies).bit_length()
+    sizes = {"place": WINDOW, "query": WIDTH, "key": WIDTH, "value": WIDTH, "class": classes, "token": len(frequencies), "node": 1 << classes}
+    weights = {k: (rng.standard_normal((n, WIDTH)) * 0.2).astype(np.float32) for k, n in sizes.items()}
+    weights["node"][:] = 0
+    shares = np.full(1 << classes, 1e-9)
+    shares[1:len(frequencies) + 1] = frequencies / frequencies.sum()
+    for k in range(classes):
+        mass = shares[1 << k:2 << k]
+        for depth in reversed(range(k)):
+            no, yes = mass.reshape(-1, 2).T
+            weights["node"][(1 << k) - 1 + (1 << depth):(1 << k) - 1 + (2 << depth), -1] = np.log(yes / no)
+            mass = no + yes
+        weights["class"][k, -1] = np.log(mass[0])
+    return weights
 
 
 #: Added to attention scores and logits before they are capped: later places get no share.
@@ -49,7 +66,8 @@ HIDDEN, CAP = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1), np.float3
 
 def _attended(w: dict, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     """Embedded tokens, queries, keys, values and attention shares of a batch of windows."""
-    x = w["token"][tokens] + w["place"]
+    x = w["token"].take(tokens, axis=0)
+    x += w["place"]
     flat = x.reshape(-1, WIDTH)
     q, k, v = ((flat @ w[n]).reshape(x.shape) for n in ("query", "key", "value"))
     q *= np.float32(WIDTH ** -0.5)
@@ -60,27 +78,82 @@ def _attended(w: dict, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     return x, q, k, v, share
 
 
-def _likelihoods(w: dict, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weight of every class after each row of ``h``, and the rows' sums."""
-    p = h @ w["out"]
-    p += w["bias"]
+def _hidden(x: np.ndarray, share: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """What the next token is predicted from, a row for each place; its last number is 1, for the biases."""
+    h = (x + share @ v).reshape(-1, WIDTH)
+    h[:, -1] = 1
+    return h
+
+
+def _class_shares(w: dict, h: np.ndarray) -> np.ndarray:
+    p = h @ w["class"].T
     np.exp(np.minimum(p, CAP, out=p), out=p)
-    return p, p @ np.ones(CLASSES, p.dtype)
+    p /= (p @ np.ones(p.shape[1], p.dtype))[:, None]
+    return p
+
+
+def _decisions(w: dict, h: np.ndarray, code: np.ndarray, kind: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every level's decisions on the way to tokens of falling rank: nodes, their weights, signs and the odds against each.
+
+    A level concerns the first rows only, as higher classes have deeper trees.
+    """
+    for depth in range(int(kind.max(initial=0))):
+        n = int(np.searchsorted(-kind, -depth))
+        path = code[:n] >> (kind[:n] - depth - 1)
+        node = (path >> 1) + (1 << kind[:n]) - 1
+        sign = (1 - 2 * (path & 1)).astype(h.dtype)
+        own = w["node"].take(node, axis=0)
+        odds = np.einsum("ij,ij->i", h[:n], own) * sign
+        yield node, own, sign, np.exp(np.minimum(odds, CAP, out=odds), out=odds)
+
+
+def _falling(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of falling ranks, and in it the ranks plus one and their classes."""
+    order = _order(targets)[::-1]
+    code = targets.take(order) + 1
+    return order, code, np.frexp(code.astype(np.float64))[1].astype(np.int64) - 1
+
+
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """The order of rising numbers; short ones sort fastest."""
+    return np.argsort(numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))), kind="stable")
+
 
+def _run_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of each run of equal row numbers, and the sum of their values."""
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])[:len(rows)])
+    if not len(first):
+        return rows, values
+    pairs = values.view(np.result_type(values, np.complex64))  # half as many numbers to add
+    return rows[first], np.add.reduceat(pairs, first).view(values.dtype)
 
-def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss in nats over all targets of at least 0, and its gradient for every weight."""
+
+def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """Mean loss in nats over all targets of at least 0, and for every weight the rows that matter with their gradients."""
     x, q, k, v, share = _attended(w, tokens)
-    h = (x + share @ v).reshape(-1, WIDTH)
-    p, total = _likelihoods(w, h)
     targets = targets.ravel()
-    row = np.flatnonzero(targets >= 0)
-    own = p[row, targets[row]]
-    loss = np.log(total[row] / own).mean()
-    each = (targets >= 0).astype(p.dtype) / p.dtype.type(len(row))
-    p *= (each / total)[:, None]
-    p[row, targets[row]] -= each[row]
-    dh = (p @ w["out"].T).reshape(x.shape)
+    at = np.flatnonzero(targets >= 0)
+    order, code, kind = _falling(targets[at])
+    at = at[order]
+    h = _hidden(x, share, v).take(at, axis=0)
+    each = h.dtype.type(1 / len(at))
+    p, mine = _class_shares(w, h), (np.arange(len(at)), kind)
+    loss = -np.log(p[mine]).sum()
+    p[mine] -= 1
+    p *= each
+    back_h = p @ w["class"]
+    nodes, slopes = [np.zeros(0, np.int64)], [h[:0]]
+    for node, own, sign, odds in _decisions(w, h, code, kind):
+        loss += np.log(1 + odds).sum()
+        error = odds / (1 + odds) * sign * each
+        own *= error[:, None]
+        back_h[:len(node)] += own
+        nodes.append(node)
+        slopes.append(h[:len(node)] * error[:, None])
+    back_h[:, -1] = 0
+    dh = np.zeros((len(targets), WIDTH), p.dtype)
+    dh[at] = back_h
+    dh = dh.reshape(x.shape)
     dshare = dh @ v.transpose(0, 2, 1)
     dv = share.transpose(0, 2, 1) @ dh
     dshare -= ((dshare * share).reshape(-1, WINDOW) @ np.ones(WINDOW, p.dtype)).reshape(*share.shape[:2], 1)
@@ -88,104 +161,108 @@ def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float,
     dq, dk = dshare @ k * np.float32(WIDTH ** -0.5), dshare.transpose(0, 2, 1) @ q
     back = {n: d.reshape(-1, WIDTH) for n, d in (("query", dq), ("key", dk), ("value", dv))}
     dx = dh.reshape(-1, WIDTH) + sum(d @ w[n].T for n, d in back.items())
-    dtoken = np.zeros_like(w["token"])
-    order = np.argsort(tokens.astype(np.int16), axis=None, kind="stable")
-    present, first = np.unique(tokens.ravel()[order], return_index=True)
-    dtoken[present] = np.add.reduceat(dx[order], first)
     flat = x.reshape(-1, WIDTH).T
-    return float(loss), {"token": dtoken, "place": dx.reshape(x.shape).sum(axis=0), **{n: flat @ d for n, d in back.items()},
-                         "out": h.T @ p, "bias": np.ones(len(p), p.dtype) @ p}
+    whole = {"place": dx.reshape(x.shape).sum(axis=0), **{n: flat @ d for n, d in back.items()}, "class": p.T @ h}
+    order = _order(tokens.ravel())
+    return float(loss * each), {**{n: (np.arange(len(d)), d) for n, d in whole.items()},
+                                "token": _run_sums(tokens.ravel().take(order), dx.take(order, axis=0)),
+                                "node": _run_sums(np.concatenate(nodes), np.concatenate(slopes))}
 
 
 class Learner:
-    """Weights that learn from one batch of windows after another, with Adam."""
+    """Weights that learn from one batch of windows after another; steps shrink with the gradients so far (Adagrad)."""
 
     def __init__(self, start: dict[str, np.ndarray]):
-        self.flat = np.concatenate([x.ravel() for x in start.values()])
-        ends = np.cumsum([x.size for x in start.values()])
-        self.weights = {k: part.reshape(x.shape) for (k, x), part in zip(start.items(), np.split(self.flat, ends[:-1]))}  # views
-        self.mean, self.square = np.zeros_like(self.flat), np.zeros_like(self.flat)
-        self.steps = self.tokens = 0
+        self.rows = np.concatenate(list(start.values()))
+        self.begins = dict(zip(start, np.cumsum([0, *map(len, start.values())])))
+        self.weights = {k: self.rows[self.begins[k]:self.begins[k] + len(x)] for k, x in start.items()}  # views
+        self.square = np.full_like(self.rows, 1e-12)
+        self.changes = np.zeros(len(self.rows))
+        self.steps = 0
 
     def learn(self, tokens: np.ndarray, targets: np.ndarray) -> None:
-        for at in range(0, len(tokens), BATCH):
-            self.steps += 1
-            slopes = gradients(self.weights, tokens[at:at + BATCH], targets[at:at + BATCH])[1]
-            slope = np.concatenate([slopes[k].ravel() for k in self.weights])
-            self.mean += 0.1 * (slope - self.mean)
-            self.square += 0.01 * (slope * slope - self.square)
-            self.flat -= RATE / (1 - 0.9 ** self.steps) * self.mean / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-8)
-        self.tokens += int((targets >= 0).sum())
-
-
-def _before(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        at = 0
+        while at < len(tokens):
+            end = at + min(BATCH, 8 + self.steps)  # small batches first, so that few texts also teach
+            slopes = gradients(self.weights, tokens[at:end], targets[at:end])[1]
+            rows = np.concatenate([self.begins[k] + found for k, (found, _) in slopes.items()])
+            slope = np.concatenate([values for _, values in slopes.values()])
+            square = self.square.take(rows, axis=0) + slope * slope
+            self.square[rows] = square
+            self.rows[rows] = self.rows.take(rows, axis=0) - RATE * slope / np.sqrt(square)
+            self.changes[rows] += 1
+            self.steps, at = self.steps + 1, end
+
+
+def _before(ranks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The token before each one; an end token stands before each text."""
-    before = np.append(END, classes)[:len(classes)]
+    before = np.append(END, ranks)[:len(ranks)]
     before[(np.cumsum(counts) - counts)[counts > 0]] = END
     return before
 
 
-def training_windows(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def training_windows(ranks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Inputs and targets of consecutive windows; every token of every text is a target once, and -1 fills the last window."""
     n = -(-counts // WINDOW)
     begins = np.cumsum(counts) - counts
     index = (np.repeat(begins, n) + ragged(np.zeros(len(n), np.int64), n) * WINDOW)[:, None] + np.arange(WINDOW)
     inside = index < np.repeat(begins + counts, n)[:, None]
-    index = np.minimum(index, len(classes) - 1)
-    return _before(classes, counts)[index], np.where(inside, classes[index], -1)
+    index = np.minimum(index, len(ranks) - 1)
+    return _before(ranks, counts)[index], np.where(inside, ranks[index], -1)
 
 
-def token_scores(w: dict, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def token_scores(w: dict, ranks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The log-probability (nats) of every token of texts that stand one after another.
 
     Each text's windows start WINDOW - OVERLAP tokens apart.  A token that lies
     in two windows is scored in the later part of the earlier one.
     """
-    out = np.zeros(len(classes), np.float32)
+    out = np.zeros(len(ranks), np.float32)
     begins = np.cumsum(counts) - counts
-    before = _before(classes, counts)
+    before = _before(ranks, counts)
     step = WINDOW - OVERLAP
     n = np.where(counts > 0, np.maximum(1, -(-(counts - OVERLAP) // step)), 0)
     nth, owner = ragged(np.zeros(len(n), np.int64), n), np.repeat(np.arange(len(n)), n)
     first, end = begins[owner] + nth * step, (begins + counts)[owner]
     place = np.arange(WINDOW)
-    for at in range(0, len(first), 64):
-        index = first[at:at + 64, None] + place
-        scored = (index < end[at:at + 64, None]) & ((place >= OVERLAP) | (nth[at:at + 64, None] == 0))
-        x, _, _, v, share = _attended(w, before[np.minimum(index, len(classes) - 1)])
-        p, total = _likelihoods(w, (x + share @ v)[scored])
-        target = classes[index[scored]]
-        out[index[scored]] = np.log(p[np.arange(len(target)), target] / total)
+    for at in range(0, len(first), BATCH):
+        index = first[at:at + BATCH, None] + place
+        scored = (index < end[at:at + BATCH, None]) & ((place >= OVERLAP) | (nth[at:at + BATCH, None] == 0))
+        x, _, _, v, share = _attended(w, before[np.minimum(index, len(ranks) - 1)])
+        where = index[scored]
+        order, code, kind = _falling(ranks[where])
+        h = _hidden(x, share, v).take(np.flatnonzero(scored)[order], axis=0)
+        logs = np.log(_class_shares(w, h)[np.arange(len(h)), kind])
+        for node, _, _, odds in _decisions(w, h, code, kind):
+            logs[:len(node)] -= np.log(1 + odds)
+        out[where[order]] = logs
     return out
 
 
 class Subwords:
-    """Piece ids of words as classes, and what a piece of the shared class adds."""
+    """Pieces of words, ranked by their counts."""
 
     def __init__(self, model: bytes, piece_counts: np.ndarray | None = None):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         if piece_counts is not None:
-            order = np.argsort(-piece_counts, kind="stable")
-            self.classes = np.full(len(order), OTHER, np.int64)
-            self.classes[order[:END]] = np.arange(END)
-            rest = np.where(self.classes == OTHER, piece_counts + 1.0, 0.0)
-            self.within = np.where(rest > 0, np.log(np.maximum(rest, 1) / rest.sum()), 0.0)
+            self.ranks = np.empty(len(piece_counts) + 1, np.int64)
+            self.ranks[np.argsort(-piece_counts, kind="stable")] = np.arange(END + 1, len(self.ranks))
+            self.ranks[-1] = END
 
     def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = self.model.encode(words.to_pylist(), num_threads=1)
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter((i for x in lists for i in x), np.int64, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(lists), np.int64, int(counts.sum())), counts
 
-    def tokens(self, coded: pa.DictionaryArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Classes of all texts with their end tokens, extra log-probabilities, and tokens per text."""
+    def tokens(self, coded: pa.DictionaryArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of the tokens of all texts, an end token after each, and tokens per text."""
         ids, sizes = self.ids(coded.dictionary)
         starts = np.cumsum(sizes) - sizes
-        ids, starts, sizes = np.append(ids, -1), np.append(starts, len(ids)), np.append(sizes, 1)
+        ranks, starts, sizes = self.ranks[np.append(ids, -1)], np.append(starts, len(ids)), np.append(sizes, 1)
         ends = np.cumsum(counts)
         word = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(sizes) - 1)
-        piece = ids[ragged(starts[word], sizes[word])]
-        lengths = sums_by_run(sizes[word].astype(float), counts + 1).astype(np.int64)
-        return np.where(piece < 0, END, self.classes[piece]), np.where(piece < 0, 0.0, self.within[piece]), lengths
+        size = sizes[word]
+        return ranks[ragged(starts[word], size)], sums_by_run(size.astype(float), counts + 1).astype(np.int64)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -211,29 +288,40 @@ def _piece_counts(words: DataFrame, model: Broadcast, size: int) -> np.ndarray:
     return counts
 
 
-def _train(texts: DataFrame, subwords: Broadcast, frequencies: np.ndarray) -> dict[str, np.ndarray]:
-    """Learn from every token once, in as many turns as there are PARTS; the weights of all tasks are averaged after each."""
+def _stored(texts: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of tokens that were stored as the bytes of ``kind``, and how many each text has."""
+    data = np.frombuffer(b"".join(texts.to_pylist()), kind)
+    return data.astype(np.int64), pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) // kind.itemsize
+
+
+def _train(texts: DataFrame, kind: np.dtype, frequencies: np.ndarray) -> dict[str, np.ndarray]:
+    """Learn from every token once, in as many turns as there are PARTS; ``texts`` has ``tokens`` and their ``turn``.
+
+    After each turn, every row of weights becomes the average over the tasks that
+    changed it, weighted by how often they did.
+    """
     weights = fresh_weights(frequencies)
+    numbers = [f"w{i}" for i in range(WIDTH)]
     for turn in range(PARTS):
-        def learn(batches: Iterator[pa.RecordBatch], start=dict(weights), turn=turn) -> Iterator[pa.RecordBatch]:
-            pieces, learner, rng = Subwords(*subwords.value), Learner(start), np.random.default_rng(turn)
+        start = texts.sparkSession.sparkContext.broadcast(weights)
+
+        def learn(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
+            learner, rng = Learner(start.value), np.random.default_rng(turn)
             for batch in batches:
-                for part in slices(batch["text"], 1 << 20):
-                    words, counts = split_words(part, LOWER_BYTES)
-                    classes, _, lengths = pieces.tokens(words.dictionary_encode(), counts)
-                    inputs, targets = training_windows(classes, lengths)
+                for part in slices(batch["tokens"], 1 << 20):
+                    inputs, targets = training_windows(*_stored(part, kind))
                     mixed = rng.permutation(len(inputs))  # so that a batch isn't one long text
                     learner.learn(inputs[mixed], targets[mixed])
-            if learner.tokens:
-                flat, n = learner.flat.astype(np.float64), float(learner.tokens)
-                yield pa.record_batch([np.arange(len(flat)), flat * n, np.full(len(flat), n)], ["at", "sum", "n"])
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == turn)
-        rows = part.mapInArrow(learn, "at long, sum double, n double").groupBy("at").agg((F.sum("sum") / F.sum("n")).alias("w")).toPandas()
-        if rows.empty:
-            continue
-        flat, at = rows.sort_values("at").w.to_numpy(np.float32), 0
-        for k in weights:
-            weights[k], at = flat[at:at + weights[k].size].reshape(weights[k].shape), at + weights[k].size
+            at = np.flatnonzero(learner.changes)
+            n = learner.changes[at]
+            yield pa.record_batch([at, n, *(learner.rows[at] * n[:, None]).T.copy()], ["at", "n", *numbers])
+
+        part = texts.where(F.col("turn") == turn).select("tokens")
+        rows = (part.mapInArrow(learn, ", ".join(["at long", "n double", *[f"{c} double" for c in numbers]])).groupBy("at")
+                .agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in numbers]).toArrow())  # a row per piece or node
+        merged = np.concatenate(list(weights.values()))
+        merged[rows["at"].to_numpy()] = np.stack([rows[c].to_numpy() for c in numbers], axis=1)
+        weights = dict(zip(weights, np.split(merged, np.cumsum([len(x) for x in weights.values()])[:-1])))
     return weights
 
 
@@ -260,33 +348,46 @@ def with_scores(docs: DataFrame, training, model_file: str, text_column: str = "
     size = sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
     counts = _piece_counts(words, spark.sparkContext.broadcast(model), size)
     shared = spark.sparkContext.broadcast((model, counts))
-    ranked = np.sort(counts)[::-1]
-    weights = spark.sparkContext.broadcast(_train(learned, shared, np.append(ranked[:END], [ends, ranked[END:].sum()]) + 1.0))
+    kind = np.min_scalar_type(size)
     common = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = spark.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
 
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, (known, count) = Subwords(*shared.value), frequent.value
         logs = np.append(np.log10(count + 1.0), 0.0)
         for batch in batches:
             for texts in slices(batch, 2 << 20):
                 found, counts = split_words(texts, LOWER_BYTES)
                 coded = found.dictionary_encode()
-                classes, extra, lengths = pieces.tokens(coded, counts)
-                own = sums_by_run(token_scores(weights.value, classes, lengths) + extra, lengths) / np.log(10)
+                ranks, lengths = pieces.tokens(coded, counts)
+                ends = np.append(0, np.cumsum(lengths * kind.itemsize)).astype(np.int32)
+                tokens = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ranks.astype(kind))])
                 place = pc.fill_null(pc.index_in(coded.dictionary, known), len(known)).to_numpy(zero_copy_only=False)
                 at = place[coded.indices.to_numpy(zero_copy_only=False)]
                 is_rare = at == len(known)
                 rare_ends = np.append(0, np.cumsum(sums_by_run(is_rare.astype(float), counts))).astype(np.int32)
                 yield pa.StructArray.from_arrays(
                     [pa.array(counts + 1), pa.array(sums_by_run((~is_rare).astype(float), counts).astype(np.int64)),
-                     pa.array(sums_by_run(logs[at], counts)), pa.array(own),
+                     pa.array(sums_by_run(logs[at], counts)), tokens,
                      pa.ListArray.from_arrays(pa.array(rare_ends), found.filter(pa.array(is_rare)))],
-                    ["n_tokens", "n_frequent", "logs", "score", "rare"])
+                    ["n_tokens", "n_frequent", "logs", "tokens", "rare"])
+
+    measure = F.arrow_udf(encode, "struct<n_tokens:long,n_frequent:long,logs:double,tokens:binary,rare:array<string>>").asNondeterministic()
+    path = fresh_path(spark, "tokens")
+    turn = F.when(F.expr(training) if isinstance(training, str) else training, F.pmod(F.xxhash64(text), F.lit(PARTS)))
+    docs.withColumns({"_row": F.monotonically_increasing_id(), "_turn": turn, "_m": measure(text)}).drop(text_column).write.parquet(path)
+    coded = spark.read.parquet(path)
+    frequencies = np.append(ends, np.sort(counts)[::-1]) + 1.0
+    weights = spark.sparkContext.broadcast(_train(coded.select(F.col("_turn").alias("turn"), "_m.tokens"), kind, frequencies))
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = [_stored(x, kind) for x in slices(batch, 1 << 20)]
+            yield pa.array(np.concatenate([np.zeros(0), *[sums_by_run(token_scores(weights.value, *x), x[1]) / np.log(10) for x in parts]]))
 
-    measure = F.arrow_udf(score, "struct<n_tokens:long,n_frequent:long,logs:double,score:double,rare:array<string>>").asNondeterministic()
     path = fresh_path(spark, "scores")
-    docs.withColumns({"_row": F.monotonically_increasing_id(), "_m": measure(text)}).drop(text_column).write.parquet(path)
+    own = F.arrow_udf(score, "double").asNondeterministic()("_m.tokens")
+    coded.withColumn("_score", own).withColumn("_m", F.col("_m").dropFields("tokens")).write.parquet(path)
     scored = spark.read.parquet(path)
     rare = (scored.select("_row", F.explode("_m.rare").alias("word")).join(words, "word").groupBy("_row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
@@ -295,4 +396,4 @@ def with_scores(docs: DataFrame, training, model_file: str, text_column: str = "
         *[c for c in docs.columns if c != text_column], F.col("_m.n_tokens").alias("n_tokens"),
         (F.col("_m.n_frequent") + F.coalesce("n_rare", none) + int(ends > 0)).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("_m.logs") + F.coalesce("rare_logs", none) + float(np.log10(ends + 1)) - F.col("_m.n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
-        F.col("_m.score").alias("score"))
+        F.col("_score").alias("score"))
