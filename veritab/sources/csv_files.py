@@ -37,6 +37,10 @@ _NEVER = "\u0001"
 
 ROWS_PER_FILE = 1_000_000
 
+#: A folder of many small files is read in this many tasks for each core, or more if a task
+#: would get over MERGED of Spark's partitions: a task keeps the buffers of all its files.
+TASKS_PER_CORE, MERGED = 8, 8
+
 _COMMON = {"header": "true", "quote": '"', "escape": '"'}
 
 
@@ -60,6 +64,11 @@ def write_csv(df: DataFrame, path: str, empty_as_null: bool = False,
     w.csv(path)
 
 
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """The same rows in fewer partitions, as Spark makes one for every few small files."""
+    return df.coalesce(max(TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions() // MERGED))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              keep_empty_text: bool = False, mode: str = "FAILFAST",
              recursive: bool = False, multi_line: bool = False) -> DataFrame:
@@ -82,7 +91,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     if recursive:
         r = r.option("recursiveFileLookup", "true")
     if multi_line:
-        r = r.option("multiLine", "true")
+        return _in_few_tasks(r.option("multiLine", "true").csv(path))
     return r.csv(path)
 
 
@@ -121,8 +130,8 @@ def read_csv_inferred(spark: SparkSession, path: str, null_tokens: Sequence[str]
     fields than the header, fails the job.  The files are read twice, once for the types; one task
     reads each file, as fields may hold line breaks.
     """
-    read = (spark.read.options(**_COMMON).options(multiLine="true", enforceSchema="false", columnPruning="false", mode="FAILFAST")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    read = _in_few_tasks(spark.read.options(**_COMMON).options(multiLine="true", enforceSchema="false", columnPruning="false", mode="FAILFAST")
+                         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     # Names may repeat or hold dots, so columns are told apart by their place.
     places = [f"c{i}" for i in range(len(read.columns))]
     texts = read.toDF(*places).select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in places])
