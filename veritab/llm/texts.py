@@ -22,7 +22,8 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     """The column in consecutive parts of about ``max_bytes``, one text at least.
 
     A batch may hold thousands of long texts; working in parts bounds what a
-    task keeps in memory besides the batch itself.
+    task keeps in memory besides the batch itself.  What a part needed goes back
+    to the system, as Python workers live on and wait beside the busy ones.
     """
     if len(texts) == 0:
         return
@@ -32,6 +33,7 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
         before = sizes[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
         yield texts.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
         start = end
 
 

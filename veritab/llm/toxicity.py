@@ -207,6 +207,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([shown.value.score(x) for x in slices(texts)] or [np.zeros(0)]))
+            yield pa.array(np.concatenate([shown.value.score(x) for x in slices(texts, 1 << 20)] or [np.zeros(0)]))
 
     return docs.withColumn(column, F.arrow_udf(score, "double").asNondeterministic()(F.col(text_column)))
