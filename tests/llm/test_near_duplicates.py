@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from veritab.llm import near_duplicates
 
@@ -44,3 +45,30 @@ def test_members_of_a_band_far_from_its_first_find_each_other(spark):
 
 def test_a_table_without_rows_has_no_classes(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_many_similar_texts_are_joined_by_few_links():
+    """Made-up texts, each alike to many others: links grow with the texts, not with their pairs."""
+    rng = np.random.default_rng(6)
+    base = [f"w{x}" for x in rng.integers(0, 10 ** 6, 300)]
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for at in rng.choice(60, 2 + i % 4, replace=False) * 5:
+            words[at] = f"n{i}x{at}"
+        texts.append(" ".join(words))
+    signature = near_duplicates._sketched(pa.array(range(60)), pa.array(texts))["signature"]
+    rows = {"asks": [True] * 60 + [False] * 60, "id": [*range(60)] * 2, "component": [*range(60)] * 2,
+            "signature": signature.to_pylist() * 2, "text": texts * 2}
+    links = near_duplicates._joining_links(pa.table(rows)).to_pylist()
+    assert all(similarity(texts[x["a"]], texts[x["b"]]) >= 0.8 for x in links)
+
+    def classes(pairs):
+        name = list(range(60))
+        for a, b in pairs:
+            name = [name[a] if x == name[b] else x for x in name]
+        return [name.index(x) for x in name]
+
+    want = classes((i, j) for i in range(60) for j in range(i) if similarity(texts[i], texts[j]) >= 0.8)
+    assert classes((x["a"], x["b"]) for x in links) == want
+    assert len(links) == 60 - len(set(want)) > 20

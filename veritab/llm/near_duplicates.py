@@ -11,28 +11,26 @@ the limit to decide, the texts themselves do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veritab.llm.components import connected_components
-from veritab.llm.texts import WORD_BYTES, ragged, slices, split_words
+from veritab.llm.texts import WORD_BYTES, ragged, slices, split_words, sums_by_run
 from veritab.session import fresh_path
 
 SHINGLE = 5
 COORDINATES = 512
 BANDS, ROWS = 32, 8
-#: Members of a band that are compared with one another at a time.
-ASKERS, MEMBERS = 500, 5000
+#: Members of a band that are compared with one another at a time, and the words that they may have.
+ASKERS, MEMBERS, WORDS = 500, 5000, 500_000
 #: Documents at least this similar are near duplicates.
 LEAST = 0.8
 #: An estimate below or from these (4.5 standard errors off the limit) settles a pair; between them the texts are compared.
 UNLIKE, ALIKE = 0.72, 0.88
-#: Members of another component whose texts are compared first.
-FEW = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(2 ** 64 - 1)
 #: Ranks at which one stretch of darts ends and the next begins.
@@ -120,33 +118,59 @@ def _sketched(batch_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     ).filter(pa.array(some))
 
 
-def _compared(group: pa.Table, keep: int | None) -> pa.Table:
-    """Likely links between askers and members of other components: the ``keep`` best (null: all) for each asker and component.
+def _joining_links(group: pa.Table) -> pa.Table:
+    """Links of near duplicates that join the askers' components with those of other members, each two of them once.
 
-    ``more`` marks the askers that have further ones.
+    Two that links have joined are one component from then on, so there are
+    fewer links than rows, however many pairs are alike.
     """
-    def side(asks: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = group.filter(pa.array(group["asks"].to_numpy() == asks))
-        return (rows["id"].to_numpy(), rows["component"].to_numpy(),
-                np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES))
-    (ids, own, asked), (others, theirs, members) = side(True), side(False)
-    keep = keep or len(others) + 1
-    found = [(ids[:0], others[:0], np.zeros(0), np.zeros(0, bool))]
-    for i in range(len(ids)):
+    ids, part, asks = group["id"].to_numpy(), group["component"].to_numpy().copy(), group["asks"].to_numpy()
+    signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    members = np.flatnonzero(~asks)
+    quarter, links, unclear = signature[members, :128], [], []
+
+    def join(one: int, others: np.ndarray) -> None:
+        for apart, at in zip(*np.unique(part[others], return_index=True)):
+            if apart != part[one]:
+                links.append((ids[one], ids[others[at]]))
+                part[part == apart] = part[one]
+
+    for one in np.flatnonzero(asks):
         # A quarter of the coordinates rules out all but the similar ones.
-        near = np.flatnonzero((np.count_nonzero(members[:, :128] == asked[i, :128], axis=1) >= 77) & (theirs != own[i]))
-        alike = _similarity(np.count_nonzero(members[near] == asked[i], axis=1))
-        near, alike = near[alike >= UNLIKE], alike[alike >= UNLIKE]
-        order = np.lexsort((others[near], -alike, theirs[near]))
-        near, alike = near[order], alike[order]
-        place = np.arange(len(near)) - np.searchsorted(theirs[near], theirs[near])
-        # A certain link joins the two components, so that no other is needed.
-        best = alike[np.arange(len(near)) - place]
-        kept = (place < keep) & ((place == 0) | (best < ALIKE))
-        more = (place == keep) & (best < ALIKE)
-        found.append((np.full(kept.sum(), ids[i]), others[near[kept]], alike[kept], np.full(kept.sum(), more.any())))
-    a, b, alike, more = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"a": a, "b": b, "alike": alike, "more": more})
+        near = members[(np.count_nonzero(quarter == signature[one, :128], axis=1) >= 77) & (part[members] != part[one])]
+        alike = _similarity(np.count_nonzero(signature[near] == signature[one], axis=1))
+        join(one, near[alike >= ALIKE])
+        unclear.append((one, near[(alike >= UNLIKE) & (alike < ALIKE)]))
+    unclear = [(one, near) for one, near in unclear if (part[near] != part[one]).any()]
+    if unclear:
+        similarity = _counted(group["text"].combine_chunks(), np.unique(np.concatenate([np.append(near, one) for one, near in unclear])))
+        for one, near in unclear:
+            near = near[part[near] != part[one]]
+            join(one, near[similarity(one, near) >= LEAST])
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _counted(texts: pa.Array, rows: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that counts how similar one of these rows' texts is to some others."""
+    at, units, docs = 0, [], []
+    for some in slices(texts.take(pa.array(rows)), 1 << 20):
+        unit, doc, _, _ = _elements(some)
+        order = np.argsort(doc, kind="stable")
+        units.append(unit[order])
+        docs.append(rows[at + doc[order]])
+        at += len(some)
+    code = np.unique(np.concatenate(units), return_inverse=True)[1]
+    sizes = np.bincount(np.concatenate(docs), minlength=len(texts))
+    begins, own = np.cumsum(sizes) - sizes, np.zeros(len(code), bool)
+
+    def similarity(one: int, others: np.ndarray) -> np.ndarray:
+        mine = code[begins[one]:begins[one] + sizes[one]]
+        own[mine] = True
+        both = sums_by_run(own[code[ragged(begins[others], sizes[others])]], sizes[others])
+        own[mine] = False
+        return both / (sizes[one] + sizes[others] - both)
+    return similarity
 
 
 def _similarity(alike):
@@ -166,8 +190,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     In each band all members are first compared with the smallest id.  Only
     where that leaves several components are members outside the largest one
-    compared with the others, in blocks that bound what one task holds.  So no
-    link is lost, and copies of one text never meet in pairs.
+    compared with the others, in blocks that bound what one task holds; what is
+    joined already needs no further link.  So no component stays apart from one
+    it has a link to, and copies of one text never meet in pairs.
 
     Null and wordless texts, and rows without an id, are in no class.
     """
@@ -187,7 +212,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     first = sketches.groupBy("content", "n_words").agg(F.min("id").alias("first"))
     shown = sketches.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
 
-    bands = shown.select("id", F.explode("bands").alias("band"))
+    bands = shown.select("id", "n_words", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     met = bands.join(shared, "band").checkpoint()
     signature = shown.select("id", "signature")
@@ -198,13 +223,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = connected_components(_links(likely, texts))
 
-    for keep in (FEW, None):  # those still apart after the best few try all others
-        likely = _likely_between_components(met.where("n > 2").drop("hub"), found, signature, keep).checkpoint()
-        links = _links(likely.select("a", "b", "alike").distinct(), texts).checkpoint()
-        if not links.isEmpty():
-            found = connected_components(found.union(links))
-        if likely.where("more").isEmpty():
-            break
+    links = _links_between_components(met.where("n > 2").drop("hub", "n"), found, signature, texts).checkpoint()
+    if not links.isEmpty():
+        found = connected_components(found.union(links))
     first = first.join(found, F.col("first") == F.col("node"), "left").select(
         "content", "n_words", F.coalesce("component", "first").alias("class_id"))
     return sketches.join(first, ["content", "n_words"]).select("id", "class_id")
@@ -246,28 +267,32 @@ def _links(likely: DataFrame, texts: DataFrame) -> DataFrame:
     return likely.where(F.col("alike") >= ALIKE).select("a", "b").union(compared.select("a", "b"))
 
 
-def _likely_between_components(met: DataFrame, found: DataFrame, signature: DataFrame, keep: int | None) -> DataFrame:
-    """Likely links (see ``_compared``) of bands whose members are still in several components."""
+def _links_between_components(met: DataFrame, found: DataFrame, signature: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (see ``_joining_links``) in bands whose members are still in several components."""
     members = met.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("size"), F.first("n").alias("n"))
-    mixed_bands = (parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
-                                             F.max("size").alias("most"), F.first("n").alias("n"))
-                   .where("most < n")
-                   .select("band", "largest", F.ceil((F.col("n") - F.col("most")) / ASKERS).cast("int").alias("ask_blocks"),
-                           F.ceil(F.col("n") / MEMBERS).cast("int").alias("blocks")))
-    held = members.drop("n").join(mixed_bands, "band").join(signature, "id")
-
-    def own(blocks: str):
-        return F.array(F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int"))
-
-    def each(blocks: str):
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
-
-    def dealt(rows: DataFrame, asks: bool, ask_block, block) -> DataFrame:
-        return (rows.withColumn("ask_block", F.explode(ask_block)).withColumn("block", F.explode(block))
-                .select("band", "ask_block", "block", F.lit(asks).alias("asks"), "id", "component", "signature"))
-
-    askers = dealt(held.where("component != largest"), True, own("ask_blocks"), each("blocks"))
-    everyone = dealt(held, False, each("ask_blocks"), own("blocks"))
-    return askers.union(everyone).groupBy("band", "ask_block", "block").applyInArrow(
-        lambda group: _compared(group, keep), "a long, b long, alike double, more boolean")
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("size"), F.sum("n_words").alias("words"))
+    largest = F.max(F.struct("size", "component", "words"))
+    mixed_bands = (parts.groupBy("band").agg(largest.alias("top"), F.sum("size").alias("size"), F.sum("words").alias("words"))
+                   .where("top.size < size")
+                   .select("band", F.col("top.component").alias("largest"),
+                           _blocks(F.col("size") - F.col("top.size"), ASKERS, F.col("words") - F.col("top.words")).alias("ask_blocks"),
+                           _blocks(F.col("size"), MEMBERS, F.col("words")).alias("blocks")))
+
+    own_ask, own = (F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("ask_blocks", "blocks"))
+
+    def place(asks: bool, ask_block: Column, block: Column) -> Column:
+        return F.struct(F.lit(asks).alias("asks"), ask_block.alias("ask_block"), block.alias("block"))
+
+    answers = F.transform(F.sequence(F.lit(0), F.col("ask_blocks") - 1), lambda x: place(False, x, own))
+    asks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: place(True, own_ask, x))
+    held = members.join(mixed_bands, "band").select(
+        "id", "band", "component", F.explode(F.when(F.col("component") == F.col("largest"), answers).otherwise(F.concat(answers, asks))).alias("at")).checkpoint()
+    ids = held.select("id").distinct()
+    needed = signature.join(ids, "id", "left_semi").join(texts.join(ids, "id", "left_semi").distinct(), "id")
+    return held.join(needed, "id").select("band", "at.*", "id", "component", "signature", "text").groupBy(
+        "band", "ask_block", "block").applyInArrow(_joining_links, "a long, b long")
+
+
+def _blocks(rows: Column, most: int, words: Column) -> Column:
+    """How many blocks hold so many rows with so many words."""
+    return F.ceil(F.greatest(rows / most, words / WORDS)).cast("int")
