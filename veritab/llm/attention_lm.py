@@ -268,7 +268,7 @@ class Subwords:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 16 << 20):
+            for part in slices(batch["text"]):
                 found = pc.value_counts(split_words(part, LOWER_BYTES)[0])
                 yield pa.record_batch([found.field("values"), found.field("counts")], ["word", "n"])
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -382,7 +382,7 @@ def with_scores(docs: DataFrame, training, model_file: str, text_column: str = "
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_stored(x, kind) for x in slices(batch, 1 << 20)]
+            parts = (_stored(x, kind) for x in slices(batch, 1 << 18))
             yield pa.array(np.concatenate([np.zeros(0), *[sums_by_run(token_scores(weights.value, *x), x[1]) / np.log(10) for x in parts]]))
 
     path = fresh_path(spark, "scores")
