@@ -72,3 +72,12 @@ def test_many_similar_texts_are_joined_by_few_links():
     want = classes((i, j) for i in range(60) for j in range(i) if similarity(texts[i], texts[j]) >= 0.8)
     assert classes((x["a"], x["b"]) for x in links) == want
     assert len(links) == 60 - len(set(want)) > 20
+
+
+def test_similarity_is_estimated_once_for_each_pair(spark):
+    """A second estimate, for the filter, would cost every task another Python worker."""
+    same, other = bytearray(512), bytearray(b"x" * 512)
+    pairs = spark.createDataFrame([(2, 1, same, same), (3, 1, same, other)], "id long, hub long, signature binary, hub_signature binary")
+    likely = near_duplicates._likely(pairs)
+    assert likely._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in likely.collect()] == [(2, 1, 1.0)]

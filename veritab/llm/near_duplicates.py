@@ -218,8 +218,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     signature = shown.select("id", "signature")
     pairs = (met.where("id != hub").select("id", "hub").distinct().join(signature, "id")
              .join(signature.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature")), "hub"))
-    alike = F.arrow_udf(_pair_similarity, "double")("signature", "hub_signature")
-    likely = pairs.select(F.col("id").alias("a"), F.col("hub").alias("b"), alike.alias("alike")).where(F.col("alike") >= UNLIKE).checkpoint()
+    likely = _likely(pairs).checkpoint()
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = connected_components(_links(likely, texts))
 
@@ -231,6 +230,16 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     return sketches.join(first, ["content", "n_words"]).select("id", "class_id")
 
 
+def _likely(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b, alike) whose signatures don't rule them out.
+
+    The estimate is marked nondeterministic so that Spark keeps one copy of it.
+    Otherwise the filter gets its own, and each task a second Python worker.
+    """
+    alike = F.arrow_udf(_pair_similarity, "double").asNondeterministic()("signature", "hub_signature")
+    return pairs.select(F.col("id").alias("a"), F.col("hub").alias("b"), alike.alias("alike")).where(F.col("alike") >= UNLIKE)
+
+
 def _pair_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (a, b))
     return pa.array(_similarity((first == second).sum(axis=1)))
