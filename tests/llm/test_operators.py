@@ -208,3 +208,27 @@ def test_url_patterns_with_open_words_have_tokens(spark):
             "http://antispam-site.net": "*spam-*", "http://a.net/xlogin": None, "http://a.net/setup.exe": "*.exe"}
     pages = spark.createDataFrame([(u, 1, 2) for u in urls], "url string, judged int, best int")
     assert {r.url: r.rule for r in url_filter.with_verdict(pages, rules).collect()} == urls
+
+
+def test_words_with_known_pieces_are_cut_like_others():
+    words = pa.array(["the", "houses", "of", "qzxv", "the"])
+    subwords = attention_lm.Subwords(open(MODEL, "rb").read(), np.arange(32_000)[::-1])
+    coded, counts = words.dictionary_encode(), np.array([3, 0, 2])
+    none, some = pa.array([], pa.string()), pa.array(["of", "the"])
+    plain = subwords.tokens(coded, counts, np.zeros(4, int), subwords.ids(none))
+    known = subwords.tokens(coded, counts, np.array([1, 2, 0, 2]), subwords.ids(some))
+    assert plain[0].tolist() == known[0].tolist() and plain[1].tolist() == known[1].tolist()
+    assert np.count_nonzero(plain[0] == attention_lm.END) == 3
+
+
+def test_large_and_small_trees_give_the_same_probabilities(monkeypatch):
+    rng = np.random.default_rng(6)
+    weights = {k: v + rng.standard_normal(v.shape) * 0.1 for k, v in attention_lm.fresh_weights(np.ones(500)).items()}
+    ranks, counts = rng.integers(0, 500, 300), np.array([100, 200])
+    tokens, targets = attention_lm.training_windows(ranks, counts)
+    scores, slopes = attention_lm.token_scores(weights, ranks, counts), attention_lm.gradients(weights, tokens, targets)[1]["node"]
+    monkeypatch.setattr(attention_lm, "SMALL", 2)
+    assert np.allclose(scores, attention_lm.token_scores(weights, ranks, counts), atol=1e-4)
+    rows, values = attention_lm.gradients(weights, tokens, targets)[1]["node"]
+    assert sorted(rows) == sorted(slopes[0])
+    assert np.allclose(values[np.argsort(rows)], slopes[1][np.argsort(slopes[0])])

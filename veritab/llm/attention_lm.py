@@ -33,6 +33,10 @@ END = 0
 #: Tokens of a window, and how many of them only give context to the rest.
 WINDOW, OVERLAP = 32, 8
 PARTS, BATCH, RATE = 3, 128, 0.1
+#: Windows that are scored at a time.
+SCORED = 512
+#: Trees of classes up to this one are decided for all their nodes at once.
+SMALL = 8
 #: Words that every task knows; the counts of all others meet their documents in a join.
 FREQUENT = 100_000
 
@@ -60,27 +64,36 @@ def fresh_weights(frequencies: np.ndarray) -> dict[str, np.ndarray]:
     return weights
 
 
-#: Added to attention scores and logits before they are capped: later places get no share.
-HIDDEN, CAP = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1), np.float32(60)
+#: Attention scores and logits are capped; for later places so low that they get no share.
+CAP = np.float32(60)
+MOST = np.where(np.tri(WINDOW, dtype=bool), CAP, np.float32(-1e9))
 
 
 def _attended(w: dict, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Embedded tokens, queries, keys, values and attention shares of a batch of windows."""
+    """Embedded tokens of a batch of windows, also transposed, their queries in terms of embeddings, attention, its sums' inverses and the attended means.
+
+    Queries meet embeddings instead of keys, and values follow from the means, which are narrower than the attention.
+    """
     x = w["token"].take(tokens, axis=0)
     x += w["place"]
-    flat = x.reshape(-1, WIDTH)
-    q, k, v = ((flat @ w[n]).reshape(x.shape) for n in ("query", "key", "value"))
-    q *= np.float32(WIDTH ** -0.5)
-    share = q @ k.transpose(0, 2, 1)
-    share += HIDDEN
-    np.exp(np.minimum(share, CAP, out=share), out=share)
-    share /= (share.reshape(-1, WINDOW) @ np.ones(WINDOW, share.dtype)).reshape(*share.shape[:2], 1)
-    return x, q, k, v, share
+    asked = (x.reshape(-1, WIDTH) @ _match(w)).reshape(x.shape)
+    across = np.ascontiguousarray(x.transpose(0, 2, 1))  # products with a copy are faster
+    heat = asked @ across
+    np.exp(np.minimum(heat, MOST, out=heat), out=heat)
+    inverse = 1 / (heat.reshape(-1, WINDOW) @ np.ones(WINDOW, heat.dtype))[:, None]
+    mean = (heat @ x).reshape(-1, WIDTH)
+    mean *= inverse
+    return x, across, asked, heat, inverse, mean
 
 
-def _hidden(x: np.ndarray, share: np.ndarray, v: np.ndarray) -> np.ndarray:
+def _match(w: dict) -> np.ndarray:
+    return w["query"] @ w["key"].T * np.float32(WIDTH ** -0.5)
+
+
+def _hidden(w: dict, x: np.ndarray, mean: np.ndarray) -> np.ndarray:
     """What the next token is predicted from, a row for each place; its last number is 1, for the biases."""
-    h = (x + share @ v).reshape(-1, WIDTH)
+    h = mean @ w["value"]
+    h += x.reshape(-1, WIDTH)
     h[:, -1] = 1
     return h
 
@@ -92,19 +105,40 @@ def _class_shares(w: dict, h: np.ndarray) -> np.ndarray:
     return p
 
 
-def _decisions(w: dict, h: np.ndarray, code: np.ndarray, kind: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Every level's decisions on the way to tokens of falling rank: nodes, their weights, signs and the odds against each.
+#: For each small class, the nodes on the way to each of its pieces, and 1 or -1 for the decision at each.
+PATHS = [(np.arange(1 << k, 2 << k)[:, None] >> np.arange(1, k + 1)) - 1 for k in range(SMALL + 1)]
+SIGNS = [(1 - 2 * (np.arange(1 << k)[:, None] >> np.arange(k) & 1)).astype(np.float32) for k in range(SMALL + 1)]
+
 
-    A level concerns the first rows only, as higher classes have deeper trees.
+def _small_trees(w: dict, h: np.ndarray, code: np.ndarray, kind: np.ndarray) -> Iterator[tuple]:
+    """The decisions of each class up to SMALL: its rows, first node, nodes' weights, places of the decisions among rows and nodes, signs and odds.
+
+    A matrix product with the whole tree costs less than fetching each row's nodes.
     """
-    for depth in range(int(kind.max(initial=0))):
-        n = int(np.searchsorted(-kind, -depth))
-        path = code[:n] >> (kind[:n] - depth - 1)
-        node = (path >> 1) + (1 << kind[:n]) - 1
-        sign = (1 - 2 * (path & 1)).astype(h.dtype)
-        own = w["node"].take(node, axis=0)
-        odds = np.einsum("ij,ij->i", h[:n], own) * sign
-        yield node, own, sign, np.exp(np.minimum(odds, CAP, out=odds), out=odds)
+    ends = np.searchsorted(-kind, -np.arange(SMALL + 2), side="right").tolist()
+    for k in range(1, SMALL + 1):
+        rows = slice(ends[k + 1], ends[k])
+        if rows.start == rows.stop:
+            continue
+        own, piece = w["node"][1 << k:(2 << k) - 1], code[rows] - (1 << k)
+        at = PATHS[k].take(piece, axis=0)
+        at += np.arange(0, len(piece) * len(own), len(own))[:, None]
+        sign = SIGNS[k].take(piece, axis=0)
+        odds = (h[rows] @ own.T).take(at)
+        odds *= sign
+        yield rows, 1 << k, own, at, sign, np.exp(np.minimum(odds, CAP, out=odds), out=odds)
+
+
+def _large_trees(w: dict, h: np.ndarray, code: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The decisions of all classes above SMALL, those of a row one after another: rows, nodes, their weights, signs and the odds against each."""
+    deep = kind[:np.searchsorted(-kind, -SMALL)]
+    row = np.repeat(np.arange(len(deep)), deep)
+    path = code.take(row) >> ragged(np.zeros(len(deep), np.int64), deep)
+    node = (path >> 1) + (1 << deep.take(row)) - 1
+    sign = (1 - 2 * (path & 1)).astype(h.dtype)
+    own = w["node"].take(node, axis=0)
+    odds = np.einsum("ij,ij->i", h.take(row, axis=0), own) * sign
+    return row, node, own, sign, np.exp(np.minimum(odds, CAP, out=odds), out=odds)
 
 
 def _falling(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,43 +164,59 @@ def _run_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def gradients(w: dict, tokens: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, tuple[np.ndarray, np.ndarray]]]:
     """Mean loss in nats over all targets of at least 0, and for every weight the rows that matter with their gradients."""
-    x, q, k, v, share = _attended(w, tokens)
+    x, across, asked, heat, inverse, mean = _attended(w, tokens)
     targets = targets.ravel()
     at = np.flatnonzero(targets >= 0)
     order, code, kind = _falling(targets[at])
     at = at[order]
-    h = _hidden(x, share, v).take(at, axis=0)
+    h = _hidden(w, x, mean).take(at, axis=0)
     each = h.dtype.type(1 / len(at))
     p, mine = _class_shares(w, h), (np.arange(len(at)), kind)
     loss = -np.log(p[mine]).sum()
     p[mine] -= 1
     p *= each
     back_h = p @ w["class"]
-    nodes, slopes = [np.zeros(0, np.int64)], [h[:0]]
-    for node, own, sign, odds in _decisions(w, h, code, kind):
-        loss += np.log(1 + odds).sum()
-        error = odds / (1 + odds) * sign * each
-        own *= error[:, None]
-        back_h[:len(node)] += own
-        nodes.append(node)
-        slopes.append(h[:len(node)] * error[:, None])
+    row, node, own, sign, odds = _large_trees(w, h, code, kind)
+    loss += np.log(1 + odds).sum()
+    error = (odds / (1 + odds) * sign * each)[:, None]
+    own *= error
+    change = _run_sums(row, own)[1]
+    back_h[:len(change)] += change
+    order = _order(node)
+    found = [_run_sums(node.take(order), (h.take(row, axis=0) * error).take(order, axis=0))]
+    for rows, first, own, where, sign, odds in _small_trees(w, h, code, kind):
+        more = 1 + odds
+        loss += np.log(more).sum()
+        odds /= more
+        odds *= sign
+        odds *= each
+        error = np.zeros((len(odds), len(own)), h.dtype)
+        error.ravel()[where] = odds
+        back_h[rows] += error @ own
+        slope = error.T @ h[rows]
+        met = np.flatnonzero(slope.any(axis=1))
+        found.append((first + met, slope[met]))
     back_h[:, -1] = 0
     dh = np.zeros((len(targets), WIDTH), p.dtype)
     dh[at] = back_h
-    dh = dh.reshape(x.shape)
-    dshare = dh @ v.transpose(0, 2, 1)
-    dv = share.transpose(0, 2, 1) @ dh
-    dshare -= ((dshare * share).reshape(-1, WINDOW) @ np.ones(WINDOW, p.dtype)).reshape(*share.shape[:2], 1)
-    dshare *= share
-    dq, dk = dshare @ k * np.float32(WIDTH ** -0.5), dshare.transpose(0, 2, 1) @ q
-    back = {n: d.reshape(-1, WIDTH) for n, d in (("query", dq), ("key", dk), ("value", dv))}
-    dx = dh.reshape(-1, WIDTH) + sum(d @ w[n].T for n, d in back.items())
-    flat = x.reshape(-1, WIDTH).T
-    whole = {"place": dx.reshape(x.shape).sum(axis=0), **{n: flat @ d for n, d in back.items()}, "class": p.T @ h}
+    dmean = dh @ w["value"].T
+    dmean *= inverse
+    down = dmean.reshape(x.shape)
+    dheat = down @ across
+    dheat -= np.einsum("ij,ij->i", dmean, mean).reshape(*x.shape[:2], 1)
+    dheat *= heat
+    dasked = (dheat @ x).reshape(-1, WIDTH)
+    flat = x.reshape(-1, WIDTH)
+    dmatch = flat.T @ dasked * np.float32(WIDTH ** -0.5)
+    dx = dasked @ _match(w).T
+    dx += dh
+    dx += (heat.transpose(0, 2, 1) @ down).reshape(-1, WIDTH)
+    dx += (dheat.transpose(0, 2, 1) @ asked).reshape(-1, WIDTH)
+    whole = {"place": dx.reshape(x.shape).sum(axis=0), "query": dmatch @ w["key"], "key": dmatch.T @ w["query"], "value": mean.T @ dh, "class": p.T @ h}
     order = _order(tokens.ravel())
     return float(loss * each), {**{n: (np.arange(len(d)), d) for n, d in whole.items()},
                                 "token": _run_sums(tokens.ravel().take(order), dx.take(order, axis=0)),
-                                "node": _run_sums(np.concatenate(nodes), np.concatenate(slopes))}
+                                "node": tuple(map(np.concatenate, zip(*found)))}
 
 
 class Learner:
@@ -225,16 +275,19 @@ def token_scores(w: dict, ranks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     nth, owner = ragged(np.zeros(len(n), np.int64), n), np.repeat(np.arange(len(n)), n)
     first, end = begins[owner] + nth * step, (begins + counts)[owner]
     place = np.arange(WINDOW)
-    for at in range(0, len(first), BATCH):
-        index = first[at:at + BATCH, None] + place
-        scored = (index < end[at:at + BATCH, None]) & ((place >= OVERLAP) | (nth[at:at + BATCH, None] == 0))
-        x, _, _, v, share = _attended(w, before[np.minimum(index, len(ranks) - 1)])
+    for at in range(0, len(first), SCORED):
+        index = first[at:at + SCORED, None] + place
+        scored = (index < end[at:at + SCORED, None]) & ((place >= OVERLAP) | (nth[at:at + SCORED, None] == 0))
+        x, *_, mean = _attended(w, before[np.minimum(index, len(ranks) - 1)])
         where = index[scored]
         order, code, kind = _falling(ranks[where])
-        h = _hidden(x, share, v).take(np.flatnonzero(scored)[order], axis=0)
+        h = _hidden(w, x, mean).take(np.flatnonzero(scored)[order], axis=0)
         logs = np.log(_class_shares(w, h)[np.arange(len(h)), kind])
-        for node, _, _, odds in _decisions(w, h, code, kind):
-            logs[:len(node)] -= np.log(1 + odds)
+        row, *_, odds = _large_trees(w, h, code, kind)
+        logs -= np.bincount(row, np.log(1 + odds), len(logs))
+        for rows, *_, odds in _small_trees(w, h, code, kind):
+            odds += 1
+            logs[rows] -= np.log(odds, out=odds) @ np.ones(odds.shape[1], odds.dtype)
         out[where[order]] = logs
     return out
 
@@ -254,15 +307,18 @@ class Subwords:
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
         return np.fromiter(chain.from_iterable(lists), np.int64, int(counts.sum())), counts
 
-    def tokens(self, coded: pa.DictionaryArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ranks of the tokens of all texts, an end token after each, and tokens per text."""
-        ids, sizes = self.ids(coded.dictionary)
-        starts = np.cumsum(sizes) - sizes
-        ranks, starts, sizes = self.ranks[np.append(ids, -1)], np.append(starts, len(ids)), np.append(sizes, 1)
-        ends = np.cumsum(counts)
-        word = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(sizes) - 1)
+    def tokens(self, coded: pa.DictionaryArray, counts: np.ndarray, place: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of the tokens of all texts, an end token after each, and tokens per text.
+
+        ``known`` are the ``ids`` of words that needn't be cut again.  ``place``
+        finds each word of the dictionary among them; others have their number.
+        """
+        new = place == len(known[1])
+        ids, sizes = (np.concatenate(x) for x in zip(known, self.ids(coded.dictionary.filter(pa.array(new))), ([-1], [1])))
+        own = np.append(np.where(new, len(known[1]) - 1 + np.cumsum(new), place), len(sizes) - 1)
+        word = own[np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(counts), len(own) - 1)]
         size = sizes[word]
-        return ranks[ragged(starts[word], size)], sums_by_run(size.astype(float), counts + 1).astype(np.int64)
+        return self.ranks[ids][ragged((np.cumsum(sizes) - sizes)[word], size)], sums_by_run(size.astype(float), counts + 1).astype(np.int64)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -350,19 +406,20 @@ def with_scores(docs: DataFrame, training, model_file: str, text_column: str = "
     shared = spark.sparkContext.broadcast((model, counts))
     kind = np.min_scalar_type(size)
     common = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = spark.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
+    common_words = pa.concat_arrays([pa.array([], pa.string()), *common["word"].chunks])
+    frequent = spark.sparkContext.broadcast((common_words, common["n"].to_numpy(), Subwords(model).ids(common_words)))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, (known, count) = Subwords(*shared.value), frequent.value
+        pieces, (known, count, cut) = Subwords(*shared.value), frequent.value
         logs = np.append(np.log10(count + 1.0), 0.0)
         for batch in batches:
             for texts in slices(batch, 2 << 20):
                 found, counts = split_words(texts, LOWER_BYTES)
                 coded = found.dictionary_encode()
-                ranks, lengths = pieces.tokens(coded, counts)
+                place = pc.fill_null(pc.index_in(coded.dictionary, known), len(known)).to_numpy(zero_copy_only=False)
+                ranks, lengths = pieces.tokens(coded, counts, place, cut)
                 ends = np.append(0, np.cumsum(lengths * kind.itemsize)).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ranks.astype(kind))])
-                place = pc.fill_null(pc.index_in(coded.dictionary, known), len(known)).to_numpy(zero_copy_only=False)
                 at = place[coded.indices.to_numpy(zero_copy_only=False)]
                 is_rare = at == len(known)
                 rare_ends = np.append(0, np.cumsum(sums_by_run(is_rare.astype(float), counts))).astype(np.int32)
